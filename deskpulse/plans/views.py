@@ -64,7 +64,9 @@ def _view_columns(agent_name, agent_type, agent_availability) -> list:
     ]
 
 
-def ticket_view_by_event(tables: TicketTables, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def ticket_view_by_event(
+    tables: TicketTables, bucket_seconds: int = DEFAULT_BUCKET_SECONDS, with_keys: bool = False
+) -> DataFrame:
     """One row per log event (repeated ids once) with response, tier, work,
     resolution and closing times, breach flags, ticket, client, manager and
     agent details, and the SLA allowance ``sla_seconds``.
@@ -72,6 +74,9 @@ def ticket_view_by_event(tables: TicketTables, bucket_seconds: int = DEFAULT_BUC
     The agent is the one whose id equals ``resolved_by``, else the one equal
     to ``assigned_to``. Unknown tickets, SLAs, schools, users and agents leave
     NULL fields (names '') and never drop the event.
+
+    ``with_keys=True`` appends the lookup keys the KPI tables group by:
+    ``agent_id`` (the matched agent), ``school`` and ``ticket_created_at``.
     """
     base = _timeline_with_details(tables, bucket_seconds)
     with_agents = attach_role_agents(base, agent_directory(tables.customer_support_agents, tables.users))
@@ -81,7 +86,13 @@ def ticket_view_by_event(tables: TicketTables, bucket_seconds: int = DEFAULT_BUC
         return F.when(use_rb, F.col(f"rb_{c}")).otherwise(F.col(f"to_{c}"))
 
     cols = _view_columns(pick("agent_name"), pick("agent_type"), pick("availability_status"))
-    return with_agents.select(F.col("id").alias("event_id"), *cols, "sla_seconds")
+    extra = []
+    if with_keys:
+        extra = [
+            F.when(use_rb, F.col("rb_agent_id")).otherwise(F.col("to_agent_id")).alias("agent_id"),
+            "school", "ticket_created_at",
+        ]
+    return with_agents.select(F.col("id").alias("event_id"), *cols, "sla_seconds", *extra)
 
 
 def ticket_view(tables: TicketTables, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:

@@ -17,6 +17,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.timestampType": "TIMESTAMP_NTZ",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -50,3 +51,21 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, name: str) -> str:
     """A fresh folder path below the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/deskpulse/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def has_checkpoint_root(spark: SparkSession) -> bool:
+    return bool(spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None))
+
+
+def materialize(df):
+    """Compute ``df`` once for several consumers.
+
+    With a shared checkpoint folder the rows are written there and the
+    lineage is cut, so a lost executor costs no recomputation; otherwise the
+    rows are persisted (memory, then disk) and rebuilt from lineage if lost.
+    """
+    from pyspark import StorageLevel
+
+    if has_checkpoint_root(df.sparkSession):
+        return df.checkpoint(eager=True)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
