@@ -343,3 +343,74 @@ def pii_leak_check(spark, folder):
 
 def anonymize_view(spark, folder):
     return cleaning.anonymize_view(_event_view(spark, folder), read_table(spark, folder, "product_generics"))
+
+
+# --- streaming -------------------------------------------------------------------------
+# Each run keeps its checkpoint and stored tables in a fresh folder below the
+# session's shared checkpoint folder (spark.checkpoint.dir).
+
+def _stream_paths(spark, name):
+    from deskpulse.session import work_path
+
+    root = work_path(spark, name)
+    return root, f"{root}/_checkpoint"
+
+
+def ticket_view_refresh_at(spark, log_path, folder):
+    """Refresh a stored event view from the log files at ``log_path``."""
+    from deskpulse.streaming.refresh import refresh_view
+
+    store, ckpt = _stream_paths(spark, "ticket-view")
+    return refresh_view(spark, log_path, _tables(spark, folder), store, ckpt, max_files_per_trigger=1)
+
+
+def ticket_view_refresh(spark, folder):
+    return ticket_view_refresh_at(spark, f"{folder.rstrip('/')}/issue_timeline.parquet", folder)
+
+
+def stream_tier_breach_counts_at(spark, log_path, folder):
+    from deskpulse.streaming.aggregates import tier_breach_counts
+    from deskpulse.streaming.refresh import run_to_end, start_view_refresh
+
+    store, ckpt = _stream_paths(spark, "tier-breach-counts")
+    run_to_end(start_view_refresh(spark, log_path, _tables(spark, folder), store, ckpt, max_files_per_trigger=1))
+    return tier_breach_counts(spark, store)
+
+
+def stream_tier_breach_counts(spark, folder):
+    return stream_tier_breach_counts_at(spark, f"{folder.rstrip('/')}/issue_timeline.parquet", folder)
+
+
+def stream_open_waits_at(spark, log_path, folder):
+    from deskpulse.streaming.aggregates import open_waits
+    from deskpulse.streaming.refresh import run_to_end, start_view_refresh
+
+    store, ckpt = _stream_paths(spark, "open-waits")
+    run_to_end(start_view_refresh(spark, log_path, _tables(spark, folder), store, ckpt, max_files_per_trigger=1))
+    return open_waits(spark, store)
+
+
+def stream_open_waits(spark, folder):
+    return stream_open_waits_at(spark, f"{folder.rstrip('/')}/issue_timeline.parquet", folder)
+
+
+def stream_hourly_event_counts_at(spark, log_path):
+    from deskpulse.streaming.aggregates import run_hourly_event_counts
+
+    store, ckpt = _stream_paths(spark, "hourly-event-counts")
+    return run_hourly_event_counts(spark, log_path, f"{store}/table", ckpt, max_files_per_trigger=1)
+
+
+def stream_hourly_event_counts(spark, folder):
+    return stream_hourly_event_counts_at(spark, f"{folder.rstrip('/')}/issue_timeline.parquet")
+
+
+def stream_ticket_milestones_at(spark, log_path):
+    from deskpulse.streaming.aggregates import run_ticket_milestones
+
+    store, ckpt = _stream_paths(spark, "ticket-milestones")
+    return run_ticket_milestones(spark, log_path, f"{store}/table", ckpt, max_files_per_trigger=1)
+
+
+def stream_ticket_milestones(spark, folder):
+    return stream_ticket_milestones_at(spark, f"{folder.rstrip('/')}/issue_timeline.parquet")
