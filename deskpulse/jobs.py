@@ -414,3 +414,44 @@ def stream_ticket_milestones_at(spark, log_path):
 
 def stream_ticket_milestones(spark, folder):
     return stream_ticket_milestones_at(spark, f"{folder.rstrip('/')}/issue_timeline.parquet")
+
+
+# --- graph, models, clusters, exports ------------------------------------------------------
+
+def agent_handoff_components(spark, folder):
+    from deskpulse.operators.graph import agent_handoff_components as components
+
+    return components(_log(spark, folder))
+
+
+def breach_risk_model(spark, folder):
+    from deskpulse.plans.models import breach_risk_model as fit
+
+    return fit(_event_view(spark, folder, with_keys=True)).predictions
+
+
+def resolution_time_model(spark, folder):
+    from deskpulse.plans.models import resolution_time_model as fit
+
+    t = _tables(spark, folder)
+    return fit(t.issue_timeline, t.issue_tracker, t.service_level_agreement, t.schools).predictions
+
+
+def duplicate_issue_clusters(spark, folder):
+    from deskpulse.plans.duplicates import duplicate_issue_clusters as clusters
+
+    return clusters(_tracker(spark, folder))
+
+
+def view_extract_export(spark, folder):
+    from deskpulse.plans.export import view_extract
+
+    return view_extract(_tables(spark, folder)).drop("_order_ticket", "_order_ts")
+
+
+def ticket_report_run(spark, folder):
+    from deskpulse.plans.export import run_ticket_report
+    from deskpulse.session import work_path
+
+    return run_ticket_report(spark, _tables(spark, folder), read_table(spark, folder, "product_generics"),
+                             work_path(spark, "ticket-report"))

@@ -97,7 +97,9 @@ def ticket_view_by_event(
     return with_agents.select(F.col("id").alias("event_id"), *cols, "sla_seconds", *extra)
 
 
-def ticket_view(tables: TicketTables, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def ticket_view(
+    tables: TicketTables, bucket_seconds: int = DEFAULT_BUCKET_SECONDS, with_created: bool = False
+) -> DataFrame:
     """The faithful ticket view.
 
     Each event yields m x a rows: m log rows sharing its ticket and timestamp,
@@ -106,6 +108,9 @@ def ticket_view(tables: TicketTables, bucket_seconds: int = DEFAULT_BUCKET_SECON
     equals that row's ``assigned_to`` or ``resolved_by`` (one NULL agent when
     none does). Ties at one instant are few per ticket, so the product is
     produced by an equi-join on (ticket, timestamp), never a cross join.
+
+    ``with_created=True`` appends ``ticket_created_at`` and the raw order
+    keys ``_order_ticket`` / ``_order_ts`` used by exports.
     """
     base = _timeline_with_details(tables, bucket_seconds).drop("assigned_by", "assigned_to", "resolved_by")
     assignments = (
@@ -127,6 +132,11 @@ def ticket_view(tables: TicketTables, bucket_seconds: int = DEFAULT_BUCKET_SECON
         F.array_compact(F.array(match_structs("to_", "assigned_to"), match_structs("rb_", "resolved_by")))
     )
     exploded = with_agents.withColumn("_agent", F.explode_outer(matches))
+    extra = []
+    if with_created:
+        extra = ["ticket_created_at", F.col("issue_tracker").alias("_order_ticket"),
+                 F.col("event_timestamp").alias("_order_ts")]
     return exploded.select(
-        *_view_columns(F.col("_agent.agent_name"), F.col("_agent.agent_type"), F.col("_agent.availability_status"))
+        *_view_columns(F.col("_agent.agent_name"), F.col("_agent.agent_type"), F.col("_agent.availability_status")),
+        *extra,
     )
