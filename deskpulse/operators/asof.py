@@ -64,7 +64,8 @@ def scan_extreme(
         w_in = w_in.rowsBetween(Window.unboundedPreceding, -1)
     local = with_bucket.withColumn(within, agg(F.col(value)).over(w_in))
 
-    summaries = with_bucket.groupBy(*keys, bucket).agg(agg(F.col(value)).alias(summary))
+    summaries = with_bucket.filter(F.col(bucket).isNotNull()).groupBy(*keys, bucket).agg(
+        agg(F.col(value)).alias(summary))
     w_b = (
         Window.partitionBy(*keys)
         .orderBy(F.col(bucket).desc() if forward else F.col(bucket).asc())
@@ -76,7 +77,8 @@ def scan_extreme(
     valid = F.col(order[0]).isNotNull()
     for k in keys:
         valid = valid & F.col(k).isNotNull()
-    result = F.when(valid, F.coalesce(F.col(within), F.col(beyond)))
+    combine = F.least if forward else F.greatest
+    result = F.when(valid, combine(F.col(within), F.col(beyond)))
     return joined.withColumn(out, result).drop(bucket, within, beyond)
 
 
