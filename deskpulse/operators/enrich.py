@@ -42,15 +42,20 @@ def school_contacts(schools: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def agent_directory(agents: DataFrame, users: DataFrame) -> DataFrame:
-    """Each support agent with the full name of its user ('' if unknown)."""
+    """Each support agent with the full name of its user ('' if unknown).
+
+    One row per agent (user ids are unique), so the directory is marked for
+    broadcast when the agent table passes the size check.
+    """
     names = person_names(users)
-    return agents.join(names.withColumnRenamed("id", "_user_id"),
-                       agents["agent"] == F.col("_user_id"), "left").select(
+    directory = agents.join(names.withColumnRenamed("id", "_user_id"),
+                            agents["agent"] == F.col("_user_id"), "left").select(
         F.col("id").alias("agent_id"),
         F.coalesce("name", F.lit("")).alias("agent_name"),
         F.col("type").alias("agent_type"),
         "availability_status",
     )
+    return bounded_broadcast(directory, bound_by=agents)
 
 
 def ticket_details(tickets: DataFrame, sla: DataFrame, schools: DataFrame, users: DataFrame) -> DataFrame:
@@ -105,10 +110,11 @@ def attach_role_agents(events: DataFrame, directory: DataFrame) -> DataFrame:
     """Join the agent directory twice, by ``assigned_to`` (prefix ``to_``) and
     by ``resolved_by`` (prefix ``rb_``). Both joins are broadcast hash joins
     after a size check, so the events are not shuffled; they replace the
-    OR-join of the two roles, which Spark would run as a nested loop."""
-    small = bounded_broadcast(directory)
-    d_to = _prefixed(small, "to_")
-    d_rb = _prefixed(small, "rb_")
+    OR-join of the two roles, which Spark would run as a nested loop. The
+    directory comes from :func:`agent_directory`, which marks it for
+    broadcast after its size check."""
+    d_to = _prefixed(directory, "to_")
+    d_rb = _prefixed(directory, "rb_")
     return events.join(d_to, events["assigned_to"] == d_to["to_agent_id"], "left").join(
         d_rb, events["resolved_by"] == d_rb["rb_agent_id"], "left"
     )

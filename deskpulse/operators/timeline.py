@@ -20,7 +20,7 @@ from deskpulse.functions.status import (
     is_wait,
 )
 from deskpulse.functions.timeutil import seconds_between
-from deskpulse.operators.asof import DEFAULT_BUCKET_SECONDS, scan_extreme
+from deskpulse.operators.asof import DEFAULT_BUCKET_SECONDS, bucket_of, scan_extreme
 
 TICKET = "issue_tracker"
 TIER = "escalation_level"
@@ -34,35 +34,37 @@ def dedupe_log(log: DataFrame) -> DataFrame:
     return log.dropDuplicates(["id"])
 
 
-def response_points(log: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
-    """Next response for every distinct (ticket, tier, timestamp) of the log.
+def events_with_next_response(log: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Every log event (one per id) with its next response.
 
-    For each point, ``next_in_progress_ts`` is the earliest IN_PROGRESS event
-    of the same ticket and tier at or after it (ties included), and
+    ``next_in_progress_ts`` is the earliest IN_PROGRESS event of the same
+    ticket and tier at or after the event (ties included), and
     ``next_resolution_ts`` the earliest resolution among the IN_PROGRESS
-    events at that instant, NULL if any of them has none. Points with a NULL
-    ticket, tier or timestamp are absent: they match nothing.
-
-    The log is first reduced to distinct points with a partial aggregate, so
-    many events at one instant (date-only imports put whole batches at
-    midnight) cost one row; the look-ahead then runs through
-    :func:`scan_extreme`, which splits hot tickets by time bucket.
+    events at that instant, NULL if any of them has none. Events with a NULL
+    ticket, tier or timestamp match nothing.
+
+    The log is shuffled once, by (ticket, tier, hour bucket). Repeated copies
+    of a row share every column, so they meet in the same partition and are
+    dropped there; the bucketed look-ahead of :func:`scan_extreme` then runs
+    on the same partitions without another shuffle, while the per-bucket
+    minima are aggregated straight from the scan. A ticket holding a large
+    share of the log is spread over one task per bucket.
     """
-    keyed = log.filter(F.col(TICKET).isNotNull() & F.col(TIER).isNotNull() & F.col(TS).isNotNull())
-    points = keyed.groupBy(TICKET, TIER, TS).agg(
-        F.min(
-            F.when(is_response(STATUS), F.struct(F.col(TS).alias("at"), F.col(RES).alias("resolution")))
-        ).alias("_candidate")
-    )
+    bucket = "_bucket"
+    raw = log.withColumns({
+        bucket: bucket_of(TS, bucket_seconds),
+        "_candidate": F.when(is_response(STATUS),
+                             F.struct(F.col(TS).alias("at"), F.col(RES).alias("resolution"))),
+    })
+    events = raw.repartition(TICKET, TIER, bucket).dropDuplicates([TICKET, TIER, bucket, "id"])
     scanned = scan_extreme(
-        points, keys=[TICKET, TIER], order=[TS], value="_candidate", out="_next",
-        direction="forward", inclusive=True, bucket_seconds=bucket_seconds,
-    )
-    return scanned.select(
-        TICKET, TIER, TS,
-        F.col("_next.at").alias("next_in_progress_ts"),
-        F.col("_next.resolution").alias("next_resolution_ts"),
+        events, keys=[TICKET, TIER], order=[TS], value="_candidate", out="_next",
+        direction="forward", inclusive=True, bucket_col=bucket, summaries_from=raw,
     )
+    return scanned.withColumns({
+        "next_in_progress_ts": F.col("_next.at"),
+        "next_resolution_ts": F.col("_next.resolution"),
+    }).drop("_candidate", "_next", bucket)
 
 
 def ticket_milestones(log: DataFrame) -> DataFrame:
@@ -86,10 +88,8 @@ def event_timeline(log: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS)
     ``closed_time``, ``is_final_row`` and the ticket-level
     ``ticket_resolution_seconds`` / ``ticket_closing_seconds``.
     """
-    events = dedupe_log(log)
-    points = response_points(log, bucket_seconds)
-    milestones = ticket_milestones(log)
-    joined = events.join(points, on=[TICKET, TIER, TS], how="left").join(milestones, on=TICKET, how="left")
+    events = events_with_next_response(log, bucket_seconds)
+    joined = events.join(ticket_milestones(log), on=TICKET, how="left")
     wait = is_wait(STATUS)
     return joined.withColumns({
         "frt_seconds": F.when(wait, seconds_between(TS, "next_in_progress_ts")),
@@ -108,18 +108,14 @@ def event_timeline(log: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS)
 def next_response(log: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Per event: the earliest IN_PROGRESS event of its ticket and tier at or
     after it, and that response's resolution time."""
-    events = dedupe_log(log).select("id", TICKET, TIER, TS)
-    points = response_points(log, bucket_seconds)
-    return events.join(points, on=[TICKET, TIER, TS], how="left").select(
-        F.col("id").alias("event_id"), "next_in_progress_ts", "next_resolution_ts"
-    )
+    events = events_with_next_response(log.select("id", TICKET, TIER, STATUS, TS, RES), bucket_seconds)
+    return events.select(F.col("id").alias("event_id"), "next_in_progress_ts", "next_resolution_ts")
 
 
 def first_response_times(log: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Per wait: seconds from the wait to the next response in its ticket and tier."""
-    waits = dedupe_log(log).filter(is_wait(STATUS)).select("id", TICKET, TIER, TS)
-    points = response_points(log, bucket_seconds)
-    return waits.join(points, on=[TICKET, TIER, TS], how="left").select(
+    events = events_with_next_response(log.select("id", TICKET, TIER, STATUS, TS, RES), bucket_seconds)
+    return events.filter(is_wait(STATUS)).select(
         F.col("id").alias("event_id"), TICKET, TIER,
         seconds_between(TS, "next_in_progress_ts").alias("frt_seconds"),
     )
@@ -127,9 +123,8 @@ def first_response_times(log: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SE
 
 def time_in_tier(log: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Per wait: seconds from the wait to the resolution of its next response."""
-    waits = dedupe_log(log).filter(is_wait(STATUS)).select("id", TICKET, TIER, TS)
-    points = response_points(log, bucket_seconds)
-    return waits.join(points, on=[TICKET, TIER, TS], how="left").select(
+    events = events_with_next_response(log.select("id", TICKET, TIER, STATUS, TS, RES), bucket_seconds)
+    return events.filter(is_wait(STATUS)).select(
         F.col("id").alias("event_id"), TICKET, TIER,
         seconds_between(TS, "next_resolution_ts").alias("time_in_tier_seconds"),
     )

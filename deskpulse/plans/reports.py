@@ -24,8 +24,8 @@ from deskpulse.operators.timeline import (
     TICKET,
     dedupe_log,
     first_response_times,
+    events_with_next_response,
     latest_event_status,
-    next_response,
     resolution_closing_times,
     ticket_milestones,
     time_in_tier,
@@ -269,9 +269,9 @@ def tier_policy_breaches(log: DataFrame, tickets: DataFrame, sla: DataFrame, pol
 
 def unanswered_waits(log: DataFrame) -> DataFrame:
     """Per tier label: waits and those never answered in their tier."""
-    ev = dedupe_log(log).filter(is_wait("status")).select("id", "escalation_level")
-    nr = next_response(log).select(F.col("event_id").alias("id"), "next_in_progress_ts")
-    x = ev.join(nr, "id", "left").withColumn("escalation_level", tier_label("escalation_level"))
+    cols = ["id", TICKET, "escalation_level", "status", "event_timestamp", "resolution_timestamp"]
+    ev = events_with_next_response(log.select(*cols)).filter(is_wait("status"))
+    x = ev.withColumn("escalation_level", tier_label("escalation_level"))
     return x.groupBy("escalation_level").agg(
         F.count(F.lit(1)).alias("waits"),
         F.count(F.when(F.col("next_in_progress_ts").isNull(), F.lit(1))).alias("unanswered"),
