@@ -21,6 +21,7 @@ from deskpulse.functions.status import (
 )
 from deskpulse.functions.timeutil import seconds_between
 from deskpulse.operators.asof import DEFAULT_BUCKET_SECONDS, bucket_of, scan_extreme
+from deskpulse.session import materialize
 
 TICKET = "issue_tracker"
 TIER = "escalation_level"
@@ -167,7 +168,8 @@ def ordered_events(log: DataFrame) -> DataFrame:
     return dedupe_log(log).filter(F.col(TICKET).isNotNull() & F.col(TS).isNotNull())
 
 
-def previous_event(events: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def previous_event(events: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+                   bucket_col: str | None = None) -> DataFrame:
     """Add ``_prev``: the struct (ts, id, tier, status) of the event just
     before each event of its ticket in (event_timestamp, id) order."""
     with_self = events.withColumn(
@@ -176,7 +178,7 @@ def previous_event(events: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECON
     )
     return scan_extreme(
         with_self, keys=[TICKET], order=[TS, "id"], value="_self", out="_prev",
-        direction="backward", inclusive=False, bucket_seconds=bucket_seconds,
+        direction="backward", inclusive=False, bucket_seconds=bucket_seconds, bucket_col=bucket_col,
     ).drop("_self")
 
 
@@ -187,10 +189,21 @@ def tier_dwell(log: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) ->
     the first event, where the tier differs from the previous event's (NULL
     being a tier value of its own), and at an OPEN directly after a RESOLVED
     or CLOSED. It ends at the first later event that begins a stay or is
-    RESOLVED. Both the look-behind and the look-ahead are bucketed scans, so a
-    long ticket is spread over many tasks.
+    RESOLVED.
+
+    The log is shuffled once, by (ticket, hour bucket); copies of a row are
+    dropped inside those partitions, and both the look-behind and the
+    look-ahead are bucketed scans on the same partitioning, so a long ticket
+    is spread over many tasks. The look-behind's result is materialized once
+    because the look-ahead reads it twice.
     """
-    ev = previous_event(ordered_events(log), bucket_seconds)
+    bucket = "_bucket"
+    keyed = log.filter(F.col(TICKET).isNotNull() & F.col(TS).isNotNull()).withColumn(
+        bucket, bucket_of(TS, bucket_seconds))
+    ev = keyed.repartition(TICKET, bucket).dropDuplicates([TICKET, bucket, "id"])
+    # the look-ahead reads the look-behind's result twice (rows and bucket
+    # summaries); compute it once
+    ev = materialize(previous_event(ev, bucket_col=bucket))
     prev = F.col("_prev")
     begins = (
         prev.isNull()
@@ -205,7 +218,7 @@ def tier_dwell(log: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) ->
     )
     ended = scan_extreme(
         ev, keys=[TICKET], order=[TS, "id"], value="_end_mark", out="_end",
-        direction="forward", inclusive=False, bucket_seconds=bucket_seconds,
+        direction="forward", inclusive=False, bucket_col=bucket,
     )
     return ended.filter("_begins").select(
         TICKET,
