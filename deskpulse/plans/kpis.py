@@ -212,8 +212,8 @@ def product_volume_share(view: DataFrame) -> DataFrame:
 
 def escalation_funnel(view: DataFrame) -> DataFrame:
     """Share of all tickets with at least one row in each tier."""
-    pairs = view.filter(F.col(TICKET).isNotNull()).select("escalation_level", TICKET).distinct()
-    groups = pairs.groupBy("escalation_level").agg(F.count(F.lit(1)).alias("tickets_reached"))
+    pairs = view.select("escalation_level", TICKET).distinct()
+    groups = pairs.groupBy("escalation_level").agg(F.count(TICKET).alias("tickets_reached"))
     total = view.filter(F.col(TICKET).isNotNull()).select(TICKET).distinct().agg(
         F.count(F.lit(1)).alias("total_tickets"))
     return attach_totals(groups, total).withColumn(

@@ -71,7 +71,7 @@ SELECT escalation_level, count(DISTINCT issue_tracker) AS tickets_reached,
        (SELECT count(DISTINCT issue_tracker) FROM event_view) AS total_tickets,
        count(DISTINCT issue_tracker)::DOUBLE
            / nullif((SELECT count(DISTINCT issue_tracker) FROM event_view), 0) AS reach_share
-FROM event_view WHERE issue_tracker IS NOT NULL GROUP BY escalation_level
+FROM event_view GROUP BY escalation_level
 """)
 
 TIER_BOTTLENECKS_SQL = _over_view(f"""
