@@ -455,3 +455,7 @@ def ticket_report_run(spark, folder):
 
     return run_ticket_report(spark, _tables(spark, folder), read_table(spark, folder, "product_generics"),
                              work_path(spark, "ticket-report"))
+
+
+def reopen_rate_by_product(spark, folder):
+    return reports.reopen_rate_by_product(_log(spark, folder), _tracker(spark, folder))

@@ -375,3 +375,20 @@ def validate_timeline(log: DataFrame, tickets: DataFrame, agents: DataFrame) ->
 def timeline_quality_report(log: DataFrame, tickets: DataFrame, agents: DataFrame) -> DataFrame:
     """Failing rows per check over the status log (see :func:`validate_timeline`)."""
     return validate_timeline(log, tickets, agents).report
+
+
+def reopen_rate_by_product(log: DataFrame, tickets: DataFrame) -> DataFrame:
+    """Per product: tickets that reached RESOLVED or CLOSED, how many of them
+    were reopened afterwards (an OPEN later in (event_timestamp, id) order)
+    and the share reopened, to find fixes that do not hold. Tickets missing
+    from the master fall under a NULL product."""
+    from deskpulse.operators.timeline import ordered_events, reopened_tickets
+
+    ended = ordered_events(log).filter(F.col("status").isin("RESOLVED", "CLOSED")).select(TICKET).distinct()
+    reopened = reopened_tickets(log).select(TICKET, F.lit(1).alias("_reopened"))
+    product = tickets.select(F.col("id").alias(TICKET), "product")
+    x = ended.join(reopened, TICKET, "left").join(product, TICKET, "left")
+    return x.groupBy("product").agg(
+        F.count(F.lit(1)).alias("ended_tickets"),
+        F.count("_reopened").alias("reopened_tickets"),
+    ).withColumn("reopen_rate", rate("reopened_tickets", "ended_tickets"))

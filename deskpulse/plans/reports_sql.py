@@ -256,3 +256,24 @@ REPORT_REFERENCE_SQL = {
     "orphan_references": ORPHAN_REFERENCES_SQL,
     "timeline_quality_report": TIMELINE_QUALITY_REPORT_SQL,
 }
+
+REOPEN_RATE_BY_PRODUCT_SQL = f"""
+WITH ev AS (SELECT * FROM {_EV} WHERE issue_tracker IS NOT NULL AND event_timestamp IS NOT NULL),
+marked AS (
+    SELECT *, max(CASE WHEN status IN ('RESOLVED', 'CLOSED') THEN 1 ELSE 0 END) OVER (
+        PARTITION BY issue_tracker ORDER BY event_timestamp, id
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS ended_before
+    FROM ev
+),
+per_ticket AS (
+    SELECT issue_tracker, max(CASE WHEN status = 'OPEN' AND ended_before = 1 THEN 1 ELSE 0 END) AS reopened
+    FROM marked GROUP BY issue_tracker
+    HAVING max(CASE WHEN status IN ('RESOLVED', 'CLOSED') THEN 1 ELSE 0 END) = 1
+)
+SELECT t.product, count(*) AS ended_tickets, sum(p.reopened)::BIGINT AS reopened_tickets,
+       sum(p.reopened)::DOUBLE / count(*) AS reopen_rate
+FROM per_ticket p LEFT JOIN issue_tracker t ON t.id = p.issue_tracker
+GROUP BY t.product
+"""
+
+REPORT_REFERENCE_SQL["reopen_rate_by_product"] = REOPEN_RATE_BY_PRODUCT_SQL
