@@ -3,12 +3,13 @@ month-partitioned table, and the end-to-end report run."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType, TimestampType
 
 from deskpulse.operators.asof import DEFAULT_BUCKET_SECONDS
 from deskpulse.plans import views
+from deskpulse.sources.sinks import write_csv, write_parquet
 from deskpulse.sources.tables import TicketTables
 
 EXTRACT_TIMESTAMP_FORMAT = "dd/MM/yyyy HH:mm:ss"
@@ -43,27 +44,23 @@ def write_view_extract(tables: TicketTables, path: str) -> int:
     ex = view_extract(tables)
     ordered = ex.orderBy(F.col("_order_ticket").asc_nulls_first(), F.col("_order_ts").asc_nulls_first()).drop(
         "_order_ticket", "_order_ts")
-    lines = Observation("lines")
-    ordered.observe(lines, F.count(F.lit(1)).alias("n")).write.mode("overwrite").option("header", True).option(
-        "emptyValue", "").csv(path)
-    return int(lines.get["n"])
+    return write_csv(ordered, path)
 
 
 def write_ticket_view(tables: TicketTables, path: str) -> int:
     """Write the faithful view ordered by ticket then event time, NULLs
     first, as Parquet; returns the rows written."""
     v = views.ticket_view(tables)
-    rows = Observation("rows")
-    v.orderBy(F.col("issue_tracker").asc_nulls_first(), F.col("event_timestamp").asc_nulls_first()).observe(
-        rows, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(path)
-    return int(rows.get["n"])
+    ordered = v.orderBy(F.col("issue_tracker").asc_nulls_first(), F.col("event_timestamp").asc_nulls_first())
+    return write_parquet(ordered, path)
 
 
 def write_event_view(view: DataFrame, path: str) -> None:
     """Write the event view as a table partitioned by event month (events
-    without a timestamp land in the NULL partition)."""
-    view.withColumn("event_month", F.date_format("event_timestamp", "yyyy-MM")).repartition(
-        "event_month").write.mode("overwrite").partitionBy("event_month").parquet(path)
+    without a timestamp land in the NULL partition). Each task writes its own
+    files per month, so a busy month is written by many tasks."""
+    view.withColumn("event_month", F.date_format("event_timestamp", "yyyy-MM")).write.mode(
+        "overwrite").partitionBy("event_month").parquet(path)
 
 
 def run_ticket_report(spark: SparkSession, tables: TicketTables, generics: DataFrame, out: str) -> DataFrame:
@@ -104,9 +101,5 @@ def run_ticket_report(spark: SparkSession, tables: TicketTables, generics: DataF
         "worst_breaches": kpis.worst_breaches(view),
         "approx_frt_quantiles": kpis.approx_frt_quantiles(view),
     }
-    rows = []
-    for name, df in outputs.items():
-        obs = Observation(name)
-        df.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(f"{out}/{name}")
-        rows.append((name, int(obs.get["n"]), f"{out}/{name}"))
+    rows = [(name, write_parquet(df, f"{out}/{name}"), f"{out}/{name}") for name, df in outputs.items()]
     return spark.createDataFrame(rows, "table_name string, row_count bigint, path string")
