@@ -459,3 +459,11 @@ def ticket_report_run(spark, folder):
 
 def reopen_rate_by_product(spark, folder):
     return reports.reopen_rate_by_product(_log(spark, folder), _tracker(spark, folder))
+
+
+def first_contact_resolution(spark, folder):
+    return reports.first_contact_resolution(_log(spark, folder), _tracker(spark, folder))
+
+
+def handoff_pairs(spark, folder):
+    return kpis.handoff_pairs(_event_view(spark, folder))

@@ -448,3 +448,21 @@ def duration_labels(view: DataFrame) -> DataFrame:
     values = frt.unionByName(tiers).unionByName(res).unionByName(clo)
     return F.broadcast(measures).join(values, "measure", "left").select(
         "measure", F.col("seconds").cast("double"), hours_minutes_label("seconds").alias("label"))
+
+
+def handoff_pairs(view: DataFrame, n: int = 50) -> DataFrame:
+    """The ``n`` most frequent handoffs (an event assigned by one agent to a
+    different one), with the tickets involved and the mean first response of
+    the waits that were handed off."""
+    h = view.filter(F.col("assigned_by").isNotNull() & F.col("assigned_to").isNotNull()
+                    & (F.col("assigned_by") != F.col("assigned_to")))
+    is_w = F.col("timeline_status").isin(*WAIT_STATUSES)
+    pairs = h.groupBy("assigned_by", "assigned_to").agg(
+        F.count(F.lit(1)).alias("handoffs"),
+        F.count_distinct(TICKET).alias("tickets"),
+        F.avg(F.when(is_w, F.col("frt_seconds"))).alias("mean_wait_frt_seconds"),
+    )
+    order = [F.col("handoffs").desc(), F.col("assigned_by").asc(), F.col("assigned_to").asc()]
+    top = pairs.orderBy(*order).limit(n)
+    return top.withColumn("pair_rank", F.row_number().over(Window.orderBy(*order))).select(
+        "pair_rank", "assigned_by", "assigned_to", "handoffs", "tickets", "mean_wait_frt_seconds")

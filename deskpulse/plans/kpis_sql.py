@@ -261,3 +261,18 @@ KPI_REFERENCE_SQL = {
     "drill_down_cube": DRILL_DOWN_CUBE_SQL,
     "breach_association": BREACH_ASSOCIATION_SQL,
 }
+
+HANDOFF_PAIRS_SQL = _over_view(f"""
+, p AS (
+    SELECT assigned_by, assigned_to, count(*) AS handoffs, count(DISTINCT issue_tracker) AS tickets,
+           avg(CASE WHEN {_W} THEN frt_seconds END) AS mean_wait_frt_seconds
+    FROM event_view
+    WHERE assigned_by IS NOT NULL AND assigned_to IS NOT NULL AND assigned_by <> assigned_to
+    GROUP BY 1, 2
+)
+SELECT row_number() OVER (ORDER BY handoffs DESC, assigned_by, assigned_to)::INTEGER AS pair_rank,
+       assigned_by, assigned_to, handoffs, tickets, mean_wait_frt_seconds
+FROM p QUALIFY pair_rank <= 50
+""")
+
+KPI_REFERENCE_SQL["handoff_pairs"] = HANDOFF_PAIRS_SQL

@@ -392,3 +392,34 @@ def reopen_rate_by_product(log: DataFrame, tickets: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("ended_tickets"),
         F.count("_reopened").alias("reopened_tickets"),
     ).withColumn("reopen_rate", rate("reopened_tickets", "ended_tickets"))
+
+
+def first_contact_resolution(log: DataFrame, tickets: DataFrame) -> DataFrame:
+    """Per product and first tier: resolved tickets and the share resolved
+    without leaving the tier they started in.
+
+    A ticket's first tier is the tier (NULL as UNGROUPED) of its first event
+    in (event_timestamp, id) order; it is resolved at first contact when no
+    event before its first RESOLVED has another tier. Two grouped aggregates
+    and a join by ticket; no per-ticket ordering window.
+    """
+    from deskpulse.operators.timeline import ordered_events
+
+    ev = ordered_events(log)
+    pos = F.struct(F.col("event_timestamp").alias("ts"), F.col("id").alias("id"))
+    firsts = ev.groupBy(TICKET).agg(
+        F.min(F.struct(pos.alias("p"), F.col("escalation_level").alias("tier"))).alias("_first"),
+        F.min(F.when(F.col("status") == "RESOLVED", pos)).alias("_resolved_at"),
+    ).filter(F.col("_resolved_at").isNotNull())
+    moved = ev.join(firsts, TICKET, "inner").withColumn(
+        "_moved", (pos < F.col("_resolved_at")) & ~F.col("escalation_level").eqNullSafe(F.col("_first.tier")))
+    per_ticket = moved.groupBy(TICKET).agg(
+        F.first(F.col("_first.tier")).alias("first_tier"),
+        F.max(F.col("_moved").cast("int")).alias("_moved"),
+    )
+    product = tickets.select(F.col("id").alias(TICKET), "product")
+    x = per_ticket.join(product, TICKET, "left").withColumn("first_tier", tier_label("first_tier"))
+    return x.groupBy("product", "first_tier").agg(
+        F.count(F.lit(1)).alias("resolved_tickets"),
+        F.count(F.when(F.col("_moved") == 0, F.lit(1))).alias("first_contact_resolved"),
+    ).withColumn("first_contact_share", rate("first_contact_resolved", "resolved_tickets"))

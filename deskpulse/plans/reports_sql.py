@@ -277,3 +277,26 @@ GROUP BY t.product
 """
 
 REPORT_REFERENCE_SQL["reopen_rate_by_product"] = REOPEN_RATE_BY_PRODUCT_SQL
+
+FIRST_CONTACT_RESOLUTION_SQL = f"""
+WITH ev AS (SELECT * FROM {_EV} WHERE issue_tracker IS NOT NULL AND event_timestamp IS NOT NULL),
+ordered AS (
+    SELECT *, first_value(escalation_level) OVER w AS first_tier,
+           min(CASE WHEN status = 'RESOLVED' THEN rn END) OVER (PARTITION BY issue_tracker) AS resolved_rn,
+           rn
+    FROM (SELECT *, row_number() OVER (PARTITION BY issue_tracker ORDER BY event_timestamp, id) AS rn FROM ev)
+    WINDOW w AS (PARTITION BY issue_tracker ORDER BY rn ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)
+),
+per_ticket AS (
+    SELECT issue_tracker, any_value(first_tier) AS first_tier,
+           max(CASE WHEN rn < resolved_rn AND escalation_level IS DISTINCT FROM first_tier THEN 1 ELSE 0 END) AS moved
+    FROM ordered WHERE resolved_rn IS NOT NULL GROUP BY issue_tracker
+)
+SELECT t.product, coalesce(p.first_tier, 'UNGROUPED') AS first_tier, count(*) AS resolved_tickets,
+       count(*) FILTER (WHERE p.moved = 0) AS first_contact_resolved,
+       count(*) FILTER (WHERE p.moved = 0)::DOUBLE / count(*) AS first_contact_share
+FROM per_ticket p LEFT JOIN issue_tracker t ON t.id = p.issue_tracker
+GROUP BY 1, 2
+"""
+
+REPORT_REFERENCE_SQL["first_contact_resolution"] = FIRST_CONTACT_RESOLUTION_SQL
