@@ -44,269 +44,332 @@ def load_ticket_tables_report(spark: SparkSession, folder: str) -> DataFrame:
 # --- timeline --------------------------------------------------------------------
 
 def next_response(spark, folder):
+    """Per event: the earliest IN_PROGRESS event of its ticket and tier at or after it, and its resolution time."""
     return timeline.next_response(_log(spark, folder))
 
 
 def first_response_times(spark, folder):
+    """Per wait: seconds to the next response in its ticket and tier."""
     return timeline.first_response_times(_log(spark, folder))
 
 
 def time_in_tier(spark, folder):
+    """Per wait: seconds to the resolution of its next response."""
     return timeline.time_in_tier(_log(spark, folder))
 
 
 def work_durations(spark, folder):
+    """Per IN_PROGRESS event with a resolution: seconds of work."""
     return timeline.work_durations(_log(spark, folder))
 
 
 def ticket_milestones(spark, folder):
+    """Per ticket: first OPEN, last RESOLVED and last CLOSED time."""
     return timeline.ticket_milestones(_log(spark, folder)).drop("last_event_ts")
 
 
 def resolution_closing_times(spark, folder):
+    """Per ticket: resolution (first OPEN to last RESOLVED) and closing (to last CLOSED) seconds."""
     return timeline.resolution_closing_times(_log(spark, folder))
 
 
 def final_event_flags(spark, folder):
+    """Per event: 1 when it sits at its ticket's latest timestamp, where ticket durations are shown."""
     return timeline.final_event_flags(_log(spark, folder))
 
 
 def tier_dwell(spark, folder):
+    """Stays of a ticket in one tier, from entering it to the next tier change, reopening or resolution."""
     return timeline.tier_dwell(_log(spark, folder))
 
 
 def tier_transition_counts(spark, folder):
+    """Escalation paths: counts of consecutive stay pairs (from tier, to tier)."""
     return timeline.tier_transition_counts(_log(spark, folder))
 
 
 def reopened_tickets(spark, folder):
+    """Tickets reopened after a resolution or closing: how often and when first."""
     return timeline.reopened_tickets(_log(spark, folder))
 
 
 def tied_event_groups(spark, folder):
+    """Instants of one ticket held by several events, which multiply rows in the faithful view."""
     return timeline.tied_event_groups(_log(spark, folder))
 
 
 # --- lookups and SLA rules -----------------------------------------------------------
 
 def sla_allowances(spark, folder):
+    """Each service-level agreement with its duration label decoded to seconds."""
     return enrich.sla_allowances(read_table(spark, folder, "service_level_agreement"))
 
 
 def school_contacts(spark, folder):
+    """Each client school with geography and its managers' full names."""
     return enrich.school_contacts(read_table(spark, folder, "schools"), read_table(spark, folder, "users"))
 
 
 def event_agent_matches(spark, folder):
+    """Per event and named agent (assignee, resolver or both): name, type and availability."""
     return enrich.event_agent_matches(_log(spark, folder), read_table(spark, folder, "customer_support_agents"),
                                       read_table(spark, folder, "users"))
 
 
 def event_sla_flags(spark, folder):
+    """Per event: its ticket's SLA priority and allowance and both breach flags."""
     return reports.event_sla_flags(_log(spark, folder), _tracker(spark, folder),
                                    read_table(spark, folder, "service_level_agreement"))
 
 
 def priority_from_issue_type(spark, folder):
+    """The documented priority rule: priority derived from the issue type."""
     return reports.priority_from_issue_type(_tracker(spark, folder))
 
 
 def priority_frt_breach(spark, folder):
+    """The documented first-response rule: waits over a limit set by priority."""
     return reports.priority_frt_breach(_log(spark, folder), _tracker(spark, folder),
                                        read_table(spark, folder, "service_level_agreement"))
 
 
 def tier_policy_breaches(spark, folder):
+    """Breach flags against an allowance per tier and priority from the tier policy table."""
     return reports.tier_policy_breaches(_log(spark, folder), _tracker(spark, folder),
                                         read_table(spark, folder, "service_level_agreement"),
                                         read_table(spark, folder, "tier_sla_policy"))
 
 
 def generalize_products(spark, folder):
+    """Each ticket's product replaced by its generic family, unmapped names by a default."""
     return reports.generalize_products(_tracker(spark, folder), read_table(spark, folder, "product_generics"))
 
 
 def unanswered_waits(spark, folder):
+    """Per tier: waits never answered in their tier, which count as met and hide delay."""
     return reports.unanswered_waits(_log(spark, folder))
 
 
 # --- views -------------------------------------------------------------------------------
 
 def ticket_view(spark, folder):
+    """The faithful ticket view: every event with metrics, flags and details, tied rows and agent matches multiplied."""
     return views.ticket_view(_tables(spark, folder))
 
 
 def ticket_view_by_event(spark, folder):
+    """The event-grain ticket view, one row per event with the SLA allowance, base of every KPI."""
     return _event_view(spark, folder)
 
 
 # --- KPIs over the event view ---------------------------------------------------------
 
 def tier_response_summary(spark, folder):
+    """Per tier: waits, answered waits, mean first response and first-response breach rate."""
     return kpis.tier_response_summary(_event_view(spark, folder))
 
 
 def sla_breach_rate(spark, folder):
+    """Share of tier events that breached the tier SLA."""
     return kpis.sla_breach_rate(_event_view(spark, folder))
 
 
 def frt_breach_rate(spark, folder):
+    """Share of tier events that breached first response, with the unanswered count."""
     return kpis.frt_breach_rate(_event_view(spark, folder))
 
 
 def mean_first_response(spark, folder):
+    """Mean first response time per waiting status."""
     return kpis.mean_first_response(_event_view(spark, folder))
 
 
 def mean_total_tier_time(spark, folder):
+    """Mean over tickets of the summed time in tier of their waits."""
     return kpis.mean_total_tier_time(_event_view(spark, folder))
 
 
 def mean_resolution_time(spark, folder):
+    """Mean resolution time, each ticket counted once."""
     return kpis.mean_resolution_time(_event_view(spark, folder))
 
 
 def mean_closing_time(spark, folder):
+    """Mean closing time, each ticket counted once."""
     return kpis.mean_closing_time(_event_view(spark, folder))
 
 
 def priority_profile(spark, folder):
+    """Per priority: ticket share, waits, breach rates, mean response and resolution."""
     return kpis.priority_profile(_event_view(spark, folder))
 
 
 def breach_overshoot(spark, folder):
+    """Count, mean, median and maximum overshoot of breaches, for first response and time in tier."""
     return kpis.breach_overshoot(_event_view(spark, folder))
 
 
 def breach_rates_by_tier(spark, folder):
+    """First-response and tier breach counts and rates per tier."""
     return kpis.breach_rates_by_tier(_event_view(spark, folder))
 
 
 def escalation_funnel(spark, folder):
+    """Share of all tickets that reached each tier."""
     return kpis.escalation_funnel(_event_view(spark, folder))
 
 
 def tier_bottlenecks(spark, folder):
+    """Mean time in tier per tier."""
     return kpis.tier_bottlenecks(_event_view(spark, folder))
 
 
 def product_volume_share(spark, folder):
+    """Ticket share per product with the running share from the smallest up."""
     return kpis.product_volume_share(_event_view(spark, folder))
 
 
 def breach_association(spark, folder):
+    """Breach rates per product and issue type with the phi correlation to breaching."""
     return kpis.breach_association(_event_view(spark, folder))
 
 
 def issue_type_mix(spark, folder):
+    """Share of tickets per issue type."""
     return kpis.issue_type_mix(_event_view(spark, folder))
 
 
 def agent_performance(spark, folder):
+    """Per agent: events, tickets, waits, breach rates and mean work time."""
     return kpis.agent_performance(_event_view(spark, folder, with_keys=True))
 
 
 def drill_down_cube(spark, folder):
+    """Events, tickets and breach rate at every combination of region, product and agent."""
     return kpis.drill_down_cube(_event_view(spark, folder, with_keys=True))
 
 
 def duration_labels(spark, folder):
+    """Headline mean durations rendered as hours and minutes."""
     return kpis.duration_labels(_event_view(spark, folder))
 
 
 def school_sla_scorecard(spark, folder):
+    """Per client school: tickets, waits, breach rates and mean resolution."""
     return kpis.school_sla_scorecard(_event_view(spark, folder, with_keys=True), read_table(spark, folder, "schools"))
 
 
 def staffing_breach_profile(spark, folder):
+    """Breach rates per support type and agent availability."""
     return kpis.staffing_breach_profile(_event_view(spark, folder))
 
 
 def geography_rollup(spark, folder):
+    """Tickets, waits and breach rate rolled up country, region, whole."""
     return kpis.geography_rollup(_event_view(spark, folder))
 
 
 def monthly_breach_trend(spark, folder):
+    """Tier events and breach rates per calendar month."""
     return kpis.monthly_breach_trend(_event_view(spark, folder))
 
 
 def tier_priority_breach_matrix(spark, folder):
+    """Breach rates for every tier and priority pair."""
     return kpis.tier_priority_breach_matrix(_event_view(spark, folder))
 
 
 def worst_breaches(spark, folder):
+    """The hundred waits overshooting their tier SLA the most."""
     return kpis.worst_breaches(_event_view(spark, folder))
 
 
 def approx_frt_quantiles(spark, folder):
+    """Approximate 50th, 90th and 99th percentile of first response per tier."""
     return kpis.approx_frt_quantiles(_event_view(spark, folder))
 
 
 def sampled_breach_rate(spark, folder):
+    """Tier breach rate estimated on a Bernoulli sample of waits."""
     return kpis.sampled_breach_rate(_event_view(spark, folder))
 
 
 # --- reports over the source tables --------------------------------------------------
 
 def monthly_ticket_volume(spark, folder):
+    """Tickets created per calendar month, busiest ranked first."""
     return reports.monthly_ticket_volume(_tracker(spark, folder))
 
 
 def creation_heatmap(spark, folder):
+    """Tickets submitted per weekday and hour of day."""
     return reports.creation_heatmap(_tracker(spark, folder))
 
 
 def busiest_schools(spark, folder):
+    """The twenty schools raising the most tickets, with their share."""
     return reports.busiest_schools(_tracker(spark, folder), read_table(spark, folder, "schools"))
 
 
 def sla_usage_report(spark, folder):
+    """Tickets per SLA reference, with whether it exists, is deleted and decodes."""
     return reports.sla_usage_report(_tracker(spark, folder), read_table(spark, folder, "service_level_agreement"))
 
 
 def slowest_tickets(spark, folder):
+    """The fifty tickets with the longest resolution time."""
     return reports.slowest_tickets(_log(spark, folder), _tracker(spark, folder))
 
 
 def status_crosstab(spark, folder):
+    """Tickets per pair of master status and latest logged status."""
     return reports.status_crosstab(_log(spark, folder), _tracker(spark, folder))
 
 
 def product_client_share(spark, folder):
+    """Per product: share of logged tickets beside share of client schools."""
     return reports.product_client_share(_log(spark, folder), _tracker(spark, folder))
 
 
 def approx_clients_per_product(spark, folder):
+    """Approximate distinct client schools per product."""
     return reports.approx_clients_per_product(_log(spark, folder), _tracker(spark, folder))
 
 
 def ticket_creation_dates(spark, folder):
+    """Per event: its ticket's creation time and its calendar date."""
     return reports.ticket_creation_dates(_log(spark, folder), _tracker(spark, folder))
 
 
 def creation_based_durations(spark, folder):
+    """Per ticket: creation to first response, last resolution and last closing."""
     return reports.creation_based_durations(_log(spark, folder), _tracker(spark, folder))
 
 
 def daily_open_backlog(spark, folder):
+    """Tickets opened per day and still open at each day's end."""
     return reports.daily_open_backlog(_log(spark, folder))
 
 
 def agent_workload_daily(spark, folder):
+    """Events, distinct tickets and waits per assigned agent and day."""
     return reports.agent_workload_daily(_log(spark, folder))
 
 
 def late_arrival_report(spark, folder):
+    """Per event day: late-recorded rows and the longest recording lag."""
     return reports.late_arrival_report(_log(spark, folder))
 
 
 def orphan_references(spark, folder):
+    """Per table link: rows and distinct values pointing at a missing key."""
     t = _tables(spark, folder)
     return reports.orphan_references(t.issue_timeline, t.issue_tracker, t.service_level_agreement,
                                      t.customer_support_agents, t.users, t.schools)
 
 
 def timeline_quality_report(spark, folder):
+    """Failing rows per validation check of the status log."""
     return reports.timeline_quality_report(_log(spark, folder), _tracker(spark, folder),
                                            read_table(spark, folder, "customer_support_agents"))
 
@@ -314,34 +377,42 @@ def timeline_quality_report(spark, folder):
 # --- extract cleaning and anonymization --------------------------------------------------
 
 def null_marker_cleanup(spark, folder):
+    """The text extract with missing-value markers turned into NULL."""
     return cleaning.null_marker_cleanup(_extract(spark, folder))
 
 
 def normalize_timestamps(spark, folder):
+    """The extract's five date columns parsed day first; unparseable values NULL."""
     return cleaning.normalize_timestamps(_extract(spark, folder))
 
 
 def extract_date_failures(spark, folder):
+    """Per date column: values present, parsed and failing."""
     return cleaning.extract_date_failures(_extract(spark, folder))
 
 
 def required_columns_check(spark, folder):
+    """Whether the extract has each column the cleaning job needs."""
     return cleaning.required_columns_check(_extract(spark, folder))
 
 
 def token_dictionary(spark, folder):
+    """The anonymizer's dictionary: each sensitive value and its token."""
     return cleaning.extract_token_dictionary(_extract(spark, folder))
 
 
 def anonymize_extract(spark, folder):
+    """The cleaned extract with tokens for names and places and redacted free text."""
     return cleaning.anonymize_extract(_extract(spark, folder))
 
 
 def pii_leak_check(spark, folder):
+    """Per sensitive column: anonymized lines still holding an original value."""
     return cleaning.pii_leak_check(_extract(spark, folder))
 
 
 def anonymize_view(spark, folder):
+    """The event view with the anonymization policy applied and generic products."""
     return cleaning.anonymize_view(_event_view(spark, folder), read_table(spark, folder, "product_generics"))
 
 
@@ -365,6 +436,7 @@ def ticket_view_refresh_at(spark, log_path, folder):
 
 
 def ticket_view_refresh(spark, folder):
+    """Bring a stored event view up to date from the log files present and return it."""
     return ticket_view_refresh_at(spark, f"{folder.rstrip('/')}/issue_timeline.parquet", folder)
 
 
@@ -378,6 +450,7 @@ def stream_tier_breach_counts_at(spark, log_path, folder):
 
 
 def stream_tier_breach_counts(spark, folder):
+    """Breach counts per tier maintained by the refresh stream."""
     return stream_tier_breach_counts_at(spark, f"{folder.rstrip('/')}/issue_timeline.parquet", folder)
 
 
@@ -391,6 +464,7 @@ def stream_open_waits_at(spark, log_path, folder):
 
 
 def stream_open_waits(spark, folder):
+    """Waits without a response, maintained by the refresh stream."""
     return stream_open_waits_at(spark, f"{folder.rstrip('/')}/issue_timeline.parquet", folder)
 
 
@@ -402,6 +476,7 @@ def stream_hourly_event_counts_at(spark, log_path):
 
 
 def stream_hourly_event_counts(spark, folder):
+    """Distinct events per hour and status, maintained by a stateful stream."""
     return stream_hourly_event_counts_at(spark, f"{folder.rstrip('/')}/issue_timeline.parquet")
 
 
@@ -413,24 +488,28 @@ def stream_ticket_milestones_at(spark, log_path):
 
 
 def stream_ticket_milestones(spark, folder):
+    """Ticket milestones maintained by a stateful stream and upserted per batch."""
     return stream_ticket_milestones_at(spark, f"{folder.rstrip('/')}/issue_timeline.parquet")
 
 
 # --- graph, models, clusters, exports ------------------------------------------------------
 
 def agent_handoff_components(spark, folder):
+    """Groups of agents connected by handoffs, with each group's size."""
     from deskpulse.operators.graph import agent_handoff_components as components
 
     return components(_log(spark, folder))
 
 
 def breach_risk_model(spark, folder):
+    """Predicted chance that each held-out wait breaches its tier SLA."""
     from deskpulse.plans.models import breach_risk_model as fit
 
     return fit(_event_view(spark, folder, with_keys=True)).predictions
 
 
 def resolution_time_model(spark, folder):
+    """Predicted resolution seconds for each held-out ticket."""
     from deskpulse.plans.models import resolution_time_model as fit
 
     t = _tables(spark, folder)
@@ -438,18 +517,21 @@ def resolution_time_model(spark, folder):
 
 
 def duplicate_issue_clusters(spark, folder):
+    """Tickets of one school grouped by equivalent titles."""
     from deskpulse.plans.duplicates import duplicate_issue_clusters as clusters
 
     return clusters(_tracker(spark, folder))
 
 
 def view_extract_export(spark, folder):
+    """The faithful view as text with creation and event dates, as the cleaning job reads it."""
     from deskpulse.plans.export import view_extract
 
     return view_extract(_tables(spark, folder)).drop("_order_ticket", "_order_ts")
 
 
 def ticket_report_run(spark, folder):
+    """End to end: event view, anonymized view and every KPI table written; one row per table."""
     from deskpulse.plans.export import run_ticket_report
     from deskpulse.session import work_path
 
@@ -458,12 +540,15 @@ def ticket_report_run(spark, folder):
 
 
 def reopen_rate_by_product(spark, folder):
+    """Per product: resolved or closed tickets and the share reopened afterwards."""
     return reports.reopen_rate_by_product(_log(spark, folder), _tracker(spark, folder))
 
 
 def first_contact_resolution(spark, folder):
+    """Per product and first tier: resolved tickets and the share resolved in the starting tier."""
     return reports.first_contact_resolution(_log(spark, folder), _tracker(spark, folder))
 
 
 def handoff_pairs(spark, folder):
+    """The most frequent assigner-to-assignee handoffs with tickets and mean wait response."""
     return kpis.handoff_pairs(_event_view(spark, folder))
