@@ -90,10 +90,3 @@ def scan_extreme(
     result = F.when(valid, combine(F.col(within), F.col(beyond)))
     drop = [within, beyond, summary] + ([] if bucket_col else [bucket])
     return joined.withColumn(out, result).drop(*drop)
-
-
-def key_not_null(*cols: str) -> Column:
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & F.col(c).isNotNull()
-    return cond
