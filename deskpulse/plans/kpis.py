@@ -370,6 +370,18 @@ def school_sla_scorecard(view: DataFrame, schools: DataFrame) -> DataFrame:
     )
 
 
+def _ticket_cells(view: DataFrame, dims: list[str]) -> DataFrame:
+    """Event, wait and breach counts per (dims..., ticket): the grain below
+    every cube cell, so the cube expands one row per ticket and cell instead
+    of one per event."""
+    is_w = F.col("timeline_status").isin(*WAIT_STATUSES)
+    return view.groupBy(*dims, TICKET).agg(
+        F.count(F.lit(1)).alias("_events"),
+        F.count(F.when(is_w, F.lit(1))).alias("_waits"),
+        F.count(F.when(is_w & (F.col("tier_sla_breached") == 1), F.lit(1))).alias("_tb"),
+    )
+
+
 def drill_down_cube(view: DataFrame) -> DataFrame:
     """Events, tickets, waits and tier breach rate at every combination of
     region, product and agent, subtotals included. ``grouping_level`` adds 4
@@ -378,31 +390,36 @@ def drill_down_cube(view: DataFrame) -> DataFrame:
 
     Needs the view built with ``with_keys=True`` (column ``agent_id``).
     """
-    is_w = F.col("timeline_status").isin(*WAIT_STATUSES)
-    cube = view.cube("region", "product", "agent_id").agg(
+    dims = ["region", "product", "agent_id"]
+    # agent varies within a ticket, so a rolled-up cell can meet a ticket
+    # once per agent: count tickets distinctly
+    cube = _ticket_cells(view, dims).cube(*dims).agg(
         F.grouping_id().alias("grouping_level"),
-        F.count(F.lit(1)).alias("events"),
+        F.sum("_events").alias("events"),
         F.count_distinct(TICKET).alias("tickets"),
-        F.count(F.when(is_w, F.lit(1))).alias("tier_events"),
-        F.count(F.when(is_w & (F.col("tier_sla_breached") == 1), F.lit(1))).alias("_tb"),
+        F.sum("_waits").alias("tier_events"),
+        F.sum("_tb").alias("_tb"),
     )
     return cube.select(
-        "region", "product", "agent_id", F.col("grouping_level").cast("int"), "events", "tickets",
-        "tier_events", rate("_tb", "tier_events").alias("tier_breach_rate"),
+        "region", "product", "agent_id", F.col("grouping_level").cast("int"),
+        F.col("events").cast("bigint"), F.col("tickets").cast("bigint"), F.col("tier_events").cast("bigint"),
+        rate("_tb", "tier_events").alias("tier_breach_rate"),
     )
 
 
 def geography_rollup(view: DataFrame) -> DataFrame:
     """Tickets, waits and tier breach rate rolled up country, region, whole."""
-    is_w = F.col("timeline_status").isin(*WAIT_STATUSES)
-    r = view.rollup("region", "country").agg(
+    dims = ["region", "country"]
+    # region and country are ticket attributes: each ticket is one row of
+    # the pre-aggregate in every rollup cell, so a plain count is distinct
+    r = _ticket_cells(view, dims).rollup(*dims).agg(
         F.grouping_id().alias("rollup_level"),
-        F.count_distinct(TICKET).alias("tickets"),
-        F.count(F.when(is_w, F.lit(1))).alias("waits"),
-        F.count(F.when(is_w & (F.col("tier_sla_breached") == 1), F.lit(1))).alias("_tb"),
+        F.count(TICKET).alias("tickets"),
+        F.sum("_waits").alias("waits"),
+        F.sum("_tb").alias("_tb"),
     )
-    return r.select("region", "country", F.col("rollup_level").cast("int"), "tickets", "waits",
-                    rate("_tb", "waits").alias("tier_breach_rate"))
+    return r.select("region", "country", F.col("rollup_level").cast("int"), F.col("tickets").cast("bigint"),
+                    F.col("waits").cast("bigint"), rate("_tb", "waits").alias("tier_breach_rate"))
 
 
 # --- approximate and sampled -----------------------------------------------------------
