@@ -38,29 +38,29 @@ def view_extract(tables: TicketTables, bucket_seconds: int = DEFAULT_BUCKET_SECO
     return as_text(v.select(*views.VIEW_COLUMNS, "date_only", "ticket_creation_date", "_order_ticket", "_order_ts"))
 
 
-def write_view_extract(tables: TicketTables, path: str) -> int:
+def write_view_extract(tables: TicketTables, path: str, mode: str = "errorifexists") -> int:
     """Write the extract as one CSV file set with a header, lines ordered by
     ticket then event time (NULLs first); returns the lines written."""
     ex = view_extract(tables)
     ordered = ex.orderBy(F.col("_order_ticket").asc_nulls_first(), F.col("_order_ts").asc_nulls_first()).drop(
         "_order_ticket", "_order_ts")
-    return write_csv(ordered, path)
+    return write_csv(ordered, path, mode=mode)
 
 
-def write_ticket_view(tables: TicketTables, path: str) -> int:
+def write_ticket_view(tables: TicketTables, path: str, mode: str = "errorifexists") -> int:
     """Write the faithful view ordered by ticket then event time, NULLs
     first, as Parquet; returns the rows written."""
     v = views.ticket_view(tables)
     ordered = v.orderBy(F.col("issue_tracker").asc_nulls_first(), F.col("event_timestamp").asc_nulls_first())
-    return write_parquet(ordered, path)
+    return write_parquet(ordered, path, mode=mode)
 
 
-def write_event_view(view: DataFrame, path: str) -> None:
+def write_event_view(view: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write the event view as a table partitioned by event month (events
     without a timestamp land in the NULL partition). Each task writes its own
     files per month, so a busy month is written by many tasks."""
     view.withColumn("event_month", F.date_format("event_timestamp", "yyyy-MM")).write.mode(
-        "overwrite").partitionBy("event_month").parquet(path)
+        mode).partitionBy("event_month").parquet(path)
 
 
 def run_ticket_report(spark: SparkSession, tables: TicketTables, generics: DataFrame, out: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from deskpulse.functions.status import WAIT_STATUSES
 from deskpulse.plans.kpis import breach_rates_by_tier
+from deskpulse.streaming.batches import read_batches, write_batch
 from deskpulse.streaming.refresh import current_view
 from deskpulse.streaming.source import read_log_stream, run_to_end
 
@@ -34,12 +35,13 @@ def hourly_event_counts_stream(log: DataFrame) -> DataFrame:
 
 def start_hourly_event_counts(spark: SparkSession, log_path: str, table: str, checkpoint: str,
                               available_now: bool = True, max_files_per_trigger: int | None = None):
-    """Maintain the hourly counts as a table rewritten after every batch
-    (complete output: one row per hour and status)."""
+    """Maintain the hourly counts: every batch stores the complete result
+    (one row per hour and status) once under its batch id; readers take the
+    latest batch."""
     counts = hourly_event_counts_stream(read_log_stream(spark, log_path, max_files_per_trigger))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table)
+        write_batch(batch, table, batch_id)
 
     writer = counts.writeStream.outputMode("complete").foreachBatch(write).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now).start()
@@ -59,13 +61,13 @@ def milestones_stream(log: DataFrame) -> DataFrame:
 
 def start_ticket_milestones(spark: SparkSession, log_path: str, table: str, checkpoint: str,
                             available_now: bool = True, max_files_per_trigger: int | None = None):
-    """Upsert changed tickets: each batch writes the tickets whose milestones
-    it changed under ``batch=<id>`` (update output mode, overwrite per batch,
-    so replays are harmless)."""
+    """Upsert changed tickets: each batch stores the tickets whose milestones
+    it changed once under its batch id (update output mode), so replays are
+    harmless; readers take each ticket's latest row."""
     agg = milestones_stream(read_log_stream(spark, log_path, max_files_per_trigger))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table.rstrip('/')}/batch={batch_id}")
+        write_batch(batch, table, batch_id)
 
     writer = agg.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now).start()
@@ -73,7 +75,7 @@ def start_ticket_milestones(spark: SparkSession, log_path: str, table: str, chec
 
 def read_ticket_milestones(spark: SparkSession, table: str) -> DataFrame:
     """The stored milestones: each ticket's row from its latest update."""
-    upd = spark.read.parquet(table)
+    upd = read_batches(spark, table)
     latest = upd.groupBy("issue_tracker").agg(F.max("batch").alias("_b"))
     cur = upd.join(latest, (upd["issue_tracker"] == latest["issue_tracker"]) & (upd["batch"] == latest["_b"]),
                    "left_semi")
@@ -96,7 +98,15 @@ def open_waits(spark: SparkSession, store: str) -> DataFrame:
 
 def run_hourly_event_counts(spark, log_path, table, checkpoint, max_files_per_trigger=None) -> DataFrame:
     run_to_end(start_hourly_event_counts(spark, log_path, table, checkpoint, True, max_files_per_trigger))
-    return spark.read.parquet(table)
+    return read_hourly_event_counts(spark, table)
+
+
+def read_hourly_event_counts(spark: SparkSession, table: str) -> DataFrame:
+    """The counts stored by the latest batch."""
+    rows = read_batches(spark, table)
+    latest = rows.agg(F.max("batch").alias("_latest"))
+    return rows.join(F.broadcast(latest), rows["batch"] == latest["_latest"], "left_semi").select(
+        "hour_start", "status", "events")
 
 
 def run_ticket_milestones(spark, log_path, table, checkpoint, max_files_per_trigger=None) -> DataFrame:
