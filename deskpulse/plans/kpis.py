@@ -247,21 +247,53 @@ def priority_profile(view: DataFrame) -> DataFrame:
 
 # --- breach detail ------------------------------------------------------------
 
+def exact_median(values: DataFrame, group: str, value: str, tiebreak: str) -> DataFrame:
+    """Exact median of ``value`` per ``group``: the value at position
+    1 + (n - 1) / 2 of the sorted values, interpolated linearly between
+    neighbours.
+
+    Values are ranked with the distributed numbering of
+    :func:`deskpulse.operators.numbering.number_in_order` (``tiebreak`` makes
+    the order unique), so no group is ever gathered into one task; only the
+    one or two middle rows per group are kept.
+    """
+    from deskpulse.operators.numbering import number_in_order
+
+    v = values.filter(F.col(value).isNotNull()).withColumn(
+        "_order", F.struct(F.col(value).alias("v"), F.col(tiebreak).alias("t")))
+    ranked = number_in_order(v, group, "_order", "_rank")
+    counts = v.groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
+    pos = F.lit(1.0) + (F.col("_n") - 1) / F.lit(2.0)
+    middle = ranked.join(counts, group).filter(
+        (F.col("_rank") == F.floor(pos)) | (F.col("_rank") == F.ceil(pos)))
+    return middle.groupBy(group).agg(
+        F.min(F.col(value)).alias("_lo"), F.max(F.col(value)).alias("_hi"), F.first("_n").alias("_n"),
+    ).select(
+        group,
+        (F.col("_lo") + (F.col("_hi") - F.col("_lo")) * (((F.col("_n") - 1) / F.lit(2.0))
+                                                          - F.floor((F.col("_n") - 1) / F.lit(2.0))))
+        .cast("double").alias("median"),
+    )
+
+
 def breach_overshoot(view: DataFrame) -> DataFrame:
     """Count, mean, median and maximum of how far breaches exceed the allowance."""
     w = waits(view)
     frt = w.filter(F.col("frt_breached") == 1).select(
-        F.lit("frt").alias("kind"), (F.col("frt_seconds") - F.col("sla_seconds")).alias("over"))
+        "event_id", F.lit("frt").alias("kind"), (F.col("frt_seconds") - F.col("sla_seconds")).alias("over"))
     tier = w.filter(F.col("tier_sla_breached") == 1).select(
-        F.lit("tier").alias("kind"), (F.col("time_in_tier_seconds") - F.col("sla_seconds")).alias("over"))
+        "event_id", F.lit("tier").alias("kind"),
+        (F.col("time_in_tier_seconds") - F.col("sla_seconds")).alias("over"))
+    overs = frt.unionByName(tier)
     kinds = view.sparkSession.createDataFrame([("frt",), ("tier",)], "kind string")
-    stats = frt.unionByName(tier).groupBy("kind").agg(
+    stats = overs.groupBy("kind").agg(
         F.count(F.lit(1)).alias("breaches"),
         F.avg("over").alias("mean_overshoot_seconds"),
-        F.percentile(F.col("over"), F.lit(0.5)).alias("median_overshoot_seconds"),
         F.max("over").alias("max_overshoot_seconds"),
     )
-    return F.broadcast(kinds).join(stats, "kind", "left").select(
+    medians = exact_median(overs, "kind", "over", "event_id").withColumnRenamed(
+        "median", "median_overshoot_seconds")
+    return F.broadcast(kinds).join(stats, "kind", "left").join(medians, "kind", "left").select(
         "kind", F.coalesce("breaches", F.lit(0)).cast("bigint").alias("breaches"),
         "mean_overshoot_seconds", F.col("median_overshoot_seconds").cast("double"),
         F.col("max_overshoot_seconds").cast("bigint"),

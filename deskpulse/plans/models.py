@@ -118,7 +118,9 @@ def resolution_time_model(log: DataFrame, tickets: DataFrame, sla: DataFrame, sc
     test = ex.filter(is_test_ticket())
     model = Pipeline(stages=stages + [imputer, assembler, gbt]).fit(train)
     scored = model.transform(test).withColumn("predicted_seconds", F.greatest(F.expm1("prediction"), F.lit(0.0)))
-    median = train.agg(F.percentile("label", F.lit(0.5)).alias("m")).first()["m"]
+    # the baseline is reported only; an approximate median (rank error 1e-5)
+    # keeps the summary bounded
+    median = train.agg(F.percentile_approx("label", 0.5, 100000).alias("m")).first()["m"]
     err = scored.agg(
         F.avg(F.abs(F.log1p("predicted_seconds") - F.col("label"))).alias("model"),
         F.avg(F.abs(F.lit(median) - F.col("label"))).alias("baseline"),

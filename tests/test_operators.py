@@ -102,3 +102,23 @@ def test_connected_components_match_union_find(spark):
         comp.setdefault(find(v), []).append(v)
     expect = {v: min(members) for members in comp.values() for v in members}
     assert got == expect
+
+
+def test_exact_median_matches_sorting(spark):
+    from deskpulse.plans.kpis import exact_median
+
+    rnd = random.Random(11)
+    rows = []
+    for g, n in (("a", 1), ("b", 2), ("c", 7), ("d", 40)):
+        for i in range(n):
+            rows.append((g, len(rows), rnd.choice([None, rnd.randint(-5, 5)])))
+    df = spark.createDataFrame(rows, "g string, id long, v long").repartition(5)
+    got = {r["g"]: r["median"] for r in exact_median(df, "g", "v", "id").collect()}
+    expect = {}
+    for g in "abcd":
+        vals = sorted(v for gg, _, v in rows if gg == g and v is not None)
+        if vals:
+            p = (len(vals) - 1) / 2
+            lo, hi = vals[int(p)], vals[min(int(p) + 1, len(vals) - 1)]
+            expect[g] = lo + (hi - lo) * (p - int(p))
+    assert got == expect
