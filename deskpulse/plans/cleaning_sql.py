@@ -83,3 +83,11 @@ CLEANING_REFERENCE_SQL = {
     "token_dictionary": TOKEN_DICTIONARY_SQL,
     "anonymize_extract": ANONYMIZE_EXTRACT_SQL,
 }
+
+REQUIRED_COLUMNS_CHECK_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, EXISTS (SELECT 1 FROM information_schema.columns "
+    f"WHERE table_name = 'tracker_extract' AND column_name = '{c}') AS present"
+    for c in _DATES + [c for c, _ in _TOKENS]
+)
+
+CLEANING_REFERENCE_SQL["required_columns_check"] = REQUIRED_COLUMNS_CHECK_SQL

@@ -300,3 +300,11 @@ GROUP BY 1, 2
 """
 
 REPORT_REFERENCE_SQL["first_contact_resolution"] = FIRST_CONTACT_RESOLUTION_SQL
+
+LOAD_TICKET_TABLES_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}"
+    for t in ("issue_timeline", "issue_tracker", "service_level_agreement", "customer_support_agents", "users",
+              "schools")
+)
+
+REPORT_REFERENCE_SQL["load_ticket_tables"] = LOAD_TICKET_TABLES_SQL
