@@ -91,3 +91,19 @@ REQUIRED_COLUMNS_CHECK_SQL = " UNION ALL ".join(
 )
 
 CLEANING_REFERENCE_SQL["required_columns_check"] = REQUIRED_COLUMNS_CHECK_SQL
+
+_SENSITIVE = [c for c, _ in _TOKENS] + ["issue_title", "sub_module"]
+
+PII_LEAK_CHECK_SQL = (
+    f"WITH d AS ({TOKEN_DICTIONARY_SQL}), out AS (SELECT x.line_no, " + ", ".join(_OUT_COLS)
+    + f" FROM {CLEAN_EXTRACT} x {_TOKEN_JOINS}), orig AS ("
+    + " UNION ".join(f"SELECT {c} AS v FROM {CLEAN_EXTRACT} WHERE {c} IS NOT NULL" for c in _SENSITIVE)
+    + ") "
+    + " UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NOT NULL AND {c} IN (SELECT v FROM orig)) "
+        f"AS leaked_lines FROM out"
+        for c in _SENSITIVE
+    )
+)
+
+CLEANING_REFERENCE_SQL["pii_leak_check"] = PII_LEAK_CHECK_SQL
