@@ -123,3 +123,30 @@ FROM event_view v
 LEFT JOIN assign x ON x.issue_tracker = v.issue_tracker AND x.event_timestamp = v.event_timestamp
 LEFT JOIN agent ag ON ag.id = x.assigned_to OR ag.id = x.resolved_by
 """
+
+_TEXT_COLUMNS = """issue_tracker, escalation_level, timeline_status, event_timestamp, first_response_timestamp,
+    resolution_timestamp, work_duration_seconds, frt_seconds, time_in_tier_seconds, resolution_time_seconds,
+    closing_time_seconds, issue_category, product, issue_status, sub_module, issue_title, issue_type,
+    school_name, region, country, county, regional_manager_name, relationship_manager_name, assigned_by,
+    assigned_to, resolved_by, resolved_by_name, customer_support_type, agent_availability, priority_level,
+    frt_breached, tier_sla_breached, date_only, ticket_creation_date"""
+_TIMESTAMP_TEXT = {"event_timestamp", "first_response_timestamp", "resolution_timestamp", "date_only",
+                   "ticket_creation_date"}
+
+
+def _as_text(c: str) -> str:
+    if c in _TIMESTAMP_TEXT:
+        return f"coalesce(strftime({c}, '%d/%m/%Y %H:%M:%S'), '') AS {c}"
+    return f"coalesce(CAST({c} AS VARCHAR), '') AS {c}"
+
+
+# The faithful view as the text extract: the view plus the event's midnight
+# and the ticket's creation time, every value as text, NULL as ''.
+VIEW_EXTRACT_EXPORT_SQL = (
+    "WITH v AS (" + TICKET_VIEW_SQL.replace(
+        "v.priority_level, v.frt_breached, v.tier_sla_breached\nFROM event_view v",
+        "v.priority_level, v.frt_breached, v.tier_sla_breached, "
+        "date_trunc('day', v.event_timestamp) AS date_only, itc.created_at AS ticket_creation_date\n"
+        "FROM event_view v LEFT JOIN issue_tracker itc ON itc.id = v.issue_tracker")
+    + ") SELECT " + ", ".join(_as_text(c.strip()) for c in _TEXT_COLUMNS.split(",")) + " FROM v"
+)

@@ -12,7 +12,7 @@ from pathlib import Path
 from deskpulse.plans.cleaning_sql import CLEANING_REFERENCE_SQL
 from deskpulse.plans.kpis_sql import KPI_REFERENCE_SQL
 from deskpulse.plans.reports_sql import REPORT_REFERENCE_SQL
-from deskpulse.plans.views_sql import TICKET_VIEW_BY_EVENT_SQL, TICKET_VIEW_SQL
+from deskpulse.plans.views_sql import TICKET_VIEW_BY_EVENT_SQL, TICKET_VIEW_SQL, VIEW_EXTRACT_EXPORT_SQL
 
 _SQL_FOLDER = Path(__file__).resolve().parent / "operators" / "sql"
 
@@ -21,6 +21,7 @@ def reference_sql() -> dict[str, str]:
     out = {path.stem: path.read_text() for path in sorted(_SQL_FOLDER.glob("*.sql"))}
     out["ticket_view_by_event"] = TICKET_VIEW_BY_EVENT_SQL
     out["ticket_view"] = TICKET_VIEW_SQL
+    out["view_extract_export"] = VIEW_EXTRACT_EXPORT_SQL
     out.update(KPI_REFERENCE_SQL)
     out.update(REPORT_REFERENCE_SQL)
     out.update(CLEANING_REFERENCE_SQL)
