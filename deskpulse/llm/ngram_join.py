@@ -24,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deskpulse.llm.storage import stored
@@ -34,6 +34,7 @@ from deskpulse.operators.graph import connected_components
 THRESHOLD = 75  # per cent
 _BUCKET_BITS, _PART_BITS = 20, 14
 _CLASSES = 256
+_WANTED_BITS, _PIECE_BITS = 1 << 26, 8 * 4096
 
 
 def _sets(text: pa.Array) -> Iterator[np.ndarray]:
@@ -113,26 +114,51 @@ def _prefixes(levels, per_cent: int):
     return run
 
 
-def _node_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches):
-        nodes, sets, classes = [], [], []
-        for s in _sets(batch.column(1)):
-            nodes.append(_node(s))
-            sets.append(s.tobytes())
-            classes.append(np.minimum(np.bincount((s >> np.uint64(50)).astype(np.int64) % _CLASSES, minlength=_CLASSES), 255).astype(np.uint8).tobytes())
-        yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array(sets, pa.binary()), pa.array(classes, pa.binary())], ["node", "shingles", "classes"])
+def _node_sets(wanted):
+    """Sets of the documents whose bit is set in ``wanted``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = np.frombuffer(wanted.value, np.uint8)
+        for batch in slices(batches):
+            slot = np.asarray(batch.column(0))
+            batch = batch.filter(pa.array((bits[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 == 1))
+            nodes, sets, classes = [], [], []
+            for s in _sets(batch.column(1)):
+                if len(s):
+                    nodes.append(_node(s))
+                    sets.append(s.tobytes())
+                    classes.append(np.bincount((s >> np.uint64(56)).astype(np.int64), minlength=_CLASSES).astype(np.int32).tobytes())
+            yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array(sets, pa.binary()), pa.array(classes, pa.binary())], ["node", "shingles", "classes"])
+
+    return run
+
+
+def _sets_of(pairs: DataFrame, documents: DataFrame, docs: DataFrame) -> DataFrame:
+    """The sets of the nodes in ``pairs``, each read from one document.
+
+    A bitmap of fixed size names these documents, so texts are not shuffled;
+    documents that share a bit by chance bring sets that no pair asks for."""
+    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(_WANTED_BITS))
+    wanted = documents.join(nodes, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id")).select(slot.alias("slot"))
+    pieces = wanted.groupBy(F.expr(f"slot div {_PIECE_BITS}").alias("piece")).agg(F.bitmap_construct_agg(F.col("slot") % _PIECE_BITS).alias("bits")).collect()
+    bits = bytearray(_WANTED_BITS // 8)
+    for piece, own in pieces:
+        bits[piece * _PIECE_BITS // 8:(piece + 1) * _PIECE_BITS // 8] = own
+    wanted = docs.sparkSession.sparkContext.broadcast(bytes(bits))
+    return stored(docs.select(slot.alias("slot"), "text").mapInArrow(_node_sets(wanted), "node long, shingles binary, classes binary"), "node-sets")
 
 
 def _may_reach(per_cent: int):
-    """The suffix filter: sets that differ much in their counts per hash class differ at least as much themselves."""
+    """The suffix filter: two sets share at most the lesser of their counts in each hash class."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not len(batch):
                 continue
-            a, b = (np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint8).reshape(-1, _CLASSES).astype(np.int16) for k in ("classes_a", "classes_b"))
-            size = np.asarray(batch.column("n_a")).astype(np.int64) + np.asarray(batch.column("n_b"))
-            overlap = (size - np.abs(a - b).sum(axis=1, dtype=np.int64)) // 2
+            a, b = (np.frombuffer(b"".join(batch.column(k).to_pylist()), np.int32).reshape(-1, _CLASSES) for k in ("classes_a", "classes_b"))
+            size = (a + b).sum(axis=1, dtype=np.int64)
+            overlap = np.minimum(a, b).sum(axis=1, dtype=np.int64)
             yield batch.select(["a", "b"]).filter(pa.array(100 * overlap >= per_cent * (size - overlap)))
 
     return run
@@ -162,6 +188,14 @@ def _verified(pairs: DataFrame, sets: DataFrame, per_cent: int) -> DataFrame:
     return _with_both(pairs, sets, "shingles").mapInArrow(_linked(per_cent), "a long, b long")
 
 
+def _may_link(per_cent: int) -> Column:
+    """The length and positional filters for a shingle that sets x and y share.
+    For their first shared one, no more can follow than either has left."""
+    x, y = F.col("x.n"), F.col("y.n")
+    left = F.least(x - F.col("x.place"), y - F.col("y.place"))
+    return (x * 100 >= y * per_cent) & (y * 100 >= x * per_cent) & (left * (100 + per_cent) >= (x + y) * per_cent)
+
+
 def _pair(x: str, y: str) -> list:
     return [F.least(x, y).alias("a"), F.greatest(x, y).alias("b")]
 
@@ -180,18 +214,14 @@ def ngram_links(docs: DataFrame, per_cent: int = THRESHOLD) -> tuple[DataFrame,
         prefixes.withColumns({"lo": F.min("node").over(of_gram), "hi": F.max("node").over(of_gram)})
         .filter("lo <> hi").select("gram", "node", "n", "place").dropDuplicates(["gram", "node"]), "shared-prefixes")
 
-    sources = documents.join(shared.select("node").distinct(), "node").groupBy("node").agg(F.min("doc_id").alias("doc_id")).select("doc_id").distinct()
-    sets = stored(docs.join(sources, "doc_id").mapInArrow(_node_sets, "node long, shingles binary, classes binary").dropDuplicates(["node"]), "node-sets")
-
     # Each node against the partner it meets most often.
     in_order = of_gram.orderBy("n", "node")
-    met = shared.select("node", "n", F.struct(F.lag("node").over(in_order).alias("node"), F.lag("n").over(in_order).alias("n")).alias("before"),
-                        F.struct(F.first("node").over(in_order).alias("node"), F.first("n").over(in_order).alias("n")).alias("first"))
-    met = met.select("node", "n", F.explode(F.array_distinct(F.array("before", "first"))).alias("other"))
-    met = met.filter((F.col("other.node") != F.col("node")) & (F.col("other.n") * 100 >= F.col("n") * per_cent))
-    best = met.groupBy("node", F.col("other.node").alias("other")).count().groupBy("node").agg(F.max_by("other", F.struct("count", "other")).alias("other"))
+    row = F.struct("node", "n", "place")
+    met = shared.select(row.alias("x"), F.lag(row).over(in_order).alias("before"), F.first(row).over(in_order).alias("first"))
+    met = met.select("x", F.explode(F.array_distinct(F.array("before", "first"))).alias("y")).filter("x.node <> y.node").filter(_may_link(per_cent))
+    best = met.groupBy("x.node", F.col("y.node").alias("other")).count().groupBy("node").agg(F.max_by("other", F.struct("count", "other")).alias("other"))
     tried = stored(best.select(*_pair("node", "other")).distinct(), "first-pairs")
-    links = stored(_verified(tried, sets, per_cent), "first-links")
+    links = stored(_verified(tried, _sets_of(tried, documents, docs), per_cent), "first-links")
     groups = connected_components(links, "a", "b").withColumnRenamed("vertex", "node")
 
     # All further pairs, unless their nodes are in one group already.
@@ -200,14 +230,11 @@ def ngram_links(docs: DataFrame, per_cent: int = THRESHOLD) -> tuple[DataFrame,
         F.max_by("component", F.struct("count", "component")).alias("largest"), F.count(F.lit(1)).alias("groups")).filter("groups > 1")
     grouped = stored(grouped.join(largest, "gram").drop("groups"), "mixed-prefixes")
     x, y = grouped.filter("component <> largest").alias("x"), grouped.alias("y")
-    need = F.ceil((F.col("x.n") + F.col("y.n")) * per_cent / (100.0 + per_cent) - 1e-6)
-    pairs = x.join(y, (F.col("x.gram") == F.col("y.gram")) & (F.col("x.component") != F.col("y.component"))
-                   & (F.col("x.n") * 100 >= F.col("y.n") * per_cent) & (F.col("y.n") * 100 >= F.col("x.n") * per_cent)
-                   & (F.least(F.col("x.n") - F.col("x.place"), F.col("y.n") - F.col("y.place")) >= need)
+    pairs = x.join(y, (F.col("x.gram") == F.col("y.gram")) & (F.col("x.component") != F.col("y.component")) & _may_link(per_cent)
                    & ((F.col("y.component") == F.col("y.largest")) | (F.col("x.node") < F.col("y.node"))))
-    pairs = pairs.select(*_pair("x.node", "y.node"), F.when(F.col("x.node") < F.col("y.node"), F.col("x.n")).otherwise(F.col("y.n")).alias("n_a"),
-                         F.when(F.col("x.node") < F.col("y.node"), F.col("y.n")).otherwise(F.col("x.n")).alias("n_b")).distinct()
-    pairs = _with_both(pairs.join(tried, ["a", "b"], "left_anti"), sets, "classes").mapInArrow(_may_reach(per_cent), "a long, b long")
+    pairs = stored(pairs.select(*_pair("x.node", "y.node")).distinct().join(tried, ["a", "b"], "left_anti"), "further-pairs")
+    sets = _sets_of(pairs, documents, docs)
+    pairs = _with_both(pairs, sets, "classes").mapInArrow(_may_reach(per_cent), "a long, b long")
     more = stored(_verified(pairs, sets, per_cent), "further-links")
     if more.limit(1).count():
         groups = connected_components(links.unionByName(more), "a", "b").withColumnRenamed("vertex", "node")
