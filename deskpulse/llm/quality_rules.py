@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deskpulse.llm.columns import words
 from deskpulse.llm.storage import stored
 
 _WORD = r"[^\x20\x09-\x0D]"
@@ -32,12 +33,6 @@ MAX_WORD_DISTANCE, MIN_WORDS_FOR_WORDS = 0.42, 100
 _LONG = F.lit(0).cast("bigint")
 
 
-def _words(text: str) -> Column:
-    """The words of a text. Splitting at single spaces needs no regular expression."""
-    plain = F.regexp_replace(F.btrim(text, F.lit(" \t\n\x0b\x0c\r")), r"[\t-\r]|  +", " ")
-    return F.array_remove(F.split(plain, " "), "")
-
-
 def _with_repeated_words(df: DataFrame) -> DataFrame:
     """Add ``n_repeat_words``: the words covered by three-word windows that
     occur twice or more in the text. Only texts with such a window sort theirs."""
@@ -51,12 +46,12 @@ def _with_repeated_words(df: DataFrame) -> DataFrame:
     return df.withColumn("n_repeat_words", F.coalesce(F.aggregate(covered, _LONG, lambda a, x: a + x), _LONG)).drop("_windows", "_sorted", "_again")
 
 
-def common_words(docs: DataFrame, words: int = COMMON_WORDS) -> DataFrame:
+def common_words(docs: DataFrame, count: int = COMMON_WORDS) -> DataFrame:
     """Per ``lang``: its most frequent short words as ``common``, from
     frequency sketches of bounded size over every document."""
-    short = F.filter(_words("text"), lambda w: (F.octet_length(w) <= _MOST_LETTERS))
+    short = F.filter(words("text"), lambda w: (F.octet_length(w) <= _MOST_LETTERS))
     top = docs.select("lang", F.explode(short).alias("word")).groupBy("lang").agg(
-        F.expr(f"approx_top_k(word, {words}, 10000)").alias("top"), F.count(F.lit(1)).alias("n"))
+        F.expr(f"approx_top_k(word, {count}, 10000)").alias("top"), F.count(F.lit(1)).alias("n"))
     least = top.agg((F.sum("n") * MIN_LANGUAGE_SHARE).alias("least"))
     return top.join(F.broadcast(least), F.col("n") >= F.col("least")).select("lang", F.array_sort(F.transform("top", lambda x: x["item"])).alias("common"))
 
@@ -65,7 +60,7 @@ def measure(docs: DataFrame, common: DataFrame) -> DataFrame:
     """One row of counts per document, with its key columns, in ``docs`` order."""
     known = sorted({word for row in common.collect() for word in row["common"]})  # at most 12 for each of 1000 languages
     df = docs.withColumns({"text": F.coalesce("text", F.lit("")), "lang": F.coalesce("lang", F.lit(""))})
-    df = df.join(F.broadcast(common), "lang", "left").withColumn("words", _words("text"))
+    df = df.join(F.broadcast(common), "lang", "left").withColumn("words", words("text"))
     df = _with_repeated_words(df).withColumn("_lines", F.filter(F.split("text", "\n"), lambda x: x.rlike(_WORD)))
     df = df.withColumn("_known", F.filter("words", lambda w: w.isin(known)))
     counts = {"n_words": F.size("words").cast("bigint"), "word_chars": F.length(F.array_join("words", "")).cast("bigint")}
