@@ -17,8 +17,8 @@ SHINGLE_WORDS = 5
 SLICE_BYTES = 4 << 20
 _LONG_WORD = 64
 
-_SPACE = np.zeros(256, dtype=bool)
-_SPACE[[9, 10, 11, 12, 13, 32]] = True
+SPACE = np.zeros(256, dtype=bool)
+SPACE[[9, 10, 11, 12, 13, 32]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _TAIL = np.array([(1 << (8 * k)) - 1 for k in range(8)] + [2**64 - 1], dtype=np.uint64)
@@ -57,7 +57,7 @@ class Words:
         self.data = np.zeros(len(raw) + 8, dtype=np.uint8)  # padded for eight-byte loads
         self.data[:len(raw)] = _LOWER[raw] if lower else raw
         inside = np.zeros(len(raw) + 2, dtype=bool)
-        inside[1:-1] = ~_SPACE[raw]
+        inside[1:-1] = ~SPACE[raw]
         first = np.zeros(len(raw) + 1, dtype=bool)
         first[self.offsets] = True  # words never continue over a document's end
         self.start = np.flatnonzero(inside[1:-1] & (~inside[:-2] | first[:-1]))
