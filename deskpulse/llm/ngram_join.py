@@ -10,7 +10,7 @@ five-word shingles reaches the threshold. The join never compares all pairs:
 * Length and positional filters drop matches that cannot reach the threshold.
   A suffix filter bounds the overlap from counts of shingles per hash class.
 * What is left is verified exactly, once per pair. Each node is first verified
-  against the partner it shares most prefix shingles with. Pairs that these
+  against one partner, preferably the least edited copy. Pairs that these
   links already put in one group need no comparison, so a group of near copies
   costs work in proportion to its size.
 
@@ -20,6 +20,7 @@ bucket over all documents. It steers the order only; any order is correct.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,7 +33,7 @@ from deskpulse.llm.words import Words, mix, slices
 from deskpulse.operators.graph import connected_components
 
 THRESHOLD = 75  # per cent
-_BUCKET_BITS, _PART_BITS = 20, 14
+_BUCKET_BITS, _PART_BITS = 22, 18
 _CLASSES = 256
 _WANTED_BITS, _PIECE_BITS = 1 << 26, 8 * 4096
 
@@ -61,20 +62,28 @@ def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([n for n, _ in sets], pa.int64()), pa.array([k for _, k in sets], pa.int64())], ["doc_id", "n_shingles", "node"])
 
 
+def _packed(counts: np.ndarray) -> bytes:
+    return zlib.compress(counts.tobytes(), 1)
+
+
+def _unpacked(counts: bytes) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(counts), dtype=np.int64)
+
+
 def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(1 << _BUCKET_BITS, dtype=np.int64)
     for batch in slices(batches):
         found = [s & np.uint64(len(counts) - 1) for s in _sets(batch.column(1))]
         counts += np.bincount(np.concatenate(found).astype(np.int64), minlength=len(counts))
     parts = counts.reshape(-1, 1 << _PART_BITS)
-    yield pa.RecordBatch.from_arrays([pa.array(range(len(parts)), pa.int32()), pa.array([p.tobytes() for p in parts], pa.binary())], ["part", "counts"])
+    yield pa.RecordBatch.from_arrays([pa.array(range(len(parts)), pa.int32()), pa.array([_packed(p) for p in parts], pa.binary())], ["part", "counts"])
 
 
 def _total(table: pa.Table) -> pa.Table:
     total = np.zeros(1 << _PART_BITS, dtype=np.int64)
     for counts in table.column("counts"):
-        total += np.frombuffer(counts.as_py(), dtype=np.int64)
-    return table.select(["part"]).slice(0, 1).append_column("counts", pa.array([total.tobytes()], pa.binary()))
+        total += _unpacked(counts.as_py())
+    return table.select(["part"]).slice(0, 1).append_column("counts", pa.array([_packed(total)], pa.binary()))
 
 
 def shingle_rarity(docs: DataFrame) -> np.ndarray:
@@ -82,10 +91,10 @@ def shingle_rarity(docs: DataFrame) -> np.ndarray:
     documents holding its shingles. The size is fixed: one byte a bucket."""
     rows = docs.select("doc_id", "text").mapInArrow(_frequencies, "part int, counts binary")
     parts = rows.groupBy("part").applyInArrow(_total, "part int, counts binary").collect()
-    counts = np.zeros((1 << (_BUCKET_BITS - _PART_BITS), 1 << _PART_BITS), dtype=np.int64)
+    levels = np.zeros((1 << (_BUCKET_BITS - _PART_BITS), 1 << _PART_BITS), dtype=np.uint8)
     for part, total in parts:
-        counts[part] = np.frombuffer(total, dtype=np.int64)
-    return np.minimum(63, np.log2(counts.ravel() + 1) * 2).astype(np.uint8)
+        levels[part] = np.minimum(63, np.log2(_unpacked(total) + 1) * 2)
+    return levels.ravel()
 
 
 def _prefixes(levels, per_cent: int):
@@ -214,10 +223,12 @@ def ngram_links(docs: DataFrame, per_cent: int = THRESHOLD) -> tuple[DataFrame,
         prefixes.withColumns({"lo": F.min("node").over(of_gram), "hi": F.max("node").over(of_gram)})
         .filter("lo <> hi").select("gram", "node", "n", "place").dropDuplicates(["gram", "node"]), "shared-prefixes")
 
-    # Each node against the partner it meets most often.
-    in_order = of_gram.orderBy("n", "node")
+    # Each node against the partner it meets most often, out of those whose own
+    # prefixes are the most widely shared: the least edited copies of a text.
+    spread = shared.groupBy("node").agg((F.count(F.lit(1)) / F.first("n")).alias("spread"))
+    in_order = of_gram.orderBy(F.desc("spread"), "node")
     row = F.struct("node", "n", "place")
-    met = shared.select(row.alias("x"), F.lag(row).over(in_order).alias("before"), F.first(row).over(in_order).alias("first"))
+    met = shared.join(spread, "node").select(row.alias("x"), F.lag(row).over(in_order).alias("before"), F.first(row).over(in_order).alias("first"))
     met = met.select("x", F.explode(F.array_distinct(F.array("before", "first"))).alias("y")).filter("x.node <> y.node").filter(_may_link(per_cent))
     best = met.groupBy("x.node", F.col("y.node").alias("other")).count().groupBy("node").agg(F.max_by("other", F.struct("count", "other")).alias("other"))
     tried = stored(best.select(*_pair("node", "other")).distinct(), "first-pairs")
