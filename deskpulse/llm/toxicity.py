@@ -28,7 +28,8 @@ ORDER = 5
 PASSAGES = (8, 24, 80)  # characters
 DISCOUNT = 0.75
 TOXIC_FROM = 0.3
-CALIBRATION_ROWS = 50_000
+#: Labelled documents that a model is counted from, and that the probabilities are fitted to.
+LABELLED_ROWS, CALIBRATION_ROWS = 15_000, 50_000
 
 #: Letters without case, digits, four classes of other bytes by their last bits; all else separates.
 _SYMBOL = np.zeros(256, dtype=np.int32)
@@ -113,15 +114,16 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Per document: ``doc_id``, ``held_out``, ``score`` (0 to 1) and ``predicted``.
 
     Labels are learnt from documents whose ``crc32(doc_id) % 4`` is not 2: the
-    models from remainders 0 and 1, the probabilities from remainder 3. NULL
-    text counts as empty and gets the score of an empty text. Unlabelled rows
+    models from remainders 0 and 1, each from at most ``LABELLED_ROWS`` drawn by
+    hash, the probabilities from remainder 3. NULL text counts as empty and gets the score of an empty text. Unlabelled rows
     and NULL labels count towards the shared part only. Without both kinds of
     labels every score is the share of toxic labels, or 0 without labels."""
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     remainder = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4
     labels = labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("toxic").cast("int").alias("toxic")).filter("toxic in (0, 1)").dropDuplicates(["doc_id"])
-    known = docs.join(labels.filter(remainder.isin(0, 1)), "doc_id", "left").select(F.coalesce("toxic", F.lit(2)).alias("label"), "text")
+    sample = [labels.filter(remainder.isin(0, 1) & (F.col("toxic") == k)).orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELLED_ROWS) for k in (0, 1)]
+    known = docs.join(F.broadcast(sample[0].unionByName(sample[1])), "doc_id", "left").select(F.coalesce("toxic", F.lit(2)).alias("label"), "text")
     counted = known.mapInArrow(_counts, "code int, label int, n long").groupBy("code").agg(
         *[F.sum(F.when(F.col("label") == k, F.col("n")).otherwise(0)).alias(name) for k, name in enumerate(("ordinary", "toxic"))]).toArrow()
     ratios = likelihood_ratios(*(np.asarray(counted.column(c)) for c in ("code", "ordinary", "toxic")))
