@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deskpulse.operators import enrich, timeline
 from deskpulse.plans import cleaning, kpis, reports, views
+from deskpulse.session import materialize
 from deskpulse.sources.tables import load_ticket_tables, read_table, table_row_counts
 
 
@@ -393,7 +394,7 @@ def extract_date_failures(spark, folder):
 
 def required_columns_check(spark, folder):
     """Whether the extract has each column the cleaning job needs."""
-    return cleaning.required_columns_check(_extract(spark, folder))
+    return cleaning.required_columns_check(spark.read.parquet(f"{folder}/tracker_extract.parquet"))
 
 
 def token_dictionary(spark, folder):
@@ -407,8 +408,10 @@ def anonymize_extract(spark, folder):
 
 
 def pii_leak_check(spark, folder):
-    """Per sensitive column: anonymized lines still holding an original value."""
-    return cleaning.pii_leak_check(_extract(spark, folder))
+    """Per sensitive column: anonymized lines still holding an original value; fails if there are any."""
+    report = materialize(cleaning.pii_leak_check(_extract(spark, folder)))
+    cleaning.assert_no_leaks(report)
+    return report
 
 
 def anonymize_view(spark, folder):

@@ -6,7 +6,8 @@ sorted within each partition and indexed with ``monotonically_increasing_id``
 (partition id in the upper bits, position in the lower 33 bits). A small
 table of per-(partition, group) block sizes - at most partitions x groups
 rows, a bound independent of the data - gives each block its offset, and a
-broadcast join adds it. The order columns must be unique within a group so
+broadcast join adds it. The indexed rows are stored before both uses: planned
+twice, they would be partitioned twice, at different bounds. The order columns must be unique within a group so
 that the numbering is deterministic and a recomputed task gives the same
 numbers.
 """
@@ -16,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from deskpulse.session import materialize
+
 _LOW_BITS = (1 << 33) - 1
 
 
@@ -27,6 +30,7 @@ def number_in_order(df: DataFrame, group: str, order: str, out: str) -> DataFram
         "_pid": F.shiftright(F.col("_mid"), 33),
         "_pos": F.col("_mid").bitwiseAND(F.lit(_LOW_BITS)),
     })
+    indexed = materialize(indexed)
     blocks = indexed.groupBy("_pid", group).agg(
         F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_start"))
     before = Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

@@ -15,12 +15,15 @@ from deskpulse.sources.tables import TicketTables
 EXTRACT_TIMESTAMP_FORMAT = "dd/MM/yyyy HH:mm:ss"
 
 
-def as_text(df: DataFrame, timestamp_format: str = EXTRACT_TIMESTAMP_FORMAT) -> DataFrame:
+def as_text(df: DataFrame, timestamp_format: str = EXTRACT_TIMESTAMP_FORMAT, typed: tuple[str, ...] = ()) -> DataFrame:
     """Every column as text: timestamps in ``timestamp_format`` (fractions
     dropped), numbers in plain decimal, NULL as ''."""
     cols = []
     for f in df.schema.fields:
         c = F.col(f.name)
+        if f.name in typed:
+            cols.append(c)
+            continue
         if isinstance(f.dataType, (TimestampNTZType, TimestampType)):
             c = F.date_format(c, timestamp_format)
         else:
@@ -35,7 +38,8 @@ def view_extract(tables: TicketTables, bucket_seconds: int = DEFAULT_BUCKET_SECO
     v = views.ticket_view(tables, bucket_seconds, with_created=True)
     v = v.withColumn("date_only", F.to_date("event_timestamp").cast("timestamp_ntz")).withColumnRenamed(
         "ticket_created_at", "ticket_creation_date")
-    return as_text(v.select(*views.VIEW_COLUMNS, "date_only", "ticket_creation_date", "_order_ticket", "_order_ts"))
+    return as_text(v.select(*views.VIEW_COLUMNS, "date_only", "ticket_creation_date", "_order_ticket", "_order_ts"),
+                   typed=("_order_ticket", "_order_ts"))
 
 
 def write_view_extract(tables: TicketTables, path: str, mode: str = "errorifexists") -> int:

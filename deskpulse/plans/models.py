@@ -109,11 +109,13 @@ def resolution_time_model(log: DataFrame, tickets: DataFrame, sla: DataFrame, sc
     )
     ex = _text(ex, RESOLUTION_CATEGORICAL)
     stages = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in RESOLUTION_CATEGORICAL]
+    # A tree needs a bin for each value of a text column, and one for unseen values.
+    kinds = ex.agg(*[F.count_distinct(c).alias(c) for c in RESOLUTION_CATEGORICAL]).first()
     imputer = Imputer(inputCols=["sla_seconds"], outputCols=["sla_seconds_f"], strategy="median")
     assembler = VectorAssembler(inputCols=[f"{c}_idx" for c in RESOLUTION_CATEGORICAL]
                                 + ["sla_seconds_f", "sla_missing"], outputCol="features")
     gbt = GBTRegressor(featuresCol="features", labelCol="label", lossType="absolute", maxIter=60, maxDepth=5,
-                       maxBins=64, seed=7)
+                       maxBins=max(64, *(n + 2 for n in kinds)), seed=7)
     train = ex.filter(~is_test_ticket())
     test = ex.filter(is_test_ticket())
     model = Pipeline(stages=stages + [imputer, assembler, gbt]).fit(train)
