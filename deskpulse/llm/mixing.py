@@ -120,8 +120,8 @@ def mixed(docs: DataFrame, **options) -> DataFrame:
 
     Rows that share a ``doc_id`` share what was drawn for one of them."""
     plan = mix_plan(docs, **options).filter(F.size("shards") > 0).dropDuplicates(["doc_id"])
-    copies = plan.select(F.col("doc_id").alias("_drawn"), "shards")
-    out = docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_drawn"))).withColumn("mix_shard", F.explode("shards")).drop("_drawn", "shards")
+    copies = plan.select(F.col("doc_id").alias("_drawn"), F.col("shards").alias("_drawn_shards"))
+    out = docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_drawn"))).withColumn("mix_shard", F.explode("_drawn_shards")).drop("_drawn", "_drawn_shards")
     return out.repartition("mix_shard").sortWithinPartitions("mix_shard", F.xxhash64("doc_id", "mix_shard"))
 
 

@@ -30,7 +30,8 @@ MIN_LANGUAGE_SHARE = 0.001
 MAX_CHARACTER_DISTANCE, MIN_WORDS_FOR_CHARACTERS = 0.25, 50
 MAX_WORD_DISTANCE, MIN_WORDS_FOR_WORDS = 0.42, 100
 
-_LONG = F.lit(0).cast("bigint")
+def _total(counts: Column | str) -> Column:
+    return F.aggregate(counts, F.lit(0).cast("bigint"), lambda a, x: a + x)
 
 
 def _with_repeated_words(df: DataFrame) -> DataFrame:
@@ -43,7 +44,7 @@ def _with_repeated_words(df: DataFrame) -> DataFrame:
     again = F.filter("_sorted", lambda x, k: F.get("_sorted", k - 1)["h"].eqNullSafe(x["h"]) | F.get("_sorted", k + 1)["h"].eqNullSafe(x["h"]))
     df = df.withColumn("_again", F.sort_array(F.transform(again, lambda x: x["i"])))
     covered = F.transform("_again", lambda i, k: F.least(F.lit(3), F.coalesce(F.get("_again", k + 1) - i, F.lit(3))))
-    return df.withColumn("n_repeat_words", F.coalesce(F.aggregate(covered, _LONG, lambda a, x: a + x), _LONG)).drop("_windows", "_sorted", "_again")
+    return df.withColumn("n_repeat_words", F.coalesce(_total(covered), F.lit(0).cast("bigint"))).drop("_windows", "_sorted", "_again")
 
 
 def common_words(docs: DataFrame, count: int = COMMON_WORDS) -> DataFrame:
@@ -75,7 +76,7 @@ def _histograms(df: DataFrame) -> DataFrame:
     """Turn the counts into two arrays that each hold every character or word once."""
     classes = [F.col(c) for c in _CLASSES]
     space = F.col("n_chars_all") - F.col("word_chars")
-    known = F.aggregate("word_counts", _LONG, lambda a, x: a + x)
+    known = _total("word_counts")
     return df.withColumns({"characters": F.array(*classes, space, F.col("word_chars") - sum(classes[1:], classes[0])),
                            "common": F.concat("word_counts", F.array(F.col("n_words") - known))})
 
@@ -83,7 +84,7 @@ def _histograms(df: DataFrame) -> DataFrame:
 def _distance(own: Column, other: Column) -> Column:
     """Jensen-Shannon distance (0 to 1) between two arrays of counts."""
     def share(counts):
-        total = F.aggregate(counts, _LONG, lambda a, x: a + x)
+        total = _total(counts)
         return F.transform(counts, lambda x: x / F.greatest(total, F.lit(1)))
 
     def part(p, q):

@@ -34,7 +34,7 @@ def _ends(end_id: int, width: int):
                 ended = np.ones(len(ends), bool)
                 if (block + 1) * BLOCK_TOKENS >= tokens:  # what follows the last end is a document cut short
                     ends, ended = np.append(ends, tokens), np.append(ended, False)
-                yield pa.RecordBatch.from_arrays([pa.array([path] * len(ends)), pa.array(np.full(len(ends), block)), pa.array(np.arange(len(ends))),
+                yield pa.RecordBatch.from_arrays([pa.array([path] * len(ends), pa.string()), pa.array(np.full(len(ends), block)), pa.array(np.arange(len(ends))),
                                                   pa.array(ends), pa.array(np.concatenate([[-1], ends[:-1]])[:len(ends)]), pa.array(ended)],
                                                  ["path", "block", "place", "end", "before", "ended"])
 

@@ -89,7 +89,8 @@ def _features(ratios):
             columns = [whole]
             for n in PASSAGES:
                 means = np.full(len(codes) + 1, -np.inf)
-                means[:len(codes) + 1 - n] = (sums[n:] - sums[:-n]) / n
+                if len(codes) >= n:
+                    means[:len(codes) + 1 - n] = (sums[n:] - sums[:-n]) / n
                 cut = first[1:, None] - np.arange(1, n)  # passages that would run into the next document
                 means[np.maximum(cut, first[:-1, None])[cut >= first[:-1, None]]] = -np.inf
                 best = np.maximum.reduceat(means, first[:-1])
