@@ -68,17 +68,19 @@ def write_event_view(view: DataFrame, path: str, mode: str = "errorifexists") ->
 
 
 def run_ticket_report(spark: SparkSession, tables: TicketTables, generics: DataFrame, out: str) -> DataFrame:
-    """End to end: build the event view once, store it partitioned by month,
-    write its anonymized form and every dashboard KPI table under ``out``.
+    """End to end: build the event view, anonymize it, store it partitioned by
+    month and write every dashboard KPI table from it under ``out``.
 
-    Returns one row per table written with its row count.
+    Names and places appear under ``out`` as tokens only; the clear view never
+    leaves the work folder. Returns one row per table written with its row count.
     """
-    from deskpulse.plans import cleaning, kpis
+    from deskpulse.plans import cleaning, kpis, reports
 
-    write_event_view(views.ticket_view_by_event(tables, with_keys=True), f"{out}/event_view")
-    view = spark.read.parquet(f"{out}/event_view").drop("event_month")
+    stored = f"{out}/anonymized_view"
+    write_event_view(cleaning.anonymize_view(views.ticket_view_by_event(tables, with_keys=True), generics), stored)
+    view = spark.read.parquet(stored).drop("event_month")
+    school_tokens = view.select(F.col("school").alias("id"), "school_name").distinct()
     outputs = {
-        "anonymized_view": cleaning.anonymize_view(view.select(*views.EVENT_VIEW_COLUMNS), generics),
         "tier_response_summary": kpis.tier_response_summary(view),
         "sla_breach_rate": kpis.sla_breach_rate(view),
         "frt_breach_rate": kpis.frt_breach_rate(view),
@@ -97,13 +99,16 @@ def run_ticket_report(spark: SparkSession, tables: TicketTables, generics: DataF
         "agent_performance": kpis.agent_performance(view),
         "drill_down_cube": kpis.drill_down_cube(view),
         "duration_labels": kpis.duration_labels(view),
-        "school_sla_scorecard": kpis.school_sla_scorecard(view, tables.schools),
+        "school_sla_scorecard": kpis.school_sla_scorecard(view, school_tokens),
         "staffing_breach_profile": kpis.staffing_breach_profile(view),
         "geography_rollup": kpis.geography_rollup(view),
         "monthly_breach_trend": kpis.monthly_breach_trend(view),
         "tier_priority_breach_matrix": kpis.tier_priority_breach_matrix(view),
         "worst_breaches": kpis.worst_breaches(view),
         "approx_frt_quantiles": kpis.approx_frt_quantiles(view),
+        "monthly_ticket_volume": reports.monthly_ticket_volume(tables.issue_tracker),
+        "product_client_share": reports.product_client_share(tables.issue_timeline, tables.issue_tracker),
     }
-    rows = [(name, write_parquet(df, f"{out}/{name}"), f"{out}/{name}") for name, df in outputs.items()]
+    rows = [("anonymized_view", view.count(), stored)]
+    rows += [(name, write_parquet(df, f"{out}/{name}"), f"{out}/{name}") for name, df in outputs.items()]
     return spark.createDataFrame(rows, "table_name string, row_count bigint, path string")

@@ -6,6 +6,7 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
+from deskpulse.operators.privacy import DEFAULT_TOKEN_PREFIXES
 from deskpulse.plans import export, models
 from deskpulse.plans.duplicates import duplicate_issue_clusters, title_signature
 from deskpulse.plans.views import ticket_view, ticket_view_by_event
@@ -36,10 +37,19 @@ def test_report_run_writes_every_table(spark, data_root, tmp_path):
     tables = load_ticket_tables(spark, folder)
     result = export.run_ticket_report(spark, tables, read_table(spark, folder, "product_generics"),
                                       str(tmp_path / "report"))
-    rows = {r["table_name"]: r["row_count"] for r in result.collect()}
-    assert len(rows) == 26 and rows["anonymized_view"] == ticket_view_by_event(tables).count()
-    months = spark.read.parquet(str(tmp_path / "report" / "event_view")).select("event_month").distinct().count()
+    report = {r["table_name"]: r for r in result.collect()}
+    clear = ticket_view_by_event(tables)
+    assert len(report) == 28 and report["anonymized_view"]["row_count"] == clear.count()
+    months = spark.read.parquet(report["anonymized_view"]["path"]).select("event_month").distinct().count()
     assert months > 1
+    names = {v for r in clear.select(*DEFAULT_TOKEN_PREFIXES).distinct().collect() for v in r if v}
+    assert len(names) > 10
+    for table in report.values():
+        written = spark.read.parquet(table["path"])
+        texts = [F.col(name) for name, kind in written.dtypes if kind == "string"]
+        if texts:
+            found = written.select(F.explode(F.array_distinct(F.array(*texts)))).distinct().collect()
+            assert not names & {r[0] for r in found}, table["table_name"]
 
 
 def test_models_beat_their_baselines(spark, data_root):
