@@ -134,8 +134,7 @@ def time_in_tier(log: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -
 def work_durations(log: DataFrame) -> DataFrame:
     """Per IN_PROGRESS event with a resolution: seconds of work until it."""
     return (
-        dedupe_log(log)
-        .filter(is_response(STATUS) & F.col(RES).isNotNull() & F.col(TS).isNotNull())
+        dedupe_log(log.filter(is_response(STATUS) & F.col(RES).isNotNull() & F.col(TS).isNotNull()))
         .select(F.col("id").alias("event_id"), TICKET, TIER,
                 seconds_between(TS, RES).alias("work_duration_seconds"))
     )
@@ -165,7 +164,7 @@ def final_event_flags(log: DataFrame) -> DataFrame:
 def ordered_events(log: DataFrame) -> DataFrame:
     """De-duplicated events with a ticket and a timestamp, for per-ticket
     sequence logic ordered by (event_timestamp, id)."""
-    return dedupe_log(log).filter(F.col(TICKET).isNotNull() & F.col(TS).isNotNull())
+    return dedupe_log(log.filter(F.col(TICKET).isNotNull() & F.col(TS).isNotNull()))
 
 
 def previous_event(events: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
@@ -198,7 +197,7 @@ def tier_dwell(log: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) ->
     because the look-ahead reads it twice.
     """
     bucket = "_bucket"
-    keyed = log.filter(F.col(TICKET).isNotNull() & F.col(TS).isNotNull()).withColumn(
+    keyed = log.select("id", TICKET, TIER, STATUS, TS).filter(F.col(TICKET).isNotNull() & F.col(TS).isNotNull()).withColumn(
         bucket, bucket_of(TS, bucket_seconds))
     ev = keyed.repartition(TICKET, bucket).dropDuplicates([TICKET, bucket, "id"])
     # the look-ahead reads the look-behind's result twice (rows and bucket

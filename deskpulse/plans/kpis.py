@@ -178,14 +178,6 @@ def tier_bottlenecks(view: DataFrame) -> DataFrame:
     )
 
 
-def unanswered_share(view_waits: DataFrame) -> DataFrame:
-    """Per tier label: waits and those never answered (no next response)."""
-    return view_waits.groupBy("escalation_level").agg(
-        F.count(F.lit(1)).alias("waits"),
-        F.count(F.when(F.col("next_in_progress_ts").isNull(), F.lit(1))).alias("unanswered"),
-    ).withColumn("unanswered_share", rate("unanswered", "waits"))
-
-
 # --- ticket shares ----------------------------------------------------------
 
 def _ticket_attribute_share(view: DataFrame, attribute: str) -> DataFrame:
