@@ -534,7 +534,7 @@ def view_extract_export(spark, folder):
 
 
 def ticket_report_run(spark, folder):
-    """End to end: event view, anonymized view and every KPI table written; one row per table."""
+    """End to end: the anonymized event view and every KPI table computed from it; one row per table."""
     from deskpulse.plans.export import run_ticket_report
     from deskpulse.session import work_path
 
