@@ -1,15 +1,18 @@
 """Toxicity scores from class-conditional Kneser-Ney language models.
 
-One character model is counted from toxic and one from ordinary documents. Both
-predict a character from the four before it and back off to the same lower
-order, whose continuation counts come from all documents, labelled or not, so
-rare expressions are smoothed alike and only differences that labels support
-remain. A document is described by the difference of the two models'
-log-likelihoods, normalised by length: over the whole text and over its most
-toxic passages. Labelled documents that the models have not seen turn these
+One model is counted from toxic and one from ordinary documents. Both are over
+words and over pairs of words, and both count the different documents that hold
+an n-gram, so that a text which repeats itself does not outweigh the others.
+Discounted counts back off to a distribution that comes from all documents,
+labelled or not, so rare expressions are smoothed alike and only differences
+that labels support remain. A document is described by the difference of the
+two models' log-likelihoods for its n-grams: their mean, and that of the few
+most toxic ones. Labelled documents that the models have not seen turn these
 into a probability.
 
-The 32 character classes give at most 32^5 sequences, which bounds the model.
+The shared part cancels for an n-gram that neither class has seen. The tables
+therefore hold every n-gram of the labelled documents, however many those are;
+no others are needed.
 """
 
 from __future__ import annotations
@@ -18,84 +21,112 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskpulse.llm.storage import stored
-from deskpulse.llm.words import slices
+from deskpulse.llm.words import Words, mix, slices
 
-ORDER = 5
-PASSAGES = (8, 24, 80)  # characters
+MOST_TOXIC = (1, 2, 3, 5)  # n-grams
 DISCOUNT = 0.75
 TOXIC_FROM = 0.3
 #: Labelled documents that a model is counted from, and that the probabilities are fitted to.
 LABELLED_ROWS, CALIBRATION_ROWS = 15_000, 50_000
 
-#: Letters without case, digits, four classes of other bytes by their last bits; all else separates.
-_SYMBOL = np.zeros(256, dtype=np.int32)
-_SYMBOL[97:123] = _SYMBOL[65:91] = np.arange(1, 27)
-_SYMBOL[48:58] = 27
-_SYMBOL[128:] = 28 + np.arange(128) % 4
-_FEATURES = ["whole", *(f"passage_{n}" for n in PASSAGES)]
+#: Characters of scripts that put no spaces between words are words of their own; punctuation separates.
+_APART = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])|[^\x00-\x7F\p{L}\p{N}\p{M}]"
+_PLAIN = np.arange(256, dtype=np.uint8)
+_PLAIN[[b for b in range(128) if not chr(b).isalnum()]] = 32
+_BEFORE = np.uint64(0xD6E8FEB86659FD93)
+_FEATURES = [f"{kind}_{part}" for kind in ("words", "pairs") for part in ("all", *MOST_TOXIC)]
 
 
-def _sequences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The number of the five-symbol sequence that ends at each byte, and where
-    each document starts. Separators stand before a document; runs of them count once each."""
-    raw = [b"    " + (t.as_py() or "").encode() + b" " for t in texts]
-    symbols = _SYMBOL[np.frombuffer(b"".join(raw), np.uint8)]
-    codes = np.zeros(len(symbols), dtype=np.int32)
-    for k in range(ORDER):
-        codes[ORDER - 1:] |= symbols[ORDER - 1 - k:len(symbols) - k] << (5 * k)
-    return codes, np.concatenate([[0], np.cumsum([len(r) for r in raw])])
+def ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(words, pairs, first)``: a hash of each word without case, one of the
+    word and that before it in its document, and where each document starts."""
+    texts = pc.utf8_lower(pc.fill_null(texts.cast(pa.large_string()), ""))
+    texts = pc.if_else(pc.equal(pc.binary_length(texts), pc.utf8_length(texts)), texts, pc.replace_substring_regex(texts, _APART, r" \1 "))
+    _, offsets, data = texts.buffers()
+    plain = _PLAIN[np.frombuffer(data, np.uint8)] if data else np.zeros(0, np.uint8)
+    found = Words(pa.LargeStringArray.from_buffers(len(texts), offsets, pa.py_buffer(plain), None, 0, texts.offset))
+    word = found.hashes()
+    before = np.zeros_like(word)
+    before[1:] = word[:-1]
+    before[found.first[:-1][found.counts() > 0]] = 0
+    return word, mix(word + mix(before + _BEFORE)), found.first
+
+
+def _documents(ngram: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Positions that hold each different n-gram of each document once."""
+    return np.unique(mix(ngram + np.repeat(np.arange(1, len(first), dtype=np.uint64), np.diff(first)) * _BEFORE), return_index=True)[1]
 
 
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
-        codes, first = _sequences(batch.column(1))
-        label = np.repeat(np.asarray(batch.column(0)), np.diff(first))
-        for value in (0, 1, 2):
-            code, n = np.unique(codes[label == value], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(code), pa.array(np.full(len(code), value, np.int32)), pa.array(n)], ["code", "label", "n"])
-
-
-def likelihood_ratios(code: np.ndarray, ordinary: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """For every sequence, log P(last | first four) of the toxic model minus
-    that of the ordinary one, from the counts of all sequences that occur."""
-    context, suffix = code >> 5, code & (32 ** (ORDER - 1) - 1)
-    kinds = np.bincount(suffix, minlength=32 ** (ORDER - 1)).astype(np.float64)  # different symbols before each suffix
-    shared = kinds / np.maximum(kinds.reshape(-1, 32).sum(axis=1).repeat(32), 1)
-    logs, rest = [], []
-    for n in (toxic, ordinary):
-        total = np.bincount(context, weights=n, minlength=32 ** (ORDER - 1))
-        followers = np.bincount(context, weights=n > 0, minlength=32 ** (ORDER - 1))
-        back = np.where(total > 0, DISCOUNT * followers / np.maximum(total, 1), 1.0)
-        logs.append(np.log(np.maximum(n - DISCOUNT, 0) / np.maximum(total[context], 1) + back[context] * shared[suffix]))
-        rest.append(np.log(back))
-    out = np.repeat((rest[0] - rest[1]).astype(np.float16), 32)  # an unseen sequence: the shared part cancels
-    out[code] = logs[0] - logs[1]
+        *kinds, first = ngrams(batch.column(1))
+        toxic = np.repeat(np.asarray(batch.column(0)), np.diff(first))
+        for kind, ngram in enumerate(kinds):
+            own = _documents(ngram, first)
+            different, at = np.unique(ngram[own], return_inverse=True)
+            n, n_toxic = np.bincount(at, minlength=len(different)), np.bincount(at, weights=toxic[own], minlength=len(different)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(different), kind, np.int32)), pa.array(different.view(np.int64)), pa.array(n - n_toxic), pa.array(n_toxic)],
+                                             ["kind", "ngram", "ordinary", "toxic"])
+
+
+def _find(ngram: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """The number of each n-gram in a sorted table, or the table's length."""
+    different, back = np.unique(ngram, return_inverse=True)
+    at = np.searchsorted(table, different)
+    at[np.append(table, np.uint64(0))[at] != different] = len(table)
+    return at[back]
+
+
+def _uses(tables):
+    """How many documents hold each n-gram of the tables, which are numbered one after the other."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, text=0):
+            *kinds, first = ngrams(batch.column(0))
+            start = 0
+            for ngram, table in zip(kinds, tables.value):
+                at = _find(ngram[_documents(ngram, first)], table)
+                number, n = np.unique(at[at < len(table)], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(number + start), pa.array(n)], ["number", "n"])
+                start += len(table)
+
+    return run
+
+
+def likelihood_ratios(ordinary: np.ndarray, toxic: np.ndarray, everywhere: np.ndarray) -> np.ndarray:
+    """For every n-gram, log P of the toxic model minus that of the ordinary
+    one, from the numbers of documents that hold it. The last value is that of
+    an unseen n-gram: 0, as each model is measured against its own shared part."""
+    shared = np.log1p(everywhere, dtype=np.float32)
+    shared /= max(shared.sum(dtype=np.float64), 1e-9)
+    out = np.zeros(len(shared) + 1, np.float32)
+    for sign, n in ((1, toxic), (-1, ordinary)):
+        rest = DISCOUNT * max(1, np.count_nonzero(n))
+        own = np.maximum(np.subtract(n, DISCOUNT, dtype=np.float32), 0)
+        own /= rest
+        own += shared
+        out[:-1] += sign * np.log(own, out=own)
     return out
 
 
-def _features(ratios):
+def _features(model):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.frombuffer(ratios.value, np.float16)
         for batch in slices(batches):
-            codes, first = _sequences(batch.column(1))
-            first = first.astype(np.int64)
-            sums = np.concatenate([[0.0], np.cumsum(table[codes], dtype=np.float64)])
+            *kinds, first = ngrams(batch.column(1))
             size = np.diff(first)
-            whole = (sums[first[1:]] - sums[first[:-1]]) / size
-            columns = [whole]
-            for n in PASSAGES:
-                means = np.full(len(codes) + 1, -np.inf)
-                if len(codes) >= n:
-                    means[:len(codes) + 1 - n] = (sums[n:] - sums[:-n]) / n
-                cut = first[1:, None] - np.arange(1, n)  # passages that would run into the next document
-                means[np.maximum(cut, first[:-1, None])[cut >= first[:-1, None]]] = -np.inf
-                best = np.maximum.reduceat(means, first[:-1])
-                columns.append(np.where(size >= n, best, whole))
-            yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(c) for c in columns)], ["doc_id", *_FEATURES])
+            document = np.repeat(np.arange(len(size)), size)
+            columns = []
+            for ngram, (table, ratios) in zip(kinds, model.value):
+                ratio = ratios[_find(ngram, table)].astype(np.float64)
+                sums = np.concatenate([[0.0], np.cumsum(ratio[np.lexsort((-ratio, document))])])  # the most toxic first
+                for n in (None, *MOST_TOXIC):
+                    used = size if n is None else np.minimum(size, n)
+                    columns.append(pa.array((sums[first[:-1] + used] - sums[first[:-1]]) / np.maximum(used, 1)))
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc_id", *_FEATURES])
 
     return run
 
@@ -111,6 +142,25 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1e-3) -> np.ndar
     return w
 
 
+def _model(docs: DataFrame, known: DataFrame) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For words and for pairs: the sorted n-grams of the labelled documents and their likelihood ratios."""
+    spark = docs.sparkSession
+    counted = known.mapInArrow(_counts, "kind int, ngram long, ordinary long, toxic long").groupBy("kind", "ngram").agg(
+        F.sum("ordinary").cast("int").alias("ordinary"), F.sum("toxic").cast("int").alias("toxic")).toArrow()
+    order = np.lexsort((np.asarray(counted.column("ngram")).view(np.uint64), np.asarray(counted.column("kind"))))
+    ngram, ordinary, toxic = (np.asarray(counted.column(c))[order] for c in ("ngram", "ordinary", "toxic"))
+    ngram = ngram.view(np.uint64)
+    ends = [0, len(ngram) - int(np.count_nonzero(counted.column("kind"))), len(ngram)]
+    del counted, order  # millions of rows
+    kinds = [slice(*ends[k:k + 2]) for k in (0, 1)]
+    tables = spark.sparkContext.broadcast([ngram[k] for k in kinds])
+    used = docs.select("text").mapInArrow(_uses(tables), "number long, n long").groupBy("number").agg(F.sum("n").alias("n")).toArrow()
+    tables.destroy()
+    everywhere = np.zeros(len(ngram), np.float32)
+    everywhere[np.asarray(used.column("number"))] = np.asarray(used.column("n"))
+    return [(ngram[k], likelihood_ratios(ordinary[k], toxic[k], everywhere[k])) for k in kinds]
+
+
 def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Per document: ``doc_id``, ``held_out``, ``score`` (0 to 1) and ``predicted``.
 
@@ -124,11 +174,8 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     remainder = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4
     labels = labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("toxic").cast("int").alias("toxic")).filter("toxic in (0, 1)").dropDuplicates(["doc_id"])
     sample = [labels.filter(remainder.isin(0, 1) & (F.col("toxic") == k)).orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELLED_ROWS) for k in (0, 1)]
-    known = docs.join(F.broadcast(sample[0].unionByName(sample[1])), "doc_id", "left").select(F.coalesce("toxic", F.lit(2)).alias("label"), "text")
-    counted = known.mapInArrow(_counts, "code int, label int, n long").groupBy("code").agg(
-        *[F.sum(F.when(F.col("label") == k, F.col("n")).otherwise(0)).alias(name) for k, name in enumerate(("ordinary", "toxic"))]).toArrow()
-    ratios = likelihood_ratios(*(np.asarray(counted.column(c)) for c in ("code", "ordinary", "toxic")))
-    table = spark.sparkContext.broadcast(ratios.tobytes())
+    known = docs.join(F.broadcast(sample[0].unionByName(sample[1])), "doc_id").select("toxic", "text")
+    table = spark.sparkContext.broadcast(_model(docs, known))
     features = stored(docs.mapInArrow(_features(table), "doc_id long, " + ", ".join(f"{f} double" for f in _FEATURES)), "toxicity-features")
 
     seen = features.join(labels.filter(remainder == 3), "doc_id").orderBy(F.xxhash64("doc_id")).limit(CALIBRATION_ROWS).toPandas()

@@ -107,6 +107,15 @@ def test_classifiers_score_every_row(docs, labels):
         assert len(rows) == docs.count() and all(0 <= r.score <= 1 for r in rows)
 
 
+def test_toxic_words_of_any_script_are_told_apart(spark):
+    rnd = random.Random(4)
+    for toxic, other, gap in (("бгвад", "ежзде", " "), ("丁丂", "丅丆", "")):  # made-up words, close in their bytes
+        rows = [(i, gap.join([*rnd.choices("абвгдежз" if gap else "七万丈三上下", k=30), toxic if i % 2 else other, "а" if gap else "七"])) for i in range(400)]
+        scored = toxicity.toxicity_scores(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([(i, i % 2) for i in range(400)], "doc_id long, toxic int"))
+        held = [r for r in scored.collect() if r.held_out]
+        assert len(held) > 50 and all(r.predicted == r.doc_id % 2 for r in held)
+
+
 def test_held_out_accuracy(spark, data_root):
     folder = f"{data_root}/sf0.01"
     truth = {r.doc_id: r for r in spark.read.parquet(f"{folder}/labels.parquet").collect()}
