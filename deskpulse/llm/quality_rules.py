@@ -24,8 +24,6 @@ MIN_WORDS = 50
 MAX_REPEATED = 50  # per cent of the words
 COMMON_WORDS = 12  # of each language, all short: the words it repeats most
 _MOST_LETTERS = 6
-#: Languages below this share of all words get no reference, so at most 1000 have one.
-MIN_LANGUAGE_SHARE = 0.001
 #: Largest distances of a kept document, and the least words it needs to be measured.
 MAX_CHARACTER_DISTANCE, MIN_WORDS_FOR_CHARACTERS = 0.25, 50
 MAX_WORD_DISTANCE, MIN_WORDS_FOR_WORDS = 0.42, 100
@@ -50,20 +48,18 @@ def _with_repeated_words(df: DataFrame) -> DataFrame:
 def common_words(docs: DataFrame, count: int = COMMON_WORDS) -> DataFrame:
     """Per ``lang``: its most frequent short words as ``common``, from
     frequency sketches of bounded size over every document."""
-    short = F.filter(words("text"), lambda w: (F.octet_length(w) <= _MOST_LETTERS))
-    top = docs.select("lang", F.explode(short).alias("word")).groupBy("lang").agg(
-        F.expr(f"approx_top_k(word, {count}, 10000)").alias("top"), F.count(F.lit(1)).alias("n"))
-    least = top.agg((F.sum("n") * MIN_LANGUAGE_SHARE).alias("least"))
-    return top.join(F.broadcast(least), F.col("n") >= F.col("least")).select("lang", F.array_sort(F.transform("top", lambda x: x["item"])).alias("common"))
+    short = F.filter(words("text"), lambda w: (F.length(w) <= _MOST_LETTERS))
+    top = docs.select("lang", F.explode(short).alias("word")).groupBy("lang").agg(F.expr(f"approx_top_k(word, {count}, 10000)").alias("top"))
+    return top.select("lang", F.array_sort(F.transform("top", lambda x: x["item"])).alias("common"))
 
 
 def measure(docs: DataFrame, common: DataFrame) -> DataFrame:
-    """One row of counts per document, with its key columns, in ``docs`` order."""
-    known = sorted({word for row in common.collect() for word in row["common"]})  # at most 12 for each of 1000 languages
+    """One row of counts per document, with its key columns. A language without
+    short words has no common ones."""
     df = docs.withColumns({"text": F.coalesce("text", F.lit("")), "lang": F.coalesce("lang", F.lit(""))})
-    df = df.join(F.broadcast(common), "lang", "left").withColumn("words", words("text"))
+    df = df.join(common, "lang", "left").withColumns({"words": words("text"), "common": F.coalesce("common", F.array().cast("array<string>"))})
     df = _with_repeated_words(df).withColumn("_lines", F.filter(F.split("text", "\n"), lambda x: x.rlike(_WORD)))
-    df = df.withColumn("_known", F.filter("words", lambda w: w.isin(known)))
+    df = df.withColumn("_known", F.filter("words", lambda w: F.array_contains("common", w)))
     counts = {"n_words": F.size("words").cast("bigint"), "word_chars": F.length(F.array_join("words", "")).cast("bigint")}
     counts |= {name: F.regexp_count("text", F.lit(pattern)).cast("bigint") for name, pattern in _CLASSES.items()}
     counts["n_dup_lines"] = (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("bigint")
@@ -99,15 +95,14 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
     and ``kept``.
 
     NULL text counts as empty and fails for its length. A NULL ``lang`` is a
-    language of its own. Documents of a language without a reference are
-    judged by the base rules alone. Repeated rows give repeated rows."""
+    language of its own. Repeated rows give repeated rows."""
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce("lang", F.lit("")).alias("lang"))
     counts = _histograms(stored(measure(docs, stored(common_words(docs), "common-words")), "text-counts"))
     # An array of known length, summed place by place.
-    reference = counts.filter("common is not null").groupBy("lang").agg(
+    reference = counts.groupBy("lang").agg(
         F.array(*[F.sum(F.get("characters", F.lit(k))) for k in range(len(_CLASSES) + 2)]).alias("all_characters"),
         F.filter(F.array(*[F.sum(F.get("common", F.lit(k))) for k in range(COMMON_WORDS + 1)]), lambda x: x.isNotNull()).alias("all_common"))
-    judged = counts.join(F.broadcast(reference), "lang", "left").withColumns({
+    judged = counts.join(stored(reference, "language-references"), "lang", "left").withColumns({
         "character_distance": _distance(F.col("characters"), F.col("all_characters")), "word_distance": _distance(F.col("common"), F.col("all_common"))})
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
     odd = (F.col("n_words") >= MIN_WORDS_FOR_CHARACTERS) & (F.col("character_distance") > MAX_CHARACTER_DISTANCE)

@@ -80,6 +80,13 @@ def test_quality_measures(docs):
     assert not got[3].kept and not got[4].kept
 
 
+def test_noise_is_rejected_in_small_languages_too(spark):
+    rows = [(i, _prose(i), "en") for i in range(3000)] + [(5000 + i, _prose(i).translate(str.maketrans("aeiorst", "аеіоґст")), "xx") for i in range(20)]
+    rows += [(9000, "## $$ %% && ** || " * 3 + " ".join(f"#{i}$%&*|" for i in range(60)), "xx")]  # made-up noise
+    kept = {r.doc_id: r.kept for r in quality_rules.quality_verdicts(spark.createDataFrame(rows, "doc_id long, text string, lang string").repartition(4)).collect()}
+    assert not kept[9000] and all(kept[5000 + i] for i in range(20))
+
+
 def test_personal_data_is_found_and_redacted(spark):
     text = "é a@b.cc_d@e.fg call +1 (202) 555-0100, card 4111 1111 1111 1111, 10.0.0.300 10.0.0.3 IBAN GB82 WEST 1234 5698 7654 32"  # made-up values
     kinds = [(s["kind"], text[s["start"]:s["end"]]) for s in personal_data.find_spans(text)]
