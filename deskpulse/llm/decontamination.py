@@ -1,6 +1,7 @@
 """Benchmark decontamination: find benchmark items quoted in documents.
 
-Documents are compared with an item in windows of the item's own size. The
+Documents are compared with an item in windows of the item's own size, or as a
+whole if they are shorter. The
 SimHash fingerprint of a window's five-word shingles is looked up among the
 items' fingerprints through blocks of eight bits: two fingerprints at most 23
 bits apart differ by at most two bits in one of their eight blocks, so the
@@ -82,18 +83,22 @@ class ItemIndex:
         if not hits[-1]:
             return best
         for size, names, items, counts in self.groups:
-            if size > len(shingles):
-                break
-            # Windows with c of their shingles in common with an item have similarity c / (2 * size - c) at most.
-            enough = -(-2 * size * self.per_cent // (100 + self.per_cent))
-            starts = np.flatnonzero(hits[size:] - hits[:-size] >= enough)
+            if 100 * len(shingles) < self.per_cent * size:
+                break  # this and all longer items are too long for the document
+            window = min(size, len(shingles))
+            both = size + window
+            # Windows with c of their shingles in common with an item have similarity c / (both - c) at most.
+            enough = -(-both * self.per_cent // (100 + self.per_cent))
+            starts = np.flatnonzero(hits[window:] - hits[:-window] >= enough)
             for k in range(0, len(starts), _WINDOWS_AT_ONCE):
                 some = starts[k:k + _WINDOWS_AT_ONCE]
-                for w, i in zip(*self.near(fingerprints(shingles, some, size), items)):
+                # A whole document is one window, so every item of the size is verified.
+                pairs = self.near(fingerprints(shingles, some, size), items) if window == size else (np.zeros(len(items), int), range(len(items)))
+                for w, i in zip(*pairs):
                     start = int(some[w])
-                    common = (Counter(shingles[start:start + size].tolist()) & counts[i]).total()
-                    if 100 * common >= self.per_cent * (2 * size - common):
-                        found = (common / (2 * size - common), -start, size)
+                    common = (Counter(shingles[start:start + window].tolist()) & counts[i]).total()
+                    if 100 * common >= self.per_cent * (both - common):
+                        found = (common / (both - common), -start, window)
                         best[names[i]] = max(best.get(names[i], found), found)
         return {item: (similarity, -start, size) for item, (similarity, start, size) in best.items()}
 

@@ -96,6 +96,13 @@ def test_personal_data_is_found_and_redacted(spark):
     assert personal_data.find_spans("1" * 200_000 + "a" * 200_000) == [] and personal_data.redact_text(None) is None
 
 
+def test_items_cut_short_are_found(spark):
+    item = [f"w{i}" for i in range(59)]
+    rows = [(n, " ".join(item[:n])) for n in (59, 55, 46, 45, 44, 20)]  # 55 shingles in the item, 42 needed
+    got = decontamination.quoted_items(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([(1, " ".join(item))], "item_id long, text string"))
+    assert {r.doc_id: (round(r.similarity, 6), r.n_shingles) for r in got.collect()} == {n: (round((n - 4) / 55, 6), n - 4) for n in (59, 55, 46)}
+
+
 def test_quoted_items_are_found(spark, docs):
     items = spark.createDataFrame([(1, _prose(3)[:200].rsplit(" ", 1)[0]), (2, _prose(50, 40)), (3, None), (4, ""), (5, "one two")], "item_id long, text string")
     assert {(r.doc_id, r.item_id) for r in decontamination.quoted_items(docs, items).collect()} == {(9, 1), (99, 1), (6, 5), (7, 5)}
