@@ -96,6 +96,14 @@ def test_personal_data_is_found_and_redacted(spark):
     assert personal_data.find_spans("1" * 200_000 + "a" * 200_000) == [] and personal_data.redact_text(None) is None
 
 
+def test_account_numbers_end_before_the_next_word():
+    for number, after in (("ES91 2100 0418 4502 0005 1332", " BIC"), ("AT611904300234573201", " EUR 50"), ("NO93 8601 1117 947", " KR")):  # published sample numbers
+        assert personal_data.redact_text(number + after) == "[IBAN]" + after
+    two = "DE89370400440532013000 GB82WEST12345698765432"  # published sample numbers
+    assert personal_data.redact_text(two) == "[IBAN] [IBAN]"
+    assert personal_data.redact_text("AT61 GB82 WEST 1234 5698 7654 32") == "AT61 [IBAN]"
+
+
 def test_items_cut_short_are_found(spark):
     item = [f"w{i}" for i in range(59)]
     rows = [(n, " ".join(item[:n])) for n in (59, 55, 46, 45, 44, 20)]  # 55 shingles in the item, 42 needed
