@@ -26,7 +26,7 @@ COMMON_WORDS = 12  # of each language, all short: the words it repeats most
 _MOST_LETTERS = 6
 #: Largest distances of a kept document, and the least words it needs to be measured.
 MAX_CHARACTER_DISTANCE, MIN_WORDS_FOR_CHARACTERS = 0.25, 50
-MAX_WORD_DISTANCE, MIN_WORDS_FOR_WORDS = 0.42, 100
+MAX_WORD_DISTANCE, MIN_WORDS_FOR_WORDS = 0.42, MIN_WORDS
 
 def _total(counts: Column | str) -> Column:
     return F.aggregate(counts, F.lit(0).cast("bigint"), lambda a, x: a + x)

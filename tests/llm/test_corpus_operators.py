@@ -87,6 +87,12 @@ def test_noise_is_rejected_in_small_languages_too(spark):
     assert not kept[9000] and all(kept[5000 + i] for i in range(20))
 
 
+def test_short_word_lists_are_rejected(spark):
+    rows = [(i, _prose(i, 60), "en") for i in range(200)] + [(900, " ".join(f"keyword{chr(97 + i % 26)}{i}" for i in range(60)), "en")]  # made-up list
+    kept = {r.doc_id: r.kept for r in quality_rules.quality_verdicts(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
+    assert not kept[900] and sum(kept.values()) == 200
+
+
 def test_personal_data_is_found_and_redacted(spark):
     text = "é a@b.cc_d@e.fg call +1 (202) 555-0100, card 4111 1111 1111 1111, 10.0.0.300 10.0.0.3 IBAN GB82 WEST 1234 5698 7654 32"  # made-up values
     kinds = [(s["kind"], text[s["start"]:s["end"]]) for s in personal_data.find_spans(text)]
