@@ -9,10 +9,9 @@ five-word shingles reaches the threshold. The join never compares all pairs:
   so only these prefixes are shuffled and matched.
 * Length and positional filters drop matches that cannot reach the threshold.
   A suffix filter bounds the overlap from counts of shingles per hash class.
-* What is left is verified exactly, once per pair. Each node is first verified
-  against one partner, preferably the least edited copy. Pairs that these
-  links already put in one group need no comparison, so a group of near copies
-  costs work in proportion to its size.
+* What is left is verified exactly, once per pair. Groups merge in rounds, and
+  pairs within a group need no comparison, so a group of near copies costs work
+  in proportion to its size.
 
 Shingle rarity comes from a fixed-size table of document frequencies per hash
 bucket over all documents. It steers the order only; any order is correct.
@@ -25,41 +24,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskpulse.llm.storage import stored
-from deskpulse.llm.words import Words, mix, slices
-from deskpulse.operators.graph import connected_components
+from deskpulse.llm.grouping import linked_groups, shared_keys
+from deskpulse.llm.shingle_sets import by_suffix, document_nodes, named_groups, node_of, sets_of, shingle_sets, verified
+from deskpulse.llm.words import SHINGLE_WORDS, slices
 
 THRESHOLD = 75  # per cent
 _BUCKET_BITS, _PART_BITS = 22, 18
-_CLASSES = 256
-_WANTED_BITS, _PIECE_BITS = 1 << 26, 8 * 4096
-
-
-def _sets(text: pa.Array) -> Iterator[np.ndarray]:
-    """Each document's distinct shingles, sorted."""
-    shingles, first = Words(text, lower=True).shingles()
-    for a, b in zip(first[:-1], first[1:]):
-        s = np.sort(shingles[a:b])
-        yield s[np.concatenate([[True], s[1:] != s[:-1]])] if b > a else s
-
-
-def _node(shingles: np.ndarray) -> int:
-    """A hash of a whole set."""
-    total = mix(shingles ^ np.uint64(0x9E3779B97F4A7C15)).sum(dtype=np.uint64) + np.uint64(len(shingles))
-    return int(mix(np.array([total]))[0].view(np.int64))
-
-
-def _ceil_share(n, per_cent):
-    return -(-n * per_cent // 100)
-
-
-def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches):
-        sets = [(len(s), _node(s) if len(s) else None) for s in _sets(batch.column(1))]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([n for n, _ in sets], pa.int64()), pa.array([k for _, k in sets], pa.int64())], ["doc_id", "n_shingles", "node"])
 
 
 def _packed(counts: np.ndarray) -> bytes:
@@ -73,7 +46,7 @@ def _unpacked(counts: bytes) -> np.ndarray:
 def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(1 << _BUCKET_BITS, dtype=np.int64)
     for batch in slices(batches):
-        found = [s & np.uint64(len(counts) - 1) for s in _sets(batch.column(1))]
+        found = [s & np.uint64(len(counts) - 1) for s in shingle_sets(batch.column(1), SHINGLE_WORDS)]
         counts += np.bincount(np.concatenate(found).astype(np.int64), minlength=len(counts))
     parts = counts.reshape(-1, 1 << _PART_BITS)
     yield pa.RecordBatch.from_arrays([pa.array(range(len(parts)), pa.int32()), pa.array([_packed(p) for p in parts], pa.binary())], ["part", "counts"])
@@ -104,12 +77,12 @@ def _prefixes(levels, per_cent: int):
         level, seen = levels.value, set()
         for batch in slices(batches):
             grams, nodes, sizes = [], [], []
-            for s in _sets(batch.column(1)):
-                if not len(s) or (node := _node(s)) in seen:
+            for s in shingle_sets(batch.column(1), SHINGLE_WORDS):
+                if not len(s) or (node := node_of(s)) in seen:
                     continue
                 seen.add(node)
                 order = (level[s & np.uint64(len(level) - 1)].astype(np.uint64) << np.uint64(58)) | (s >> np.uint64(6))
-                length = len(s) - _ceil_share(len(s), per_cent) + 1
+                length = len(s) - (-(-len(s) * per_cent // 100)) + 1
                 grams.append(np.sort(np.partition(order, length - 1)[:length]))
                 nodes.append(node)
                 sizes.append(len(s))
@@ -118,140 +91,11 @@ def _prefixes(levels, per_cent: int):
                 place = np.arange(sum(lengths)) - np.repeat(np.cumsum([0, *lengths[:-1]]), lengths)
                 yield pa.RecordBatch.from_arrays([
                     pa.array(np.concatenate(grams).view(np.int64)), pa.array(np.repeat(np.array(nodes, np.int64), lengths)),
-                    pa.array(np.repeat(np.array(sizes, np.int32), lengths)), pa.array(place.astype(np.int32))], ["gram", "node", "n", "place"])
-
-    return run
-
-
-def _node_sets(wanted):
-    """Sets of the documents whose bit is set in ``wanted``."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = np.frombuffer(wanted.value, np.uint8)
-        for batch in slices(batches):
-            slot = np.asarray(batch.column(0))
-            batch = batch.filter(pa.array((bits[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 == 1))
-            nodes, sets, classes = [], [], []
-            for s in _sets(batch.column(1)):
-                if len(s):
-                    nodes.append(_node(s))
-                    sets.append(s.tobytes())
-                    classes.append(np.bincount((s >> np.uint64(56)).astype(np.int64), minlength=_CLASSES).astype(np.int32).tobytes())
-            yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array(sets, pa.binary()), pa.array(classes, pa.binary())], ["node", "shingles", "classes"])
+                    pa.array(np.repeat(np.array(sizes, np.int32), lengths)), pa.array(place.astype(np.int32))], ["key", "node", "n", "place"])
 
     return run
 
 
-def _sets_of(pairs: DataFrame, documents: DataFrame, docs: DataFrame) -> DataFrame:
-    """The sets of the nodes in ``pairs``, each read from one document.
-
-    A bitmap of fixed size names these documents, so texts are not shuffled;
-    documents that share a bit by chance bring sets that no pair asks for."""
-    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    slot = F.pmod(F.xxhash64("doc_id"), F.lit(_WANTED_BITS))
-    wanted = documents.join(nodes, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id")).select(slot.alias("slot"))
-    pieces = wanted.groupBy(F.expr(f"slot div {_PIECE_BITS}").alias("piece")).agg(F.bitmap_construct_agg(F.col("slot") % _PIECE_BITS).alias("bits")).collect()
-    bits = bytearray(_WANTED_BITS // 8)
-    for piece, own in pieces:
-        bits[piece * _PIECE_BITS // 8:(piece + 1) * _PIECE_BITS // 8] = own
-    wanted = docs.sparkSession.sparkContext.broadcast(bytes(bits))
-    return stored(docs.select(slot.alias("slot"), "text").mapInArrow(_node_sets(wanted), "node long, shingles binary, classes binary"), "node-sets")
-
-
-def _may_reach(per_cent: int):
-    """The suffix filter: two sets share at most the lesser of their counts in each hash class."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not len(batch):
-                continue
-            a, b = (np.frombuffer(b"".join(batch.column(k).to_pylist()), np.int32).reshape(-1, _CLASSES) for k in ("classes_a", "classes_b"))
-            size = (a + b).sum(axis=1, dtype=np.int64)
-            overlap = np.minimum(a, b).sum(axis=1, dtype=np.int64)
-            yield batch.select(["a", "b"]).filter(pa.array(100 * overlap >= per_cent * (size - overlap)))
-
-    return run
-
-
-def _linked(per_cent: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for x, y in zip(batch.column("shingles_a"), batch.column("shingles_b")):
-                x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
-                both = np.sort(np.concatenate([x, y]), kind="stable")
-                common = int((both[1:] == both[:-1]).sum())
-                keep.append(100 * common >= per_cent * (len(both) - common))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    return run
-
-
-def _with_both(pairs: DataFrame, sets: DataFrame, column: str) -> DataFrame:
-    for side in ("a", "b"):
-        pairs = pairs.join(sets.select(F.col("node").alias(side), F.col(column).alias(f"{column}_{side}")), side)
-    return pairs
-
-
-def _verified(pairs: DataFrame, sets: DataFrame, per_cent: int) -> DataFrame:
-    return _with_both(pairs, sets, "shingles").mapInArrow(_linked(per_cent), "a long, b long")
-
-
-def _may_link(per_cent: int) -> Column:
-    """The length and positional filters for a shingle that sets x and y share.
-    For their first shared one, no more can follow than either has left."""
-    x, y = F.col("x.n"), F.col("y.n")
-    left = F.least(x - F.col("x.place"), y - F.col("y.place"))
-    return (x * 100 >= y * per_cent) & (y * 100 >= x * per_cent) & (left * (100 + per_cent) >= (x + y) * per_cent)
-
-
-def _pair(x: str, y: str) -> list:
-    return [F.least(x, y).alias("a"), F.greatest(x, y).alias("b")]
-
-
-def ngram_links(docs: DataFrame, per_cent: int = THRESHOLD) -> tuple[DataFrame, DataFrame]:
-    """``(documents, groups)``: each document's ``doc_id``, ``n_shingles`` and
-    ``node`` (NULL without words); and the ``component`` of each node that
-    links to another."""
-    spark = docs.sparkSession
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    documents = stored(docs.mapInArrow(_documents, "doc_id long, n_shingles long, node long"), "shingle-sets")
-    levels = spark.sparkContext.broadcast(shingle_rarity(docs))
-    prefixes = docs.mapInArrow(_prefixes(levels, per_cent), "gram long, node long, n int, place int")
-    of_gram = Window.partitionBy("gram")
-    shared = stored(
-        prefixes.withColumns({"lo": F.min("node").over(of_gram), "hi": F.max("node").over(of_gram)})
-        .filter("lo <> hi").select("gram", "node", "n", "place").dropDuplicates(["gram", "node"]), "shared-prefixes")
-
-    # Each node against the partner it meets most often, out of those whose own
-    # prefixes are the most widely shared: the least edited copies of a text.
-    spread = shared.groupBy("node").agg((F.count(F.lit(1)) / F.first("n")).alias("spread"))
-    in_order = of_gram.orderBy(F.desc("spread"), "node")
-    row = F.struct("node", "n", "place")
-    met = shared.join(spread, "node").select(row.alias("x"), F.lag(row).over(in_order).alias("before"), F.first(row).over(in_order).alias("first"))
-    met = met.select("x", F.explode(F.array_distinct(F.array("before", "first"))).alias("y")).filter("x.node <> y.node").filter(_may_link(per_cent))
-    best = met.groupBy("x.node", F.col("y.node").alias("other")).count().groupBy("node").agg(F.max_by("other", F.struct("count", "other")).alias("other"))
-    tried = stored(best.select(*_pair("node", "other")).distinct(), "first-pairs")
-    links = stored(_verified(tried, _sets_of(tried, documents, docs), per_cent), "first-links")
-    groups = connected_components(links, "a", "b").withColumnRenamed("vertex", "node")
-
-    # All further pairs, unless their nodes are in one group already.
-    grouped = shared.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    largest = grouped.groupBy("gram", "component").count().groupBy("gram").agg(
-        F.max_by("component", F.struct("count", "component")).alias("largest"), F.count(F.lit(1)).alias("groups")).filter("groups > 1")
-    grouped = stored(grouped.join(largest, "gram").drop("groups"), "mixed-prefixes")
-    x, y = grouped.filter("component <> largest").alias("x"), grouped.alias("y")
-    pairs = x.join(y, (F.col("x.gram") == F.col("y.gram")) & (F.col("x.component") != F.col("y.component")) & _may_link(per_cent)
-                   & ((F.col("y.component") == F.col("y.largest")) | (F.col("x.node") < F.col("y.node"))))
-    pairs = stored(pairs.select(*_pair("x.node", "y.node")).distinct().join(tried, ["a", "b"], "left_anti"), "further-pairs")
-    sets = _sets_of(pairs, documents, docs)
-    pairs = _with_both(pairs, sets, "classes").mapInArrow(_may_reach(per_cent), "a long, b long")
-    more = stored(_verified(pairs, sets, per_cent), "further-links")
-    if more.limit(1).count():
-        groups = connected_components(links.unionByName(more), "a", "b").withColumnRenamed("vertex", "node")
-    return documents, groups
-
-
 def near_duplicate_groups(docs: DataFrame, per_cent: int = THRESHOLD) -> DataFrame:
     """Per document: ``doc_id``, ``n_shingles`` (distinct shingles) and
     ``component_id``, the smallest ``doc_id`` that its links lead to.
@@ -259,12 +103,19 @@ def near_duplicate_groups(docs: DataFrame, per_cent: int = THRESHOLD) -> DataFra
     A document with fewer than five words has one shingle, all its words. One
     without words, or with NULL text, has none and stands alone. Repeated rows
     give repeated rows; a NULL ``doc_id`` is kept and never names a group."""
-    documents, groups = ngram_links(docs, per_cent)
-    nodes = documents.filter("node is not null").groupBy("node").agg(F.min("doc_id").alias("lowest")).join(groups, "node", "left")
-    nodes = nodes.withColumn("component", F.coalesce("component", "node"))
-    lowest = nodes.groupBy("component").agg(F.min("lowest").alias("component_id"))
-    named = stored(nodes.join(lowest, "component").select("node", "component_id"), "named-groups")
-    return documents.join(named, "node", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    documents = document_nodes(docs, SHINGLE_WORDS)
+
+    def read_sets(pairs: DataFrame) -> DataFrame:
+        return sets_of(pairs, documents, docs, SHINGLE_WORDS)
+
+    def compare(pairs: DataFrame) -> DataFrame:
+        sets = read_sets(pairs)
+        return verified(by_suffix(pairs, sets, per_cent), sets, per_cent)
+
+    levels = docs.sparkSession.sparkContext.broadcast(shingle_rarity(docs))
+    prefixes = docs.mapInArrow(_prefixes(levels, per_cent), "key long, node long, n int, place int")
+    return named_groups(documents, linked_groups(shared_keys(prefixes), compare, read_sets, per_cent))
 
 
 def corpus_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -36,13 +36,13 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 
 class Words:
-    """The words of a slice of documents.
+    """The words of a slice of documents: runs of bytes that ``space`` does not mark.
 
     ``start`` and ``end`` are byte positions in ``data``; the words of document
     ``i`` are those numbered ``first[i]`` to ``first[i + 1]``.
     """
 
-    def __init__(self, texts: pa.Array, lower: bool = False):
+    def __init__(self, texts: pa.Array, lower: bool = False, space: np.ndarray = SPACE):
         texts = texts.cast(pa.large_string())
         n = len(texts)
         _, offsets, data = texts.buffers()
@@ -57,7 +57,7 @@ class Words:
         self.data = np.zeros(len(raw) + 8, dtype=np.uint8)  # padded for eight-byte loads
         self.data[:len(raw)] = _LOWER[raw] if lower else raw
         inside = np.zeros(len(raw) + 2, dtype=bool)
-        inside[1:-1] = ~SPACE[raw]
+        inside[1:-1] = ~space[raw]
         first = np.zeros(len(raw) + 1, dtype=bool)
         first[self.offsets] = True  # words never continue over a document's end
         self.start = np.flatnonzero(inside[1:-1] & (~inside[:-2] | first[:-1]))
