@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from deskpulse.operators import enrich, timeline
 from deskpulse.plans import cleaning, kpis, reports, views
 from deskpulse.session import materialize
-from deskpulse.sources.tables import load_ticket_tables, read_table, table_row_counts
+from deskpulse.sources.tables import load_ticket_tables, read_table, table_path, table_row_counts
 
 
 def _tables(spark: SparkSession, folder: str):
@@ -32,7 +32,8 @@ def _tracker(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _extract(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "tracker_extract")
+    """The extract as delivered; only the columns that cleaning needs must be there."""
+    return cleaning.require_columns(spark.read.parquet(table_path(folder, "tracker_extract")))
 
 
 # --- sources ---------------------------------------------------------------------
@@ -407,6 +408,14 @@ def anonymize_extract(spark, folder):
     return cleaning.anonymize_extract(_extract(spark, folder))
 
 
+def anonymize_monthly_deliveries(spark, folder):
+    """The extract anonymized month by month, every name keeping its token."""
+    from deskpulse.plans.deliveries import add_deliveries, by_month
+    from deskpulse.session import work_path
+
+    return add_deliveries(by_month(_extract(spark, folder)), work_path(spark, "monthly-deliveries"))
+
+
 def pii_leak_check(spark, folder):
     """Per sensitive column: anonymized lines still holding an original value; fails if there are any."""
     report = materialize(cleaning.pii_leak_check(_extract(spark, folder)))
@@ -533,6 +542,14 @@ def view_extract_export(spark, folder):
     return view_extract(_tables(spark, folder)).drop("_order_ticket", "_order_ts")
 
 
+def extract_to_dataset(spark, folder):
+    """The anonymized dataset, made from the view by way of text files."""
+    from deskpulse.plans.export import extract_to_dataset as run
+    from deskpulse.session import work_path
+
+    return run(_tables(spark, folder), work_path(spark, "dataset"))[0]
+
+
 def ticket_report_run(spark, folder):
     """End to end: the anonymized event view and every KPI table computed from it; one row per table."""
     from deskpulse.plans.export import run_ticket_report

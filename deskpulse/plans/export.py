@@ -9,26 +9,26 @@ from pyspark.sql.types import TimestampNTZType, TimestampType
 
 from deskpulse.operators.asof import DEFAULT_BUCKET_SECONDS
 from deskpulse.plans import views
+from deskpulse.sources.extract import read_extract_csv, with_line_numbers
 from deskpulse.sources.sinks import write_csv, write_parquet
 from deskpulse.sources.tables import TicketTables
 
-EXTRACT_TIMESTAMP_FORMAT = "dd/MM/yyyy HH:mm:ss"
+def as_text(df: DataFrame, typed: tuple[str, ...] = ()) -> DataFrame:
+    """Every column as text: timestamps as ``dd/MM/yyyy HH:mm:ss`` (fractions
+    dropped), numbers in plain decimal, NULL as ''.
 
-
-def as_text(df: DataFrame, timestamp_format: str = EXTRACT_TIMESTAMP_FORMAT, typed: tuple[str, ...] = ()) -> DataFrame:
-    """Every column as text: timestamps in ``timestamp_format`` (fractions
-    dropped), numbers in plain decimal, NULL as ''."""
+    Timestamps are rearranged as text: formatting one without a time zone would
+    first place it in the session's, where some local times do not exist."""
     cols = []
     for f in df.schema.fields:
         c = F.col(f.name)
         if f.name in typed:
             cols.append(c)
             continue
+        text = c.cast("string")
         if isinstance(f.dataType, (TimestampNTZType, TimestampType)):
-            c = F.date_format(c, timestamp_format)
-        else:
-            c = c.cast("string")
-        cols.append(F.coalesce(c, F.lit("")).alias(f.name))
+            text = F.regexp_replace(text, r"^(\d+)-(\d+)-(\d+) ([^.]*).*$", "$3/$2/$1 $4")
+        cols.append(F.coalesce(text, F.lit("")).alias(f.name))
     return df.select(*cols)
 
 
@@ -51,6 +51,32 @@ def write_view_extract(tables: TicketTables, path: str, mode: str = "errorifexis
     return write_csv(ordered, path, mode=mode)
 
 
+# Columns of the extract that hold numbers; the others are text or dates.
+NUMBER_COLUMNS = {
+    **dict.fromkeys(("issue_tracker", "work_duration_seconds", "frt_seconds", "time_in_tier_seconds", "resolution_time_seconds",
+                     "closing_time_seconds", "assigned_by", "assigned_to", "resolved_by"), "bigint"),
+    "frt_breached": "int", "tier_sla_breached": "int",
+}
+
+
+def extract_to_dataset(tables: TicketTables, folder: str) -> tuple[DataFrame, int]:
+    """From the source tables to the anonymized dataset by way of text files.
+
+    Below ``folder``, ``extract`` gets the view as CSV files, ``dataset`` the
+    cleaned and anonymized lines read back from them, and ``token_dictionary``
+    the names behind the tokens. Only ``dataset`` is meant to be passed on.
+    Returns the dataset and the number of lines loaded.
+    """
+    from deskpulse.plans import cleaning
+
+    spark = tables.issue_timeline.sparkSession
+    write_view_extract(tables, f"{folder}/extract")
+    lines = with_line_numbers(cleaning.require_columns(read_extract_csv(spark, f"{folder}/extract", "UTF-8")))
+    typed = cleaning.null_marker_cleanup(lines).withColumns({c: F.col(c).cast(kind) for c, kind in NUMBER_COLUMNS.items()})
+    loaded = cleaning.run_anonymize_extract(spark, typed, f"{folder}/dataset", f"{folder}/token_dictionary")
+    return spark.read.parquet(f"{folder}/dataset").drop("line_no"), loaded
+
+
 def write_ticket_view(tables: TicketTables, path: str, mode: str = "errorifexists") -> int:
     """Write the faithful view ordered by ticket then event time, NULLs
     first, as Parquet; returns the rows written."""

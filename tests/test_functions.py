@@ -70,3 +70,21 @@ def test_seconds_between_is_codegen_friendly(spark):
         seconds_between(F.lit(dt.datetime(2024, 1, 1)), F.lit(dt.datetime(2024, 1, 2)))
     )._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_dates_ignore_the_session_time_zone(spark):
+    from deskpulse.plans.export import as_text
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    kinds = spark.conf.get("spark.sql.timestampType")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")  # has no 02:30 on 10 March 2024
+        for kind in ("TIMESTAMP_LTZ", "TIMESTAMP_NTZ"):
+            spark.conf.set("spark.sql.timestampType", kind)
+            parsed = spark.createDataFrame([("10/03/2024 02:30",)], "s string").select(parse_day_first("s").alias("t"))
+            assert parsed.schema["t"].dataType.simpleString() == "timestamp_ntz"
+            assert parsed.select(F.col("t").cast("string")).first()[0] == "2024-03-10 02:30:00"
+            assert as_text(parsed).first()[0] == "10/03/2024 02:30:00"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        spark.conf.set("spark.sql.timestampType", kinds)
