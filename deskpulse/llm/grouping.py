@@ -4,9 +4,8 @@ Nodes *meet* at the keys they share (rare shingles, hash bands). Listing all
 pairs that meet would cost the square of a group's size. Instead groups merge
 in rounds: at each key a node is paired with a few nodes of other groups, its
 best pairs are compared, and links join groups. A group of near copies is one
-after a round or two, and pairs within it need no comparison. Nodes that still
-meet across groups after the last round are matched on their rarest shingles
-and compared in full, so no link is lost.
+after a round or two, and pairs within it need no comparison. What still meets
+across groups after the last round is compared in full, so no link is lost.
 """
 
 from __future__ import annotations
@@ -17,7 +16,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskpulse.llm.components import star_components
-from deskpulse.llm.shingle_sets import rare_prefixes
 from deskpulse.llm.storage import stored
 
 ROUNDS = 2
@@ -77,14 +75,16 @@ def _all_pairs(meetings: DataFrame, tried: DataFrame, per_cent: int) -> DataFram
     return pairs.select(*_pair("x.node", "y.node")).distinct().join(tried, ["a", "b"], "left_anti")
 
 
-def linked_groups(meetings: DataFrame, compare: Callable[[DataFrame], DataFrame], read_sets: Callable[[DataFrame], DataFrame], per_cent: int) -> DataFrame:
+def linked_groups(meetings: DataFrame, compare: Callable[[DataFrame], DataFrame], per_cent: int,
+                  sharpen: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """``(node, component)`` for nodes linked to a smaller one.
 
     ``meetings`` has a row for each node at each key that it shares: ``key``,
     ``node``, ``n`` (size of its set), ``place`` (how many of its shingles come
     before the key in an order common to all, or 0) and ``met`` (rows at the
-    key). ``compare`` takes pairs ``a``, ``b`` and returns those that link;
-    ``read_sets`` returns the shingle sets of the nodes in such pairs."""
+    key). ``compare`` takes pairs ``a``, ``b`` and returns those that link.
+    ``sharpen`` may replace the meetings of nodes left after the last round by
+    fewer ones that still bring all linked nodes together."""
     spread = meetings.groupBy("node").agg((F.sum("met") / F.first("n")).alias("spread"))
     meetings = stored(meetings.join(spread, "node").withColumn("component", F.col("node")), "meetings")
     groups, tried = (meetings.filter("false").select(*columns) for columns in (("node", "component"), _pair("node", "node")))
@@ -99,6 +99,7 @@ def linked_groups(meetings: DataFrame, compare: Callable[[DataFrame], DataFrame]
             break
         groups, tried = merged(pairs), tried.unionByName(pairs)
         meetings = _across_groups(meetings, groups)
-    rest = rare_prefixes(read_sets(meetings.select(*_pair("node", "node"))), per_cent)
-    pairs = stored(_all_pairs(_across_groups(rest, groups), tried, per_cent), "pairs")
+    if sharpen:
+        meetings = _across_groups(sharpen(meetings), groups)
+    pairs = stored(_all_pairs(meetings, tried, per_cent), "pairs")
     return merged(pairs) if pairs.limit(1).count() else groups

@@ -5,7 +5,8 @@ document's distinct three-word shingles; two signatures agree at a position
 with the probability of the sets' Jaccard similarity. Documents that agree in a
 whole band of positions meet. Pairs that meet are compared by signature, then
 by their whole sets, and links are joined into groups by alternating large-star
-and small-star steps.
+and small-star steps. Bands also bring together many documents that are merely
+alike; those left over are matched on their rarest shingles before comparison.
 
 At the threshold of 0.85 a pair shares none of the 30 bands of 5 positions once
 in 10^7 times, and more similar pairs far more rarely.
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskpulse.llm.grouping import linked_groups, shared_keys
-from deskpulse.llm.shingle_sets import document_nodes, named_groups, node_of, sets_of, shingle_sets, verified, with_both
+from deskpulse.llm.shingle_sets import document_nodes, named_groups, node_of, rare_prefixes, sets_of, shingle_sets, verified, with_both
 from deskpulse.llm.storage import stored
 from deskpulse.llm.words import mix, slices
 
@@ -101,7 +102,10 @@ def minhash_groups(docs: DataFrame, per_cent: int = THRESHOLD) -> DataFrame:
         pairs = stored(with_both(pairs, signed, "signature").mapInArrow(_agreeing(per_cent), "a long, b long"), "alike-pairs")
         return verified(pairs, read_sets(pairs), per_cent)
 
-    return named_groups(documents, linked_groups(meetings, compare, read_sets, per_cent))
+    def sharpen(meetings: DataFrame) -> DataFrame:
+        return rare_prefixes(read_sets(meetings.select(F.col("node").alias("a"), F.col("node").alias("b"))), per_cent)
+
+    return named_groups(documents, linked_groups(meetings, compare, per_cent, sharpen))
 
 
 def corpus_minhash_groups(spark: SparkSession, folder: str) -> DataFrame:

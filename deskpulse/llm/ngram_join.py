@@ -106,16 +106,13 @@ def near_duplicate_groups(docs: DataFrame, per_cent: int = THRESHOLD) -> DataFra
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     documents = document_nodes(docs, SHINGLE_WORDS)
 
-    def read_sets(pairs: DataFrame) -> DataFrame:
-        return sets_of(pairs, documents, docs, SHINGLE_WORDS)
-
     def compare(pairs: DataFrame) -> DataFrame:
-        sets = read_sets(pairs)
+        sets = sets_of(pairs, documents, docs, SHINGLE_WORDS)
         return verified(by_suffix(pairs, sets, per_cent), sets, per_cent)
 
     levels = docs.sparkSession.sparkContext.broadcast(shingle_rarity(docs))
     prefixes = docs.mapInArrow(_prefixes(levels, per_cent), "key long, node long, n int, place int")
-    return named_groups(documents, linked_groups(shared_keys(prefixes), compare, read_sets, per_cent))
+    return named_groups(documents, linked_groups(shared_keys(prefixes), compare, per_cent))
 
 
 def corpus_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
