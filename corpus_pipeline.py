@@ -3,10 +3,15 @@
 Each stage takes ``(spark, docs, folder)``, works on all documents that the
 stage before kept and returns the documents to go on with. ``run`` stores each
 result before the next stage reads it.
+
+Stages that remove documents give every row a key of its own and decide by that,
+so repeated rows and rows without a ``doc_id`` are judged like all others.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,22 +23,31 @@ from deskpulse.llm.quality_rules import quality_verdicts
 from deskpulse.llm.storage import stored
 
 
+_KEY = "_row_key"
+
+
+def _rejecting(docs: DataFrame, rejected: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``docs`` without the rows that ``rejected`` names by ``doc_id``; it sees their keys as ids.
+    The keyed rows are stored, since a recomputed task could number them anew."""
+    rows = stored(docs.withColumn(_KEY, F.monotonically_increasing_id()), "keyed-rows")
+    gone = rejected(rows.withColumn("doc_id", F.col(_KEY)).drop(_KEY)).select(F.col("doc_id").alias(_KEY))
+    return rows.join(gone, _KEY, "left_anti").select(*docs.columns)
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    rejected = quality_verdicts(docs).filter(~F.col("kept")).select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti")
+    return _rejecting(docs, lambda rows: quality_verdicts(rows).filter(~F.col("kept")))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near duplicates: that of the lowest id."""
-    surplus = near_duplicate_groups(docs).filter(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(surplus, "doc_id", "left_anti")
+    """One document of each group of near duplicates."""
+    return _rejecting(docs, lambda rows: near_duplicate_groups(rows).filter(F.col("doc_id") != F.col("component_id")))
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that quote no item of the ``benchmark`` table."""
-    quoting = quoted_items(docs, spark.read.parquet(f"{folder}/benchmark.parquet")).select("doc_id")
-    return docs.join(quoting, "doc_id", "left_anti")
+    items = spark.read.parquet(f"{folder}/benchmark.parquet")
+    return _rejecting(docs, lambda rows: quoted_items(rows, items))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
