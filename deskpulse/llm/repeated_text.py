@@ -5,10 +5,10 @@ removed. All occurrences of a string share its *anchor*, the smallest hash of
 16 bytes within it, so texts are cut into pieces of neighbouring strings with
 one anchor and only pieces with equal anchors meet. Pieces that occur twice as
 a whole are settled by counting. The others, which equal their likes only in
-part, are compared by merging sorted shards: each shard holds the sorted
-strings of some pieces, and the interleaving of all shards is refined eight
-bytes at a time. Only intervals that still hold several strings are looked at
-again; those that last for 200 bytes are repeats. Shards are never sorted anew.
+part, are compared by sorting the strings of all pieces of an anchor, eight bytes at a
+time. Only intervals that still hold several strings are looked at again; those
+that last for 200 bytes are repeats. All different pieces of one anchor are held
+by one task.
 """
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Toxicity scores from class-conditional Kneser-Ney language models.
+"""Toxicity scores from class-conditional n-gram language models.
 
 One model is counted from toxic and one from ordinary documents. Both are over
 words and over pairs of words, and both count the different documents that hold
