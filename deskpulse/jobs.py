@@ -439,6 +439,11 @@ def _stream_paths(spark, name):
     return root, f"{root}/_checkpoint"
 
 
+def _log_files(folder):
+    """The log's files as a pattern: a stream reads patterns and folders, no single file."""
+    return f"{folder.rstrip('/')}/issue_timeline.parquet*"
+
+
 def ticket_view_refresh_at(spark, log_path, folder):
     """Refresh a stored event view from the log files at ``log_path``."""
     from deskpulse.streaming.refresh import refresh_view
@@ -449,7 +454,7 @@ def ticket_view_refresh_at(spark, log_path, folder):
 
 def ticket_view_refresh(spark, folder):
     """Bring a stored event view up to date from the log files present and return it."""
-    return ticket_view_refresh_at(spark, f"{folder.rstrip('/')}/issue_timeline.parquet", folder)
+    return ticket_view_refresh_at(spark, _log_files(folder), folder)
 
 
 def stream_tier_breach_counts_at(spark, log_path, folder):
@@ -463,7 +468,7 @@ def stream_tier_breach_counts_at(spark, log_path, folder):
 
 def stream_tier_breach_counts(spark, folder):
     """Breach counts per tier maintained by the refresh stream."""
-    return stream_tier_breach_counts_at(spark, f"{folder.rstrip('/')}/issue_timeline.parquet", folder)
+    return stream_tier_breach_counts_at(spark, _log_files(folder), folder)
 
 
 def stream_open_waits_at(spark, log_path, folder):
@@ -477,7 +482,7 @@ def stream_open_waits_at(spark, log_path, folder):
 
 def stream_open_waits(spark, folder):
     """Waits without a response, maintained by the refresh stream."""
-    return stream_open_waits_at(spark, f"{folder.rstrip('/')}/issue_timeline.parquet", folder)
+    return stream_open_waits_at(spark, _log_files(folder), folder)
 
 
 def stream_hourly_event_counts_at(spark, log_path):
@@ -489,7 +494,7 @@ def stream_hourly_event_counts_at(spark, log_path):
 
 def stream_hourly_event_counts(spark, folder):
     """Distinct events per hour and status, maintained by a stateful stream."""
-    return stream_hourly_event_counts_at(spark, f"{folder.rstrip('/')}/issue_timeline.parquet")
+    return stream_hourly_event_counts_at(spark, _log_files(folder))
 
 
 def stream_ticket_milestones_at(spark, log_path):
@@ -501,7 +506,21 @@ def stream_ticket_milestones_at(spark, log_path):
 
 def stream_ticket_milestones(spark, folder):
     """Ticket milestones maintained by a stateful stream and upserted per batch."""
-    return stream_ticket_milestones_at(spark, f"{folder.rstrip('/')}/issue_timeline.parquet")
+    return stream_ticket_milestones_at(spark, _log_files(folder))
+
+
+def stream_overdue_waits_at(spark, log_path, folder):
+    from deskpulse.streaming.overdue import run_overdue_waits
+
+    store, ckpt = _stream_paths(spark, "overdue-waits")
+    return run_overdue_waits(spark, log_path, _tracker(spark, folder),
+                             read_table(spark, folder, "service_level_agreement"), f"{store}/alerts", ckpt,
+                             max_files_per_trigger=1)
+
+
+def stream_overdue_waits(spark, folder):
+    """Waits that outlast their allowance unanswered, kept by a stream that raises and withdraws alerts."""
+    return stream_overdue_waits_at(spark, _log_files(folder), folder)
 
 
 # --- graph, models, clusters, exports ------------------------------------------------------
