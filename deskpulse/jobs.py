@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from deskpulse.operators import enrich, timeline
-from deskpulse.plans import cleaning, kpis, reports, views
+from deskpulse.plans import cleaning, kpis, reports, views, waits
 from deskpulse.session import materialize
 from deskpulse.sources.tables import load_ticket_tables, read_table, table_path, table_row_counts
 
@@ -588,6 +588,31 @@ def first_contact_resolution(spark, folder):
     return reports.first_contact_resolution(_log(spark, folder), _tracker(spark, folder))
 
 
+def breaches_by_queue_length(spark, folder):
+    """Breach rates of waits by the length of the queue they met, per tier."""
+    return waits.breaches_by_queue_length(_event_view(spark, folder, with_keys=True))
+
+
+def response_survival(spark, folder):
+    """Per tier: share of waits still unanswered after each allowance, open waits counted."""
+    return waits.response_survival(_log(spark, folder))
+
+
+def tier_backlog_daily(spark, folder):
+    """Per tier and day: new waits and waits unanswered at the day's end."""
+    return waits.tier_backlog_daily(_log(spark, folder))
+
+
+def kpis_by_dimension(spark, folder):
+    """The headline KPIs overall and for every region, product and agent."""
+    return kpis.kpis_by_dimension(_event_view(spark, folder, with_keys=True))
+
+
+def agent_reassignment_loops(spark, folder):
+    """Tickets handed back to an agent who already held them."""
+    return timeline.agent_reassignment_loops(_log(spark, folder))
+
+
 def handoff_pairs(spark, folder):
     """The most frequent assigner-to-assignee handoffs with tickets and mean wait response."""
     return kpis.handoff_pairs(_event_view(spark, folder))

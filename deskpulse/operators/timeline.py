@@ -272,6 +272,26 @@ def reopened_tickets(log: DataFrame) -> DataFrame:
     )
 
 
+def agent_reassignment_loops(log: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Per ticket and agent: how often the ticket came back to the agent after
+    somebody else had held it, and when first.
+
+    Events without an assignee change nothing. Two bucketed scans spread a long
+    ticket over many tasks: one finds the events at which the holder changes,
+    the other those whose new holder has held the ticket before.
+    """
+    agent, earlier = "assigned_to", "_earlier"
+    held = ordered_events(log.filter(F.col(agent).isNotNull())).select(
+        TICKET, "id", TS, agent, F.struct(F.col(TS).alias("ts"), F.col("id").alias("id"), F.col(agent).alias("agent")).alias("_self"))
+    scan = {"order": [TS, "id"], "value": "_self", "out": earlier, "direction": "backward", "inclusive": False,
+            "bucket_seconds": bucket_seconds}
+    handovers = scan_extreme(held, keys=[TICKET], **scan).filter(
+        F.col(earlier).isNull() | (F.col(f"{earlier}.agent") != F.col(agent))).drop(earlier)
+    returns = scan_extreme(materialize(handovers), keys=[TICKET, agent], **scan).filter(F.col(earlier).isNotNull())
+    return returns.groupBy(TICKET, F.col(agent).alias("agent_id")).agg(
+        F.count(F.lit(1)).alias("returns"), F.min(TS).alias("first_return_ts"))
+
+
 def latest_event_status(log: DataFrame) -> DataFrame:
     """Per ticket: the status of its event with the greatest timestamp, ties
     going to the greatest id (a grouped max over a struct, no sort)."""

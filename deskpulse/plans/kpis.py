@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from deskpulse.functions.status import WAIT_STATUSES
 from deskpulse.functions.timeutil import hours_minutes_label, month_start
+from deskpulse.session import materialize
 
 TICKET = "issue_tracker"
 
@@ -431,6 +432,50 @@ def drill_down_cube(view: DataFrame) -> DataFrame:
     )
 
 
+def kpis_by_dimension(view: DataFrame, dimensions: dict[str, str] | None = None) -> DataFrame:
+    """The headline KPIs for every value of each dimension, and overall.
+
+    ``dimensions`` maps the names shown to columns of the view; without it they
+    are region, product and agent (which needs the view built with
+    ``with_keys=True``). An empty view gives no rows.
+
+    Events are first summed up per ticket and combination of values, so the
+    rows that are repeated for each dimension are those of tickets. Mean tier
+    time is over tickets, each with its waits in the group; resolution and
+    closing times belong to the ticket and count in each of its groups.
+    """
+    dimensions = dimensions or {"region": "region", "product": "product", "agent": "agent_id"}
+    values = {f"_value_{i}": F.col(column).cast("string") for i, column in enumerate(dimensions.values())}
+    is_w = F.col("timeline_status").isin(*WAIT_STATUSES)
+    sums = {
+        "tier_events": F.count_if(is_w),
+        "_tier_breaches": F.count_if(is_w & (F.col("tier_sla_breached") == 1)),
+        "_frt_breaches": F.count_if(is_w & (F.col("frt_breached") == 1)),
+        "_frt_total": F.sum(F.when(is_w, F.col("frt_seconds"))),
+        "_answered": F.count(F.when(is_w, F.col("frt_seconds"))),
+        "_tier_seconds": F.sum(F.when(is_w, F.col("time_in_tier_seconds"))),
+    }
+    ticket_values = {"_resolution": F.max("resolution_time_seconds"), "_closing": F.max("closing_time_seconds")}
+    cells = materialize(view.withColumns(values).groupBy(TICKET, *values).agg(
+        *[total.alias(name) for name, total in (sums | ticket_values).items()]))
+    per_value = cells.select(TICKET, *sums, F.inline(F.array(
+        F.struct(F.lit("all").alias("dimension"), F.lit(None).cast("string").alias("value")),
+        *[F.struct(F.lit(name).alias("dimension"), F.col(value).alias("value")) for name, value in zip(dimensions, values)],
+    ))).groupBy("dimension", "value", TICKET).agg(*[F.sum(name).alias(name) for name in sums])
+    tickets = cells.filter(F.col(TICKET).isNotNull()).groupBy(TICKET).agg(
+        *[F.max(name).alias(name) for name in ticket_values])
+    return per_value.join(tickets, TICKET, "left").groupBy("dimension", "value").agg(
+        F.count(TICKET).alias("tickets"),
+        F.sum("tier_events").alias("tier_events"),
+        rate(F.sum("_tier_breaches"), F.sum("tier_events")).alias("tier_breach_rate"),
+        rate(F.sum("_frt_breaches"), F.sum("tier_events")).alias("frt_breach_rate"),
+        rate(F.sum("_frt_total"), F.sum("_answered")).alias("mean_frt_seconds"),
+        F.avg(F.when(F.col(TICKET).isNotNull(), F.col("_tier_seconds"))).alias("mean_tier_seconds"),
+        F.avg("_resolution").alias("mean_resolution_seconds"),
+        F.avg("_closing").alias("mean_closing_seconds"),
+    )
+
+
 def geography_rollup(view: DataFrame) -> DataFrame:
     """Tickets, waits and tier breach rate rolled up country, region, whole."""
     dims = ["region", "country"]

@@ -236,7 +236,51 @@ SELECT dimension, value, n1::BIGINT AS tier_events, a_t / n1 AS tier_breach_rate
 FROM g, tot
 """)
 
+BREACHES_BY_QUEUE_LENGTH_SQL = _over_view(f"""
+, w AS (
+    SELECT v.*, n.at AS answered_at FROM event_view v LEFT JOIN nxt n ON n.id = v.event_id
+    WHERE {_W} AND event_timestamp IS NOT NULL
+),
+met AS (
+    SELECT w.*, (SELECT count(*) FROM w o WHERE o.escalation_level = w.escalation_level
+                 AND o.event_timestamp < w.event_timestamp AND o.answered_at > w.event_timestamp) AS queue
+    FROM w
+)
+SELECT escalation_level, CASE WHEN queue = 0 THEN 0 ELSE (2 ** floor(log2(queue)))::BIGINT END AS queue_from,
+       count(*) AS waits, avg(frt_breached) AS frt_breach_rate, avg(tier_sla_breached) AS tier_breach_rate,
+       avg(frt_seconds) AS mean_frt_seconds
+FROM met GROUP BY 1, 2
+""")
+
+
+def _kpis_of(dimension: str, value: str) -> str:
+    return f"""
+SELECT '{dimension}' AS dimension, g.value, g.tickets, g.tier_events, g.tier_breach_rate, g.frt_breach_rate,
+       g.mean_frt_seconds, t.mean_tier_seconds, t.mean_resolution_seconds, t.mean_closing_seconds
+FROM (
+    SELECT {value} AS value, count(DISTINCT issue_tracker) AS tickets, count(*) FILTER (WHERE {_W}) AS tier_events,
+           avg(tier_sla_breached) FILTER (WHERE {_W}) AS tier_breach_rate,
+           avg(frt_breached) FILTER (WHERE {_W}) AS frt_breach_rate,
+           avg(frt_seconds) FILTER (WHERE {_W}) AS mean_frt_seconds
+    FROM event_view GROUP BY 1
+) g LEFT JOIN (
+    SELECT value, avg(tier_seconds) AS mean_tier_seconds, avg(resolution) AS mean_resolution_seconds,
+           avg(closing) AS mean_closing_seconds
+    FROM (SELECT {value} AS value, issue_tracker, sum(time_in_tier_seconds) FILTER (WHERE {_W}) AS tier_seconds
+          FROM event_view WHERE issue_tracker IS NOT NULL GROUP BY 1, 2)
+    JOIN (SELECT issue_tracker, max(resolution_time_seconds) AS resolution, max(closing_time_seconds) AS closing
+          FROM event_view GROUP BY 1) USING (issue_tracker)
+    GROUP BY value
+) t ON t.value IS NOT DISTINCT FROM g.value"""
+
+
+KPIS_BY_DIMENSION_SQL = _over_view(" UNION ALL ".join([
+    _kpis_of("all", "NULL::VARCHAR"), _kpis_of("region", "region"), _kpis_of("product", "product"),
+    _kpis_of("agent", "agent_id::VARCHAR")]))
+
 KPI_REFERENCE_SQL = {
+    "breaches_by_queue_length": BREACHES_BY_QUEUE_LENGTH_SQL,
+    "kpis_by_dimension": KPIS_BY_DIMENSION_SQL,
     "tier_response_summary": TIER_RESPONSE_SUMMARY_SQL,
     "sla_breach_rate": SLA_BREACH_RATE_SQL,
     "frt_breach_rate": FRT_BREACH_RATE_SQL,

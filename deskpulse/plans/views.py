@@ -76,8 +76,9 @@ def ticket_view_by_event(
     NULL fields (names '') and never drop the event.
 
     ``with_keys=True`` appends the lookup keys the KPI tables group by:
-    ``agent_id`` (the matched agent), ``school``, ``ticket_created_at`` and
-    ``stored_tier`` (the tier as logged, NULL kept).
+    ``agent_id`` (the matched agent), ``school``, ``ticket_created_at``,
+    ``stored_tier`` (the tier as logged, NULL kept) and
+    ``next_in_progress_ts`` (when the event was next answered).
     """
     base = _timeline_with_details(tables, bucket_seconds)
     with_agents = attach_role_agents(base, agent_directory(tables.customer_support_agents, tables.users))
@@ -93,6 +94,7 @@ def ticket_view_by_event(
             F.when(use_rb, F.col("rb_agent_id")).otherwise(F.col("to_agent_id")).alias("agent_id"),
             "school", "ticket_created_at",
             F.col("escalation_level").alias("stored_tier"),
+            "next_in_progress_ts",
         ]
     return with_agents.select(F.col("id").alias("event_id"), *cols, "sla_seconds", *extra)
 
