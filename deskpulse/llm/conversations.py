@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from deskpulse.llm.storage import stored
 
 PART_TURNS = 1000
+#: Markers inside a text get a backslash after their "<", so that no text can forge a turn.
+_MARKER = (r"<(\\*)\|", r"<\\$1|")
 TEMPLATE = ("<|", "|>\n", "\n<|end|>\n")  # around the role and after the text
 
 
@@ -38,6 +40,10 @@ def _running(turns: DataFrame) -> DataFrame:
     return turns.select("conv_id", "part", "turn", "role", "text", total["one"].cast("long").alias("length"), total["h1"].alias("h1"), total["h2"].alias("h2"))
 
 
+def _escaped(column: str) -> Column:
+    return F.regexp_replace(F.coalesce(column, F.lit("")), *_MARKER)
+
+
 def maximal_conversations(turns: DataFrame) -> DataFrame:
     """The turns of the conversations that no other one continues; of equal
     ones, that of the lowest ``conv_id``.
@@ -57,7 +63,7 @@ def rendered_conversations(turns: DataFrame) -> DataFrame:
     """Per maximal conversation and part of 1000 turn numbers: ``n_turns`` and
     the rendered ``text``. Parts follow each other without a break."""
     before, after, end = TEMPLATE
-    line = F.concat(F.lit(before), F.coalesce("role", F.lit("")), F.lit(after), F.coalesce("text", F.lit("")), F.lit(end))
+    line = F.concat(F.lit(before), _escaped("role"), F.lit(after), _escaped("text"), F.lit(end))
     lines = F.sort_array(F.collect_list(F.struct("length", line.alias("line"))))
     parts = maximal_conversations(turns).groupBy("conv_id", "part").agg(F.count(F.lit(1)).alias("n_turns"), lines.alias("lines"))
     return parts.select("conv_id", "part", "n_turns", F.array_join(F.transform("lines", lambda x: x["line"]), "").alias("text"))

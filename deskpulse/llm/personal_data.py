@@ -41,18 +41,20 @@ _IBAN = re.compile(r"(?<![A-Za-z0-9])(?=((?:" + "|".join(
     f"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]{{4}}){{{n // 4 - 1}}}" + (f" ?[A-Z0-9]{{{n % 4}}}" if n % 4 else "")
     for n, countries in _IBAN_LENGTHS.items()) + r")(?![A-Za-z0-9])))")
 _NATIONAL = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
+_PHONE_WORDS = ("phone", "telephone", "call", "tel", "mobile", "fax")
 _LOCAL_PHONE = re.compile(r"(?<![\w+.-])(?:\([0-9]{2,5}\)|[0-9]{2,5})[ /-][0-9]{3,4}[ -][0-9]{3,5}(?![\w-])")
 
-#: Score without context, and words whose nearness adds to it.
+#: Score without context, and whole words whose nearness adds to it.
 _SCORES = {
-    "email": (0.9, ("mail", "contact", "write to")),
+    "email": (0.9, ("mail", "email", "contact", "write to")),
     "ip": (0.6, ("ip", "server", "host", "address")),
     "card": (0.7, ("card", "visa", "credit", "payment", "karte", "carte", "tarjeta")),
-    "phone": (0.7, ("phone", "call", "tel", "mobile", "fax")),
+    "phone": (0.7, _PHONE_WORDS),
     "iban": (0.9, ("iban", "account", "konto", "compte", "cuenta")),
     "national_id": (0.3, ("ssn", "social security", "national id", "insurance number")),
-    "local_phone": (0.2, ("phone", "call", "tel", "mobile", "fax")),
+    "local_phone": (0.2, _PHONE_WORDS),
 }
+_CONTEXT = {kind: re.compile(rf"(?<!\w)(?:{'|'.join(words)})(?!\w)", re.IGNORECASE) for kind, (_, words) in _SCORES.items()}
 _CONTEXT_BONUS = 0.3
 
 
@@ -107,9 +109,8 @@ def find_spans(text: str | None) -> list[dict]:
     each span, by kind, then start. NULL text has none."""
     spans = []
     for kind, start, end in _candidates(text or ""):
-        score, context = _SCORES[kind]
-        before = text[max(0, start - CONTEXT_CHARACTERS):start].lower()
-        score += _CONTEXT_BONUS * any(word in before for word in context)
+        score = _SCORES[kind][0]
+        score += _CONTEXT_BONUS * bool(_CONTEXT[kind].search(text, max(0, start - CONTEXT_CHARACTERS), start))
         if score >= MIN_SCORE:
             spans.append({"kind": kind, "start": start, "end": end, "score": min(1.0, score)})
     return spans
