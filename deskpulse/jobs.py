@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from deskpulse.operators import enrich, timeline
-from deskpulse.plans import cleaning, kpis, reports, views, waits
+from deskpulse.plans import cleaning, history, kpis, reports, views, waits
 from deskpulse.session import materialize
 from deskpulse.sources.tables import load_ticket_tables, read_table, table_path, table_row_counts
 
@@ -616,3 +616,42 @@ def agent_reassignment_loops(spark, folder):
 def handoff_pairs(spark, folder):
     """The most frequent assigner-to-assignee handoffs with tickets and mean wait response."""
     return kpis.handoff_pairs(_event_view(spark, folder))
+
+
+def conformed_timeline(spark, folder):
+    """The log with statuses and tiers spelt correctly, without its unusable events."""
+    from deskpulse.plans.conformed import conform_timeline
+    from deskpulse.session import work_path
+
+    return conform_timeline(_log(spark, folder), work_path(spark, "conformed-timeline")).events
+
+
+def reidentification_risk(spark, folder):
+    """Per region, country and managers in the anonymized view: schools sharing them, and whether only one does."""
+    from deskpulse.plans.disclosure import reidentification_risk as risk
+
+    return risk(anonymize_view(spark, folder))
+
+
+def public_release(spark, folder):
+    """The anonymized view without facts that too few schools share, written to a folder of its own."""
+    from deskpulse.plans.disclosure import publish
+    from deskpulse.session import work_path
+
+    return publish(anonymize_view(spark, folder), work_path(spark, "public-release"))
+
+
+def resolution_time_breakdown(spark, folder):
+    """Resolution time by the tiers and statuses in which tickets spent it."""
+    return history.resolution_time_breakdown(_log(spark, folder))
+
+
+def month_end_breach_report(spark, folder):
+    """Breach rates per month as known at its end, beside today's."""
+    t = _tables(spark, folder)
+    return history.month_end_breach_report(t.issue_timeline, t.issue_tracker, t.service_level_agreement)
+
+
+def school_adoption_cohorts(spark, folder):
+    """Schools and tickets per month, by the month in which the schools adopted the tracker."""
+    return history.school_adoption_cohorts(_tracker(spark, folder))

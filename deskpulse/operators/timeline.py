@@ -35,14 +35,16 @@ def dedupe_log(log: DataFrame) -> DataFrame:
     return log.dropDuplicates(["id"])
 
 
-def events_with_next_response(log: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def events_with_next_response(log: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+                              keys: tuple[str, ...] = (TICKET, TIER)) -> DataFrame:
     """Every log event (one per id) with its next response.
 
     ``next_in_progress_ts`` is the earliest IN_PROGRESS event of the same
     ticket and tier at or after the event (ties included), and
     ``next_resolution_ts`` the earliest resolution among the IN_PROGRESS
     events at that instant, NULL if any of them has none. Events with a NULL
-    ticket, tier or timestamp match nothing.
+    ticket, tier or timestamp match nothing. ``keys`` names the columns that an
+    event and its response share.
 
     The log is shuffled once, by (ticket, tier, hour bucket). Repeated copies
     of a row share every column, so they meet in the same partition and are
@@ -57,9 +59,9 @@ def events_with_next_response(log: DataFrame, bucket_seconds: int = DEFAULT_BUCK
         "_candidate": F.when(is_response(STATUS),
                              F.struct(F.col(TS).alias("at"), F.col(RES).alias("resolution"))),
     })
-    events = raw.repartition(TICKET, TIER, bucket).dropDuplicates([TICKET, TIER, bucket, "id"])
+    events = raw.repartition(*keys, bucket).dropDuplicates([*keys, bucket, "id"])
     scanned = scan_extreme(
-        events, keys=[TICKET, TIER], order=[TS], value="_candidate", out="_next",
+        events, keys=list(keys), order=[TS], value="_candidate", out="_next",
         direction="forward", inclusive=True, bucket_col=bucket, summaries_from=raw,
     )
     return scanned.withColumns({
