@@ -1,38 +1,38 @@
-"""Toxicity scores from class-conditional n-gram language models.
-
-One model is counted from toxic and one from ordinary documents. Both are over
-words and over pairs of words, and both count the different documents that hold
-an n-gram, so that a text which repeats itself does not outweigh the others.
-Discounted counts back off to a distribution that comes from all documents,
-labelled or not, so rare expressions are smoothed alike and only differences
-that labels support remain. A document is described by the difference of the
-two models' log-likelihoods for its n-grams: their mean, and that of the few
-most toxic ones. Labelled documents that the models have not seen turn these
-into a probability.
-
-The shared part cancels for an n-gram that neither class has seen. The tables
-therefore hold every n-gram of the labelled documents, however many those are;
-no others are needed.
+"""Toxicity scores from class-conditional Kneser-Ney language models.
+
+One model is counted from toxic and one from ordinary documents. Each gives the
+probability of a word after the word before it: discounted counts of the pair,
+backing off to the number of different words that the class has before the word.
+These counts in turn back off to the same numbers over all documents, labelled
+or not. Both models share this last part, so rare expressions are smoothed alike
+and only differences that labels support remain.
+
+A document is described by the difference of its two log-likelihoods, divided by
+its length, and by that of its few most toxic words. Labelled documents that the
+models have not seen turn these into a probability.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deskpulse.llm.storage import stored
 from deskpulse.llm.words import Words, mix, slices
 
-MOST_TOXIC = (1, 2, 3, 5)  # n-grams
+MOST_TOXIC = (1, 2, 3, 5)  # words
 DISCOUNT = 0.75
 TOXIC_FROM = 0.3
-#: Labelled documents that a model is counted from, and that the probabilities are fitted to.
-LABELLED_ROWS, CALIBRATION_ROWS = 15_000, 50_000
+#: Labelled documents, and bytes of their text, that each model is counted from.
+LABELLED_ROWS, LABELLED_BYTES = 15_000, 48 << 20
+#: Labelled documents that the probabilities are fitted to.
+CALIBRATION_ROWS = 50_000
 
 #: Characters of scripts that put no spaces between words are words of their own; punctuation separates.
 _APART = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])|[^\x00-\x7F\p{L}\p{N}\p{M}]"
@@ -42,9 +42,9 @@ _BEFORE = np.uint64(0xD6E8FEB86659FD93)
 _FEATURES = [f"{kind}_{part}" for kind in ("words", "pairs") for part in ("all", *MOST_TOXIC)]
 
 
-def ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``(words, pairs, first)``: a hash of each word without case, one of the
-    word and that before it in its document, and where each document starts."""
+def text_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(word, before, first)``: a hash of each word without case, that of the
+    word before it in its document (0 for none), and where each document starts."""
     texts = pc.utf8_lower(pc.fill_null(texts.cast(pa.large_string()), ""))
     texts = pc.if_else(pc.equal(pc.binary_length(texts), pc.utf8_length(texts)), texts, pc.replace_substring_regex(texts, _APART, r" \1 "))
     _, offsets, data = texts.buffers()
@@ -54,74 +54,107 @@ def ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     before = np.zeros_like(word)
     before[1:] = word[:-1]
     before[found.first[:-1][found.counts() > 0]] = 0
-    return word, mix(word + mix(before + _BEFORE)), found.first
+    return word, before, found.first
 
 
-def _documents(ngram: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Positions that hold each different n-gram of each document once."""
-    return np.unique(mix(ngram + np.repeat(np.arange(1, len(first), dtype=np.uint64), np.diff(first)) * _BEFORE), return_index=True)[1]
+def _pair(word: np.ndarray, before: np.ndarray) -> np.ndarray:
+    return mix(word + mix(before + _BEFORE))
 
 
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Ordinary and toxic documents that hold each pair. A document counts
+    once, so that a text which repeats itself does not outweigh the others."""
     for batch in slices(batches):
-        *kinds, first = ngrams(batch.column(1))
-        toxic = np.repeat(np.asarray(batch.column(0)), np.diff(first))
-        for kind, ngram in enumerate(kinds):
-            own = _documents(ngram, first)
-            different, at = np.unique(ngram[own], return_inverse=True)
-            n, n_toxic = np.bincount(at, minlength=len(different)), np.bincount(at, weights=toxic[own], minlength=len(different)).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(different), kind, np.int32)), pa.array(different.view(np.int64)), pa.array(n - n_toxic), pa.array(n_toxic)],
-                                             ["kind", "ngram", "ordinary", "toxic"])
-
-
-def _find(ngram: np.ndarray, table: np.ndarray) -> np.ndarray:
-    """The number of each n-gram in a sorted table, or the table's length."""
-    different, back = np.unique(ngram, return_inverse=True)
+        word, before, first = text_words(batch.column(1))
+        pair, document = _pair(word, before), np.repeat(np.arange(len(batch), dtype=np.uint64), np.diff(first))
+        own = np.unique(mix(pair + (document + np.uint64(1)) * _BEFORE), return_index=True)[1]
+        toxic = np.asarray(batch.column(0))[document[own].astype(np.int64)]
+        _, at, back = np.unique(pair[own], return_index=True, return_inverse=True)
+        n, n_toxic = np.bincount(back, minlength=len(at)), np.bincount(back, weights=toxic, minlength=len(at)).astype(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(word[own][at].view(np.int64)), pa.array(before[own][at].view(np.int64)), pa.array(n - n_toxic), pa.array(n_toxic)],
+                                         ["word", "before", "ordinary", "toxic"])
+
+
+def _find(wanted: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """The number of each value in a sorted table, or the table's length."""
+    different, back = np.unique(wanted, return_inverse=True)
     at = np.searchsorted(table, different)
-    at[np.append(table, np.uint64(0))[at] != different] = len(table)
+    at[np.append(table, np.uint64(0))[np.minimum(at, len(table))] != different] = len(table)
+    at[different > (table[-1] if len(table) else 0)] = len(table)
     return at[back]
 
 
-def _uses(tables):
-    """How many documents hold each n-gram of the tables, which are numbered one after the other."""
+def _pairs(vocabulary):
+    """How many documents of a slice hold each pair of a vocabulary's words; a
+    pair is one number, 32 bits for each word. Any other word has the last number."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, text=0):
-            *kinds, first = ngrams(batch.column(0))
-            start = 0
-            for ngram, table in zip(kinds, tables.value):
-                at = _find(ngram[_documents(ngram, first)], table)
-                number, n = np.unique(at[at < len(table)], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(number + start), pa.array(n)], ["number", "n"])
-                start += len(table)
+            word, before, first = text_words(batch.column(0))
+            pair = (_find(word, vocabulary.value) << 32) | _find(before, vocabulary.value)
+            document = np.repeat(np.arange(1, len(batch) + 1, dtype=np.uint64), np.diff(first))
+            own = np.unique(mix(mix(pair.view(np.uint64)) + document * _BEFORE), return_index=True)[1]
+            different, n = np.unique(pair[own], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(different), pa.array(n)], ["pair", "n"])
 
     return run
 
 
-def likelihood_ratios(ordinary: np.ndarray, toxic: np.ndarray, everywhere: np.ndarray) -> np.ndarray:
-    """For every n-gram, log P of the toxic model minus that of the ordinary
-    one, from the numbers of documents that hold it. The last value is that of
-    an unseen n-gram: 0, as each model is measured against its own shared part."""
-    shared = np.log1p(everywhere, dtype=np.float32)
-    shared /= max(shared.sum(dtype=np.float64), 1e-9)
-    out = np.zeros(len(shared) + 1, np.float32)
-    for sign, n in ((1, toxic), (-1, ordinary)):
-        rest = DISCOUNT * max(1, np.count_nonzero(n))
-        own = np.maximum(np.subtract(n, DISCOUNT, dtype=np.float32), 0)
-        own /= rest
-        own += shared
-        out[:-1] += sign * np.log(own, out=own)
-    return out
+_WORD, _CONTEXT, _PAIR = range(3)
+
+
+def _totals(labelled):
+    """From the documents that hold each pair of the corpus: for each word, the
+    different words before it; for each word that comes before another, its
+    uses and the different words after it; and the uses of the labelled pairs."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pair, n = np.asarray(batch.column(0)), np.asarray(batch.column(1))
+            at = np.searchsorted(labelled.value, pair)
+            known = np.append(labelled.value, -1)[at] == pair
+            for kind, number, uses in ((_WORD, pair >> 32, n), (_CONTEXT, pair & 0xFFFFFFFF, n), (_PAIR, at[known], n[known])):
+                own, back, different = np.unique(number, return_inverse=True, return_counts=True)
+                sums = np.bincount(back, weights=uses, minlength=len(own)).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(own), kind, np.int32)), pa.array(own), pa.array(sums), pa.array(different)],
+                                                 ["kind", "number", "uses", "different"])
+
+    return run
+
+
+def kneser_ney(n: np.ndarray, context: np.ndarray, general: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Probabilities of words after their contexts: counts ``n`` less a
+    discount, which is handed on in proportion to the ``general`` probabilities.
+
+    ``context`` numbers the context of each count. Also returns what each word
+    would get had it never been seen there."""
+    uses = np.bincount(context, weights=n)[context] if len(n) else np.zeros(0)
+    different = np.bincount(context, weights=n > 0)[context] if len(n) else np.zeros(0)
+    unseen = np.where(uses > 0, DISCOUNT * different / np.maximum(uses, 1), 1.0) * general
+    return np.maximum(n - DISCOUNT, 0) / np.maximum(uses, 1) + unseen, unseen
+
+
+@dataclass(frozen=True)
+class Ratios:
+    """Log-likelihoods of the toxic model minus those of the ordinary one, for
+    sorted hashes of words and of pairs; 0 for those that neither has seen."""
+
+    words: np.ndarray
+    alone: np.ndarray
+    pairs: np.ndarray
+    after: np.ndarray
+
+    def of(self, word: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each word of a text: alone, and after the word before it."""
+        return np.append(self.alone, 0)[_find(word, self.words)], np.append(self.after, 0)[_find(_pair(word, before), self.pairs)]
 
 
 def _features(model):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            *kinds, first = ngrams(batch.column(1))
+            word, before, first = text_words(batch.column(1))
             size = np.diff(first)
             document = np.repeat(np.arange(len(size)), size)
             columns = []
-            for ngram, (table, ratios) in zip(kinds, model.value):
-                ratio = ratios[_find(ngram, table)].astype(np.float64)
+            for ratio in model.value.of(word, before):
                 sums = np.concatenate([[0.0], np.cumsum(ratio[np.lexsort((-ratio, document))])])  # the most toxic first
                 for n in (None, *MOST_TOXIC):
                     used = size if n is None else np.minimum(size, n)
@@ -142,39 +175,76 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1e-3) -> np.ndar
     return w
 
 
-def _model(docs: DataFrame, known: DataFrame) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For words and for pairs: the sorted n-grams of the labelled documents and their likelihood ratios."""
-    spark = docs.sparkSession
-    counted = known.mapInArrow(_counts, "kind int, ngram long, ordinary long, toxic long").groupBy("kind", "ngram").agg(
-        F.sum("ordinary").cast("int").alias("ordinary"), F.sum("toxic").cast("int").alias("toxic")).toArrow()
-    order = np.lexsort((np.asarray(counted.column("ngram")).view(np.uint64), np.asarray(counted.column("kind"))))
-    ngram, ordinary, toxic = (np.asarray(counted.column(c))[order] for c in ("ngram", "ordinary", "toxic"))
-    ngram = ngram.view(np.uint64)
-    ends = [0, len(ngram) - int(np.count_nonzero(counted.column("kind"))), len(ngram)]
-    del counted, order  # millions of rows
-    kinds = [slice(*ends[k:k + 2]) for k in (0, 1)]
-    tables = spark.sparkContext.broadcast([ngram[k] for k in kinds])
-    used = docs.select("text").mapInArrow(_uses(tables), "number long, n long").groupBy("number").agg(F.sum("n").alias("n")).toArrow()
-    tables.destroy()
-    everywhere = np.zeros(len(ngram), np.float32)
-    everywhere[np.asarray(used.column("number"))] = np.asarray(used.column("n"))
-    return [(ngram[k], likelihood_ratios(ordinary[k], toxic[k], everywhere[k])) for k in kinds]
+def likelihood_ratios(toxic: np.ndarray, ordinary: np.ndarray, context: np.ndarray, general: np.ndarray) -> np.ndarray:
+    """Log-likelihood of each word after its context in the toxic class minus
+    that in the ordinary one, each measured against that of an unseen word.
+    What a model leaves to unseen words depends on how many documents its class
+    has, not on the text, and would otherwise speak for the smaller class."""
+    (toxic, no_toxic), (ordinary, no_ordinary) = (kneser_ney(n, context, general) for n in (toxic, ordinary))
+    return np.log(toxic / no_toxic * (no_ordinary / ordinary)).astype(np.float32)
+
+
+def _model(docs: DataFrame, known: DataFrame) -> Ratios:
+    """Both models, counted from ``known`` and smoothed over ``docs``."""
+    context = docs.sparkSession.sparkContext
+    counted = known.mapInArrow(_counts, "word long, before long, ordinary long, toxic long").groupBy("word", "before").agg(
+        F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")).toArrow()
+    word, before = (np.asarray(counted.column(c)).view(np.uint64) for c in ("word", "before"))
+    words, hashes = np.unique(np.concatenate([word, before])), _pair(word, before)
+    word, before = _find(word, words), _find(before, words)
+    labelled, place = np.unique((word << 32) | before, return_inverse=True)
+    vocabulary, wanted = context.broadcast(words), context.broadcast(labelled)
+    totals = docs.select("text").mapInArrow(_pairs(vocabulary), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).mapInArrow(
+        _totals(wanted), "kind int, number long, uses long, different long").groupBy("kind", "number").agg(
+        F.sum("uses").alias("uses"), F.sum("different").alias("different")).toArrow()
+    vocabulary.destroy()
+    wanted.destroy()
+
+    def total(kind: int, column: str, size: int) -> np.ndarray:
+        out, own = np.zeros(size), np.asarray(totals.column("kind")) == kind
+        out[np.asarray(totals.column("number"))[own]] = np.asarray(totals.column(column))[own]
+        return out
+
+    # The shared part: a Kneser-Ney model of all documents, for the labelled pairs.
+    single = total(_WORD, "different", len(words) + 1) + 1
+    single /= single.sum()
+    uses, different = (np.maximum(total(_CONTEXT, c, len(words) + 1), 1)[before] for c in ("uses", "different"))
+    shared = (np.maximum(total(_PAIR, "uses", len(labelled))[place] - DISCOUNT, 0) + DISCOUNT * different * single[word]) / uses
+
+    toxic, ordinary = (np.asarray(counted.column(c)) for c in ("toxic", "ordinary"))
+    preceding = [np.bincount(word[n > 0], minlength=len(words)) for n in (toxic, ordinary)]
+    alone = likelihood_ratios(*preceding, np.zeros(len(words), np.int64), single[:-1])
+    order = np.argsort(hashes)
+    return Ratios(words, alone, hashes[order], likelihood_ratios(toxic, ordinary, before, shared)[order])
+
+
+def _sample(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``toxic`` and ``text`` of the documents that the models are counted from:
+    whole texts in random order, as many of each class as its limits allow. A
+    text longer than a hundredth of the limit is left out."""
+    order = [F.xxhash64("doc_id"), F.col("doc_id")]
+    rows = [labels.filter(F.col("toxic") == k).orderBy(*order).limit(LABELLED_ROWS) for k in (0, 1)]
+    drawn = docs.join(F.broadcast(rows[0].unionByName(rows[1])), "doc_id")
+    sizes = drawn.groupBy("doc_id", "toxic").agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0))).alias("size")).filter(F.col("size") <= LABELLED_BYTES // 100)
+    total = F.sum("size").over(Window.partitionBy("toxic").orderBy(*order))  # over LABELLED_ROWS small rows at most
+    kept = sizes.withColumn("total", total).filter(F.col("total") <= LABELLED_BYTES).select("doc_id")
+    return drawn.join(F.broadcast(kept), "doc_id").select("toxic", "text")
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Per document: ``doc_id``, ``held_out``, ``score`` (0 to 1) and ``predicted``.
 
     Labels are learnt from documents whose ``crc32(doc_id) % 4`` is not 2: the
-    models from remainders 0 and 1, each from at most ``LABELLED_ROWS`` drawn by
-    hash, the probabilities from remainder 3. NULL text counts as empty and gets the score of an empty text. Unlabelled rows
-    and NULL labels count towards the shared part only. Without both kinds of
+    models from remainders 0 and 1, within the limits ``LABELLED_ROWS`` and
+    ``LABELLED_BYTES``, the probabilities from remainder 3. NULL text counts as
+    empty and gets the score of an empty text. Unlabelled rows and NULL labels
+    count towards the shared part only. Without both kinds of
     labels every score is the share of toxic labels, or 0 without labels."""
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     remainder = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4
     labels = labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("toxic").cast("int").alias("toxic")).filter("toxic in (0, 1)").dropDuplicates(["doc_id"])
-    sample = [labels.filter(remainder.isin(0, 1) & (F.col("toxic") == k)).orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELLED_ROWS) for k in (0, 1)]
-    known = docs.join(F.broadcast(sample[0].unionByName(sample[1])), "doc_id").select("toxic", "text")
+    known = _sample(docs, labels.filter(remainder.isin(0, 1)))
     table = spark.sparkContext.broadcast(_model(docs, known))
     features = stored(docs.mapInArrow(_features(table), "doc_id long, " + ", ".join(f"{f} double" for f in _FEATURES)), "toxicity-features")
 
