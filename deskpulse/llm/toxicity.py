@@ -126,10 +126,12 @@ def kneser_ney(n: np.ndarray, context: np.ndarray, general: np.ndarray) -> tuple
 
     ``context`` numbers the context of each count. Also returns what each word
     would get had it never been seen there."""
-    uses = np.bincount(context, weights=n)[context] if len(n) else np.zeros(0)
-    different = np.bincount(context, weights=n > 0)[context] if len(n) else np.zeros(0)
-    unseen = np.where(uses > 0, DISCOUNT * different / np.maximum(uses, 1), 1.0) * general
-    return np.maximum(n - DISCOUNT, 0) / np.maximum(uses, 1) + unseen, unseen
+    uses, different = (np.bincount(context, weights=w).astype(np.float32) for w in (n, n > 0))
+    left = np.where(uses > 0, DISCOUNT * different / np.maximum(uses, 1), np.float32(1))
+    unseen = left[context] * general
+    found = np.maximum(n - np.float32(DISCOUNT), 0) / np.maximum(uses, 1)[context]
+    found += unseen
+    return found, unseen
 
 
 @dataclass(frozen=True)
@@ -180,28 +182,38 @@ def likelihood_ratios(toxic: np.ndarray, ordinary: np.ndarray, context: np.ndarr
     that in the ordinary one, each measured against that of an unseen word.
     What a model leaves to unseen words depends on how many documents its class
     has, not on the text, and would otherwise speak for the smaller class."""
-    (toxic, no_toxic), (ordinary, no_ordinary) = (kneser_ney(n, context, general) for n in (toxic, ordinary))
-    return np.log(toxic / no_toxic * (no_ordinary / ordinary)).astype(np.float32)
+    out = np.zeros(len(general), np.float32)
+    for sign, n in ((1, toxic), (-1, ordinary)):
+        found, unseen = kneser_ney(n, context, general)
+        found /= unseen
+        out += sign * np.log(found, out=found)
+    return out
 
 
 def _model(docs: DataFrame, known: DataFrame) -> Ratios:
     """Both models, counted from ``known`` and smoothed over ``docs``."""
     context = docs.sparkSession.sparkContext
     counted = known.mapInArrow(_counts, "word long, before long, ordinary long, toxic long").groupBy("word", "before").agg(
-        F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")).toArrow()
-    word, before = (np.asarray(counted.column(c)).view(np.uint64) for c in ("word", "before"))
-    words, hashes = np.unique(np.concatenate([word, before])), _pair(word, before)
-    word, before = _find(word, words), _find(before, words)
-    labelled, place = np.unique((word << 32) | before, return_inverse=True)
+        F.sum("ordinary").cast("int").alias("ordinary"), F.sum("toxic").cast("int").alias("toxic")).toArrow()
+    word, before, toxic, ordinary = (np.asarray(counted.column(c)) for c in ("word", "before", "toxic", "ordinary"))
+    del counted  # millions of rows, as are the arrays below
+    word, before = word.view(np.uint64), before.view(np.uint64)
+    words, hashes = np.union1d(np.unique(word), np.unique(before)), _pair(word, before)
+    word, before = (np.searchsorted(words, w).astype(np.int32) for w in (word, before))
+    labelled = (word.astype(np.int64) << 32) | before
+    order = np.argsort(labelled)
+    labelled, hashes, word, before, toxic, ordinary = (a[order] for a in (labelled, hashes, word, before, toxic, ordinary))
     vocabulary, wanted = context.broadcast(words), context.broadcast(labelled)
     totals = docs.select("text").mapInArrow(_pairs(vocabulary), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).mapInArrow(
         _totals(wanted), "kind int, number long, uses long, different long").groupBy("kind", "number").agg(
-        F.sum("uses").alias("uses"), F.sum("different").alias("different")).toArrow()
+        F.sum("uses").alias("uses"), F.sum("different").alias("different")).select(
+        F.col("kind").cast("tinyint"), F.col("number").cast("int"), F.col("uses").cast("float"), F.col("different").cast("float")).toArrow()
     vocabulary.destroy()
     wanted.destroy()
+    del labelled, order
 
     def total(kind: int, column: str, size: int) -> np.ndarray:
-        out, own = np.zeros(size), np.asarray(totals.column("kind")) == kind
+        out, own = np.zeros(size, np.float32), np.asarray(totals.column("kind")) == kind
         out[np.asarray(totals.column("number"))[own]] = np.asarray(totals.column(column))[own]
         return out
 
@@ -209,13 +221,17 @@ def _model(docs: DataFrame, known: DataFrame) -> Ratios:
     single = total(_WORD, "different", len(words) + 1) + 1
     single /= single.sum()
     uses, different = (np.maximum(total(_CONTEXT, c, len(words) + 1), 1)[before] for c in ("uses", "different"))
-    shared = (np.maximum(total(_PAIR, "uses", len(labelled))[place] - DISCOUNT, 0) + DISCOUNT * different * single[word]) / uses
+    shared = np.maximum(total(_PAIR, "uses", len(word)) - np.float32(DISCOUNT), 0)
+    del totals
+    shared += np.float32(DISCOUNT) * different * single[word]
+    shared /= uses
+    del uses, different
 
-    toxic, ordinary = (np.asarray(counted.column(c)) for c in ("toxic", "ordinary"))
     preceding = [np.bincount(word[n > 0], minlength=len(words)) for n in (toxic, ordinary)]
     alone = likelihood_ratios(*preceding, np.zeros(len(words), np.int64), single[:-1])
+    after = likelihood_ratios(toxic, ordinary, before, shared)
     order = np.argsort(hashes)
-    return Ratios(words, alone, hashes[order], likelihood_ratios(toxic, ordinary, before, shared)[order])
+    return Ratios(words, alone, hashes[order], after[order])
 
 
 def _sample(docs: DataFrame, labels: DataFrame) -> DataFrame:
