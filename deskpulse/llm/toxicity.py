@@ -57,22 +57,10 @@ def text_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return word, before, found.first
 
 
-def _pair(word: np.ndarray, before: np.ndarray) -> np.ndarray:
-    return mix(word + mix(before + _BEFORE))
-
-
-def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Ordinary and toxic documents that hold each pair. A document counts
-    once, so that a text which repeats itself does not outweigh the others."""
-    for batch in slices(batches):
-        word, before, first = text_words(batch.column(1))
-        pair, document = _pair(word, before), np.repeat(np.arange(len(batch), dtype=np.uint64), np.diff(first))
-        own = np.unique(mix(pair + (document + np.uint64(1)) * _BEFORE), return_index=True)[1]
-        toxic = np.asarray(batch.column(0))[document[own].astype(np.int64)]
-        _, at, back = np.unique(pair[own], return_index=True, return_inverse=True)
-        n, n_toxic = np.bincount(back, minlength=len(at)), np.bincount(back, weights=toxic, minlength=len(at)).astype(np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(word[own][at].view(np.int64)), pa.array(before[own][at].view(np.int64)), pa.array(n - n_toxic), pa.array(n_toxic)],
-                                         ["word", "before", "ordinary", "toxic"])
+def _vocabulary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches, text=0):
+        word, before, _ = text_words(batch.column(0))
+        yield pa.RecordBatch.from_arrays([pa.array(np.union1d(word, np.zeros(1, np.uint64)).view(np.int64))], ["word"])  # 0 comes before a first word
 
 
 def _find(wanted: np.ndarray, table: np.ndarray) -> np.ndarray:
@@ -84,13 +72,19 @@ def _find(wanted: np.ndarray, table: np.ndarray) -> np.ndarray:
     return at[back]
 
 
+def _packed(word: np.ndarray, before: np.ndarray) -> np.ndarray:
+    return (word.astype(np.int64) << 32) | before
+
+
 def _pairs(vocabulary):
     """How many documents of a slice hold each pair of a vocabulary's words; a
-    pair is one number, 32 bits for each word. Any other word has the last number."""
+    pair is one number, 32 bits for each word. Any other word has the last number.
+    A document counts once, so that a text which repeats itself does not outweigh
+    the others."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, text=0):
             word, before, first = text_words(batch.column(0))
-            pair = (_find(word, vocabulary.value) << 32) | _find(before, vocabulary.value)
+            pair = _packed(_find(word, vocabulary.value), _find(before, vocabulary.value))
             document = np.repeat(np.arange(1, len(batch) + 1, dtype=np.uint64), np.diff(first))
             own = np.unique(mix(mix(pair.view(np.uint64)) + document * _BEFORE), return_index=True)[1]
             different, n = np.unique(pair[own], return_counts=True)
@@ -137,7 +131,7 @@ def kneser_ney(n: np.ndarray, context: np.ndarray, general: np.ndarray) -> tuple
 @dataclass(frozen=True)
 class Ratios:
     """Log-likelihoods of the toxic model minus those of the ordinary one, for
-    sorted hashes of words and of pairs; 0 for those that neither has seen."""
+    sorted hashes of words and sorted pairs of their numbers; 0 for those that neither has seen."""
 
     words: np.ndarray
     alone: np.ndarray
@@ -146,7 +140,10 @@ class Ratios:
 
     def of(self, word: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each word of a text: alone, and after the word before it."""
-        return np.append(self.alone, 0)[_find(word, self.words)], np.append(self.after, 0)[_find(_pair(word, before), self.pairs)]
+        word, before = _find(word, self.words), _find(before, self.words)
+        at = np.minimum(np.searchsorted(self.pairs, _packed(word, before)), max(len(self.pairs) - 1, 0))
+        known = np.append(self.pairs, -1)[at] == _packed(word, before)
+        return np.append(self.alone, 0)[word], np.where(known, np.append(self.after, 0)[at], 0)
 
 
 def _features(model):
@@ -193,24 +190,21 @@ def likelihood_ratios(toxic: np.ndarray, ordinary: np.ndarray, context: np.ndarr
 def _model(docs: DataFrame, known: DataFrame) -> Ratios:
     """Both models, counted from ``known`` and smoothed over ``docs``."""
     context = docs.sparkSession.sparkContext
-    counted = known.mapInArrow(_counts, "word long, before long, ordinary long, toxic long").groupBy("word", "before").agg(
-        F.sum("ordinary").cast("int").alias("ordinary"), F.sum("toxic").cast("int").alias("toxic")).toArrow()
-    word, before, toxic, ordinary = (np.asarray(counted.column(c)) for c in ("word", "before", "toxic", "ordinary"))
-    del counted  # millions of rows, as are the arrays below
-    word, before = word.view(np.uint64), before.view(np.uint64)
-    words, hashes = np.union1d(np.unique(word), np.unique(before)), _pair(word, before)
-    word, before = (np.searchsorted(words, w).astype(np.int32) for w in (word, before))
-    labelled = (word.astype(np.int64) << 32) | before
-    order = np.argsort(labelled)
-    labelled, hashes, word, before, toxic, ordinary = (a[order] for a in (labelled, hashes, word, before, toxic, ordinary))
-    vocabulary, wanted = context.broadcast(words), context.broadcast(labelled)
+    words = np.sort(np.asarray(known.select("text").mapInArrow(_vocabulary, "word long").distinct().toArrow().column("word")).view(np.uint64))
+    vocabulary = context.broadcast(words)
+    counts = [known.filter(F.col("toxic") == k).select("text").mapInArrow(_pairs(vocabulary), "pair long, n long").withColumn("toxic", F.lit(k)) for k in (0, 1)]
+    counted = counts[0].unionByName(counts[1]).groupBy("pair").agg(*[
+        F.sum(F.when(F.col("toxic") == k, F.col("n")).otherwise(0)).cast("int").alias(name) for k, name in enumerate(("ordinary", "toxic"))]).orderBy("pair").toArrow()
+    labelled, toxic, ordinary = (np.asarray(counted.column(c)) for c in ("pair", "toxic", "ordinary"))
+    del counted  # millions of rows, as are the arrays
+    wanted = context.broadcast(labelled)
     totals = docs.select("text").mapInArrow(_pairs(vocabulary), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).mapInArrow(
         _totals(wanted), "kind int, number long, uses long, different long").groupBy("kind", "number").agg(
         F.sum("uses").alias("uses"), F.sum("different").alias("different")).select(
         F.col("kind").cast("tinyint"), F.col("number").cast("int"), F.col("uses").cast("float"), F.col("different").cast("float")).toArrow()
     vocabulary.destroy()
     wanted.destroy()
-    del labelled, order
+    word, before = (labelled >> 32).astype(np.int32), labelled.astype(np.int32)
 
     def total(kind: int, column: str, size: int) -> np.ndarray:
         out, own = np.zeros(size, np.float32), np.asarray(totals.column("kind")) == kind
@@ -229,9 +223,7 @@ def _model(docs: DataFrame, known: DataFrame) -> Ratios:
 
     preceding = [np.bincount(word[n > 0], minlength=len(words)) for n in (toxic, ordinary)]
     alone = likelihood_ratios(*preceding, np.zeros(len(words), np.int64), single[:-1])
-    after = likelihood_ratios(toxic, ordinary, before, shared)
-    order = np.argsort(hashes)
-    return Ratios(words, alone, hashes[order], after[order])
+    return Ratios(words, alone, labelled, likelihood_ratios(toxic, ordinary, before, shared))
 
 
 def _sample(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -260,7 +252,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     remainder = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4
     labels = labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("toxic").cast("int").alias("toxic")).filter("toxic in (0, 1)").dropDuplicates(["doc_id"])
-    known = _sample(docs, labels.filter(remainder.isin(0, 1)))
+    known = stored(_sample(docs, labels.filter(remainder.isin(0, 1))), "labelled-texts")
     table = spark.sparkContext.broadcast(_model(docs, known))
     features = stored(docs.mapInArrow(_features(table), "doc_id long, " + ", ".join(f"{f} double" for f in _FEATURES)), "toxicity-features")
 
