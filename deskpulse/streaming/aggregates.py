@@ -9,7 +9,7 @@ from deskpulse.functions.status import WAIT_STATUSES
 from deskpulse.plans.kpis import breach_rates_by_tier
 from deskpulse.streaming.batches import read_batches, write_batch
 from deskpulse.streaming.refresh import current_view
-from deskpulse.streaming.source import read_log_stream, run_to_end
+from deskpulse.streaming.source import read_log_stream, run_to_end, start_stateful
 
 
 def _trigger(writer, available_now: bool):
@@ -24,8 +24,7 @@ def hourly_event_counts_stream(log: DataFrame) -> DataFrame:
     Copies of a row are dropped with streaming de-duplication on ``id``; the
     count per (hour, status) is a stateful streaming aggregate. No watermark
     is set: rows are never dropped for lateness, so the id state grows with
-    the log (a RocksDB state store keeps it on local disk and in the
-    checkpoint).
+    the log (on local disk and in the checkpoint).
     """
     rows = log.filter(F.col("event_timestamp").isNotNull()).dropDuplicates(["id"])
     ts = F.col("event_timestamp")
@@ -44,7 +43,7 @@ def start_hourly_event_counts(spark: SparkSession, log_path: str, table: str, ch
         write_batch(batch, table, batch_id)
 
     writer = counts.writeStream.outputMode("complete").foreachBatch(write).option("checkpointLocation", checkpoint)
-    return _trigger(writer, available_now).start()
+    return start_stateful(spark, _trigger(writer, available_now))
 
 
 # --- ticket milestones -------------------------------------------------------------
@@ -70,7 +69,7 @@ def start_ticket_milestones(spark: SparkSession, log_path: str, table: str, chec
         write_batch(batch, table, batch_id)
 
     writer = agg.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
-    return _trigger(writer, available_now).start()
+    return start_stateful(spark, _trigger(writer, available_now))
 
 
 def read_ticket_milestones(spark: SparkSession, table: str) -> DataFrame:

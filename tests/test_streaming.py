@@ -3,18 +3,21 @@ restart and with a batch delivered twice."""
 
 import shutil
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from deskpulse import jobs
 from deskpulse.plans.kpis import breach_rates_by_tier
 from deskpulse.plans.views import EVENT_VIEW_COLUMNS, ticket_view_by_event
-from deskpulse.sources.tables import load_ticket_tables
+from deskpulse.sources.tables import SOURCE_TABLES, load_ticket_tables
 from deskpulse.streaming.aggregates import (
     read_ticket_milestones,
     run_hourly_event_counts,
     start_ticket_milestones,
     tier_breach_counts,
 )
+from deskpulse.streaming.batches import next_batch
 from deskpulse.streaming.refresh import current_view, start_view_refresh
 from deskpulse.streaming.source import run_to_end
 from deskpulse.operators.timeline import ticket_milestones
@@ -71,3 +74,18 @@ def test_milestones_and_hourly_counts_stream(spark, data_root, tmp_path):
                           "status").agg(F.count(F.lit(1)).alias("events"))
     assert _rows(counts) == _rows(expected)
     assert len(slices) == 3
+
+
+@pytest.mark.parametrize("job, stored", [
+    ("stream_hourly_event_counts", "table"),
+])
+def test_waiting_files_share_a_batch(spark, data_root, tmp_path, monkeypatch, job, stored):
+    """The number of batches must not grow with the number of files that the log was cut into."""
+    folder = str(tmp_path / "tables")
+    for name in SOURCE_TABLES:
+        table = spark.read.parquet(f"{data_root}/sf0.001/{name}.parquet")
+        table.repartition(5 if name == "issue_timeline" else 1).write.parquet(f"{folder}/{name}.parquet")
+    store = str(tmp_path / "store")
+    monkeypatch.setattr(jobs, "_stream_paths", lambda spark, name: (store, f"{store}/_checkpoint"))
+    assert getattr(jobs, job)(spark, folder).count() > 0
+    assert next_batch(spark, f"{store}/{stored}") == 1
