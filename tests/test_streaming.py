@@ -82,6 +82,7 @@ def test_milestones_and_hourly_counts_stream(spark, data_root, tmp_path):
     ("stream_overdue_waits", "alerts"),
     ("stream_ticket_milestones", "table"),
     ("stream_tier_breach_counts", "changes"),
+    ("ticket_view_refresh", "changes"),
 ])
 def test_waiting_files_share_a_batch(spark, data_root, tmp_path, monkeypatch, job, stored):
     """The number of batches must not grow with the number of files that the log was cut into."""
