@@ -74,11 +74,9 @@ def start_ticket_milestones(spark: SparkSession, log_path: str, table: str, chec
 
 def read_ticket_milestones(spark: SparkSession, table: str) -> DataFrame:
     """The stored milestones: each ticket's row from its latest update."""
-    upd = read_batches(spark, table)
-    latest = upd.groupBy("issue_tracker").agg(F.max("batch").alias("_b"))
-    cur = upd.join(latest, (upd["issue_tracker"] == latest["issue_tracker"]) & (upd["batch"] == latest["_b"]),
-                   "left_semi")
-    return cur.select("issue_tracker", "open_time", "resolved_time", "closed_time")
+    milestones = ["open_time", "resolved_time", "closed_time"]
+    latest = read_batches(spark, table).groupBy("issue_tracker").agg(F.max(F.struct("batch", *milestones)).alias("_latest"))
+    return latest.select("issue_tracker", *[f"_latest.{m}" for m in milestones])
 
 
 # --- results derived from the refreshed view -------------------------------------------
