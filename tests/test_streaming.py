@@ -2,6 +2,7 @@
 restart and with a batch delivered twice."""
 
 import shutil
+from datetime import datetime
 
 import pytest
 from pyspark.sql import Window
@@ -94,3 +95,37 @@ def test_waiting_files_share_a_batch(spark, data_root, tmp_path, monkeypatch, jo
     monkeypatch.setattr(jobs, "_stream_paths", lambda spark, name: (store, f"{store}/_checkpoint"))
     assert getattr(jobs, job)(spark, folder).count() > 0
     assert next_batch(spark, f"{store}/{stored}") == 1
+
+
+def _log_rows(spark, *rows):
+    """Made-up log rows: (id, ticket, status, minute)."""
+    return spark.createDataFrame(
+        [(i, ticket, "T1", status, datetime(2024, 1, 1, 8, minute)) for i, ticket, status, minute in rows],
+        "id long, issue_tracker long, escalation_level string, status string, event_timestamp timestamp_ntz",
+    ).selectExpr(
+        "*", "cast(null as timestamp_ntz) first_response_timestamp",
+        "cast(null as timestamp_ntz) resolution_timestamp", "cast(null as long) assigned_by", "cast(null as long) assigned_to",
+        "cast(null as long) resolved_by", "event_timestamp created_at")
+
+
+@pytest.fixture
+def answered_later(spark, data_root, tmp_path):
+    """A stored view after two batches: the second answers a wait of the first and repeats an event without a ticket."""
+    files, store = str(tmp_path / "log"), str(tmp_path / "store")
+    _log_rows(spark, (1, 7, "OPEN", 0), (2, 8, "OPEN", 1), (3, None, "OPEN", 2)).repartition(3).write.parquet(f"{files}/a")
+    tables = load_ticket_tables(spark, f"{data_root}/sf0.001")
+    run_to_end(start_view_refresh(spark, f"{files}/*", tables, store, str(tmp_path / "ckpt"), n_buckets=2))
+    _log_rows(spark, (4, 7, "IN_PROGRESS", 5), (3, None, "OPEN", 2)).coalesce(1).write.parquet(f"{files}/b")
+    run_to_end(start_view_refresh(spark, f"{files}/*", tables, store, str(tmp_path / "ckpt"), n_buckets=2))
+    return store
+
+
+def test_each_event_is_current_once(spark, answered_later):
+    view = current_view(spark, answered_later).select("event_id", "frt_seconds")
+    assert sorted(view.collect()) == [(1, 300), (2, None), (3, None), (4, None)]
+
+
+def test_a_batch_keeps_one_file_for_each_small_bucket(spark, answered_later):
+    """Every later batch opens these files again."""
+    files = spark.read.parquet(f"{answered_later}/received").filter("batch = 0").select(F.input_file_name(), "bucket").distinct()
+    assert files.count() == files.select("bucket").distinct().count()
