@@ -13,6 +13,7 @@ from deskpulse.plans.kpis import breach_rates_by_tier
 from deskpulse.plans.views import EVENT_VIEW_COLUMNS, ticket_view_by_event
 from deskpulse.sources.tables import SOURCE_TABLES, load_ticket_tables
 from deskpulse.streaming.aggregates import (
+    open_waits,
     read_ticket_milestones,
     run_hourly_event_counts,
     start_ticket_milestones,
@@ -129,3 +130,7 @@ def test_a_batch_keeps_one_file_for_each_small_bucket(spark, answered_later):
     """Every later batch opens these files again."""
     files = spark.read.parquet(f"{answered_later}/received").filter("batch = 0").select(F.input_file_name(), "bucket").distinct()
     assert files.count() == files.select("bucket").distinct().count()
+
+
+def test_open_waits_end_with_a_later_answer(spark, answered_later):
+    assert sorted(r["event_id"] for r in open_waits(spark, answered_later).collect()) == [2, 3]
