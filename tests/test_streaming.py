@@ -134,3 +134,7 @@ def test_a_batch_keeps_one_file_for_each_small_bucket(spark, answered_later):
 
 def test_open_waits_end_with_a_later_answer(spark, answered_later):
     assert sorted(r["event_id"] for r in open_waits(spark, answered_later).collect()) == [2, 3]
+
+
+def test_tier_counts_take_each_event_once(spark, answered_later):
+    assert [(r["escalation_level"], r["tier_events"]) for r in tier_breach_counts(spark, answered_later).collect()] == [("T1", 3)]
