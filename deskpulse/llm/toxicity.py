@@ -39,6 +39,8 @@ _APART = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]
 _PLAIN = np.arange(256, dtype=np.uint8)
 _PLAIN[[b for b in range(128) if not chr(b).isalnum()]] = 32
 _BEFORE = np.uint64(0xD6E8FEB86659FD93)
+#: Numbers in a row when the uses of words and pairs are added up.
+_PART = 1024
 _FEATURES = [f"{kind}_{part}" for kind in ("words", "pairs") for part in ("all", *MOST_TOXIC)]
 
 
@@ -76,44 +78,80 @@ def _packed(word: np.ndarray, before: np.ndarray) -> np.ndarray:
     return (word.astype(np.int64) << 32) | before
 
 
+def _slice_pairs(texts: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of a vocabulary's words in some texts and how many documents
+    hold each; a pair is one number, 32 bits for each word. Any other word has the
+    last number. A document counts once, so that a text which repeats itself does
+    not outweigh the others."""
+    word, before, first = text_words(texts)
+    pair = _packed(_find(word, vocabulary), _find(before, vocabulary))
+    document = np.repeat(np.arange(1, len(texts) + 1, dtype=np.uint64), np.diff(first))
+    own = np.unique(mix(mix(pair.view(np.uint64)) + document * _BEFORE), return_index=True)[1]
+    return np.unique(pair[own], return_counts=True)
+
+
 def _pairs(vocabulary):
-    """How many documents of a slice hold each pair of a vocabulary's words; a
-    pair is one number, 32 bits for each word. Any other word has the last number.
-    A document counts once, so that a text which repeats itself does not outweigh
-    the others."""
+    """How many documents of a slice hold each pair."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, text=0):
-            word, before, first = text_words(batch.column(0))
-            pair = _packed(_find(word, vocabulary.value), _find(before, vocabulary.value))
-            document = np.repeat(np.arange(1, len(batch) + 1, dtype=np.uint64), np.diff(first))
-            own = np.unique(mix(mix(pair.view(np.uint64)) + document * _BEFORE), return_index=True)[1]
-            different, n = np.unique(pair[own], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(different), pa.array(n)], ["pair", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in _slice_pairs(batch.column(0), vocabulary.value)], ["pair", "n"])
 
     return run
 
 
-_WORD, _CONTEXT, _PAIR = range(3)
+def _known(pair: np.ndarray, labelled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each pair stands among the labelled ones, and whether it is one."""
+    at = np.searchsorted(labelled, pair)
+    return at, np.append(labelled, -1)[at] == pair
 
 
-def _totals(labelled):
-    """From the documents that hold each pair of the corpus: for each word, the
-    different words before it; for each word that comes before another, its
-    uses and the different words after it; and the uses of the labelled pairs."""
+def _uses(vocabulary, labelled):
+    """The uses of each labelled pair, then those of each word before another, in
+    all documents of a task: one long row of numbers, cut into parts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            pair, n = np.asarray(batch.column(0)), np.asarray(batch.column(1))
-            at = np.searchsorted(labelled.value, pair)
-            known = np.append(labelled.value, -1)[at] == pair
-            for kind, number, uses in ((_WORD, pair >> 32, n), (_CONTEXT, pair & 0xFFFFFFFF, n), (_PAIR, at[known], n[known])):
-                own, back, different = np.unique(number, return_inverse=True, return_counts=True)
-                sums = np.bincount(back, weights=uses, minlength=len(own)).astype(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(own), kind, np.int32)), pa.array(own), pa.array(sums), pa.array(different)],
-                                                 ["kind", "number", "uses", "different"])
+        pairs, words = len(labelled.value), len(vocabulary.value) + 1
+        uses = np.zeros(-(-(pairs + words) // _PART) * _PART, np.uint32)
+        for batch in slices(batches, text=0):
+            pair, n = _slice_pairs(batch.column(0), vocabulary.value)
+            at, known = _known(pair, labelled.value)
+            uses[at[known]] += n[known].astype(np.uint32)
+            uses[pairs:pairs + words] += np.bincount(pair & 0xFFFFFFFF, weights=n, minlength=words).astype(np.uint32)
+        parts = uses.reshape(-1, _PART)
+        some = np.flatnonzero(parts.any(axis=1))
+        yield pa.RecordBatch.from_arrays([pa.array(some.astype(np.int32)), pa.array([parts[i].tobytes() for i in some], pa.binary())], ["part", "uses"])
 
     return run
 
 
+def _added(parts: pa.Table) -> pa.Table:
+    """The sum of one part over all tasks."""
+    total = sum(np.frombuffer(own.as_py(), np.uint32).astype(np.int64) for own in parts.column("uses"))
+    return pa.table({"part": parts.column("part")[:1], "uses": pa.array([total.tobytes()], pa.binary())})
+
+
+def _other_pairs(vocabulary, labelled):
+    """The pairs of a slice that no labelled document has."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, text=0):
+            word, before, _ = text_words(batch.column(0))
+            pair = np.unique(_packed(_find(word, vocabulary.value), _find(before, vocabulary.value)))
+            yield pa.RecordBatch.from_arrays([pa.array(pair[~_known(pair, labelled.value)[1]])], ["pair"])
+
+    return run
+
+
+_WORD, _CONTEXT = range(2)
+
+
+def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From different pairs: the number of them for each word and for each word before another."""
+    for batch in batches:
+        pair = np.asarray(batch.column(0))
+        for kind, number in ((_WORD, pair >> 32), (_CONTEXT, pair & 0xFFFFFFFF)):
+            own, different = np.unique(number, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(own), kind, np.int32)), pa.array(own), pa.array(different)], ["kind", "number", "different"])
+
+
 def kneser_ney(n: np.ndarray, context: np.ndarray, general: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Probabilities of words after their contexts: counts ``n`` less a
     discount, which is handed on in proportion to the ``general`` probabilities.
@@ -198,28 +236,33 @@ def _model(docs: DataFrame, known: DataFrame) -> Ratios:
     labelled, toxic, ordinary = (np.asarray(counted.column(c)) for c in ("pair", "toxic", "ordinary"))
     del counted  # millions of rows, as are the arrays
     wanted = context.broadcast(labelled)
-    totals = docs.select("text").mapInArrow(_pairs(vocabulary), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).mapInArrow(
-        _totals(wanted), "kind int, number long, uses long, different long").groupBy("kind", "number").agg(
-        F.sum("uses").alias("uses"), F.sum("different").alias("different")).select(
-        F.col("kind").cast("tinyint"), F.col("number").cast("int"), F.col("uses").cast("float"), F.col("different").cast("float")).toArrow()
+    # Labelled pairs are the frequent ones. Each task adds up its own, so only the others are dealt out one by one.
+    texts, size = docs.select("text"), len(words) + 1
+    parts = texts.mapInArrow(_uses(vocabulary, wanted), "part int, uses binary").groupBy("part").applyInArrow(_added, "part int, uses binary").toArrow()
+    uses = np.zeros((-(-(len(labelled) + size) // _PART), _PART), np.float32)
+    for part, own in zip(parts.column("part").to_pylist(), parts.column("uses")):
+        uses[part] = np.frombuffer(own.as_py(), np.int64)
+    uses = uses.ravel()
+    del parts
+    others = texts.mapInArrow(_other_pairs(vocabulary, wanted), "pair long").distinct().mapInArrow(
+        _neighbours, "kind int, number long, different long").groupBy("kind", "number").agg(F.sum("different").alias("different")).select(
+        F.col("kind").cast("tinyint"), F.col("number").cast("int"), F.col("different").cast("int")).toArrow()
     vocabulary.destroy()
     wanted.destroy()
     word, before = (labelled >> 32).astype(np.int32), labelled.astype(np.int32)
 
-    def total(kind: int, column: str, size: int) -> np.ndarray:
-        out, own = np.zeros(size, np.float32), np.asarray(totals.column("kind")) == kind
-        out[np.asarray(totals.column("number"))[own]] = np.asarray(totals.column(column))[own]
-        return out
+    def neighbours(kind: int, labelled_words: np.ndarray) -> np.ndarray:
+        out, own = np.bincount(labelled_words, minlength=size), np.asarray(others.column("kind")) == kind
+        out[np.asarray(others.column("number"))[own]] += np.asarray(others.column("different"))[own]
+        return out.astype(np.float32)
 
     # The shared part: a Kneser-Ney model of all documents, for the labelled pairs.
-    single = total(_WORD, "different", len(words) + 1) + 1
+    single = neighbours(_WORD, word) + 1
     single /= single.sum()
-    uses, different = (np.maximum(total(_CONTEXT, c, len(words) + 1), 1)[before] for c in ("uses", "different"))
-    shared = np.maximum(total(_PAIR, "uses", len(word)) - np.float32(DISCOUNT), 0)
-    del totals
-    shared += np.float32(DISCOUNT) * different * single[word]
-    shared /= uses
-    del uses, different
+    shared = np.maximum(uses[:len(labelled)] - np.float32(DISCOUNT), 0)
+    shared += np.float32(DISCOUNT) * np.maximum(neighbours(_CONTEXT, before), 1)[before] * single[word]
+    shared /= np.maximum(uses[len(labelled):len(labelled) + size], 1)[before]
+    del others, uses
 
     preceding = [np.bincount(word[n > 0], minlength=len(words)) for n in (toxic, ordinary)]
     alone = likelihood_ratios(*preceding, np.zeros(len(words), np.int64), single[:-1])

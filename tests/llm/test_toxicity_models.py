@@ -3,11 +3,12 @@
 import math
 import random
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
 
-from deskpulse.llm.toxicity import DISCOUNT, _model, kneser_ney, text_words
+from deskpulse.llm.toxicity import DISCOUNT, _model, _other_pairs, _slice_pairs, _uses, kneser_ney, text_words
 
 
 def test_probabilities_after_a_context_add_up_to_one():
@@ -63,3 +64,16 @@ def test_models_equal_plain_python(spark):
         hashed = text_words(pa.array([f"{first} {word}"]))
         got = [float(v[-1]) for v in model.of(hashed[0], hashed[1])]
         assert np.allclose(got, [alone[word], after[first, word]], atol=1e-5), (first, word)
+
+
+def test_labelled_pairs_are_added_up_within_a_task():
+    """However many slices a task reads, it hands on one sum of them and only the other pairs one by one."""
+    known, other = pa.array(["red stone river"]), pa.array(["river red"])
+    vocabulary = np.unique(np.append(text_words(known)[0], np.uint64(0)))
+    labelled = _slice_pairs(known, vocabulary)[0]
+    sent = [SimpleNamespace(value=vocabulary), SimpleNamespace(value=labelled)]
+    batches = [pa.RecordBatch.from_arrays([texts], ["text"]) for texts in (known, other, known)]
+    (part,) = _uses(*sent)(iter(batches))
+    assert len(part) == 1
+    assert np.frombuffer(part.column(1)[0].as_py(), np.uint32)[:3].tolist() == [2, 2, 2]
+    assert [len(b) for b in _other_pairs(*sent)(iter(batches))] == [0, 2, 0]
