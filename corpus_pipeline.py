@@ -21,9 +21,12 @@ from deskpulse.llm.ngram_join import near_duplicate_groups
 from deskpulse.llm.personal_data import redacted
 from deskpulse.llm.quality_rules import quality_verdicts
 from deskpulse.llm.storage import stored
+from deskpulse.operators.broadcast import bounded_broadcast
 
 
 _KEY = "_row_key"
+#: Rejected rows whose keys are sent to all tasks; with more, the documents are shuffled.
+SENT_KEYS = 2_000_000
 
 
 def _rejecting(docs: DataFrame, rejected: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -31,6 +34,7 @@ def _rejecting(docs: DataFrame, rejected: Callable[[DataFrame], DataFrame]) -> D
     The keyed rows are stored, since a recomputed task could number them anew."""
     rows = stored(docs.withColumn(_KEY, F.monotonically_increasing_id()), "keyed-rows")
     gone = rejected(rows.withColumn("doc_id", F.col(_KEY)).drop(_KEY)).select(F.col("doc_id").alias(_KEY))
+    gone = bounded_broadcast(stored(gone.distinct(), "rejected"), SENT_KEYS)
     return rows.join(gone, _KEY, "left_anti").select(*docs.columns)
 
 

@@ -44,3 +44,15 @@ def test_stages_on_an_empty_table(spark, folder):
     docs = spark.createDataFrame([], SCHEMA)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, folder).count() == 0
+
+
+def test_few_rejected_rows_move_no_documents(spark, folder, capsys):
+    docs = spark.createDataFrame([(i, _prose(i), "en", "a", 1) for i in range(5)], SCHEMA)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        corpus_pipeline.keep_uncontaminated(spark, docs, folder).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
