@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskpulse.functions.status import WAIT_STATUSES
+from deskpulse.functions.status import WAIT_STATUSES, is_response, is_wait
 from deskpulse.plans.kpis import breach_rates_by_tier
 from deskpulse.streaming.batches import read_batches, write_batch
 from deskpulse.streaming.refresh import current_view
@@ -79,6 +79,42 @@ def read_ticket_milestones(spark: SparkSession, table: str) -> DataFrame:
     return latest.select("issue_tracker", *[f"_latest.{m}" for m in milestones])
 
 
+# --- open waits -------------------------------------------------------------------------
+
+def _unanswered(waits: DataFrame, answers: DataFrame) -> DataFrame:
+    """A wait is open unless its ticket and tier have a response at or after it,
+    so only their latest response matters. Waits without a ticket, tier or time stay open."""
+    found = waits.join(answers, ["issue_tracker", "escalation_level"], "left")
+    return found.filter(F.coalesce(F.col("event_timestamp") > F.col("answered"), F.lit(True))).drop("answered")
+
+
+def _latest(responses: DataFrame) -> DataFrame:
+    return responses.groupBy("issue_tracker", "escalation_level").agg(F.max("event_timestamp").alias("answered"))
+
+
+def start_open_waits(spark: SparkSession, log_path: str, table: str, checkpoint: str,
+                     available_now: bool = True, max_files_per_trigger: int | None = None):
+    """Keep the waits that their own batch leaves open, and each batch's latest
+    response per ticket and tier (rows without an ``event_id``), which may
+    answer waits of any other batch. No batch reads an earlier one again."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select(F.col("id").alias("event_id"), "issue_tracker", "escalation_level", "status", "event_timestamp")
+        answers = _latest(rows.filter(is_response("status")))
+        still_open = _unanswered(rows.filter(is_wait("status")).drop("status"), answers)
+        write_batch(still_open.unionByName(answers.withColumnRenamed("answered", "event_timestamp"), allowMissingColumns=True), table, batch_id)
+
+    writer = read_log_stream(spark, log_path, max_files_per_trigger).writeStream.foreachBatch(write)
+    return _trigger(writer.option("checkpointLocation", checkpoint), available_now).start()
+
+
+def read_open_waits(spark: SparkSession, table: str) -> DataFrame:
+    """The waits that no batch has answered, each event once."""
+    rows = read_batches(spark, table)
+    waits = rows.filter(F.col("event_id").isNotNull()).dropDuplicates(["event_id"])
+    return _unanswered(waits, _latest(rows.filter(F.col("event_id").isNull()))).select(
+        "event_id", "issue_tracker", "escalation_level", "event_timestamp")
+
+
 # --- results derived from the refreshed view -------------------------------------------
 
 def tier_breach_counts(spark: SparkSession, store: str) -> DataFrame:

@@ -138,3 +138,17 @@ def test_open_waits_end_with_a_later_answer(spark, answered_later):
 
 def test_tier_counts_take_each_event_once(spark, answered_later):
     assert [(r["escalation_level"], r["tier_events"]) for r in tier_breach_counts(spark, answered_later).collect()] == [("T1", 3)]
+
+
+def test_open_waits_need_the_log_only(spark, tmp_path, monkeypatch):
+    """Answers count whether they arrive before, with or after their wait."""
+    folder, store = str(tmp_path / "tables"), str(tmp_path / "store")
+    monkeypatch.setattr(jobs, "_stream_paths", lambda spark, name: (store, f"{store}/_checkpoint"))
+    batches = [
+        [(1, 7, "OPEN", 0), (2, 8, "OPEN", 1), (3, None, "OPEN", 2), (4, 9, "IN_PROGRESS", 9), (5, 6, "OPEN", 3), (6, 6, "IN_PROGRESS", 3)],
+        [(7, 7, "IN_PROGRESS", 5), (3, None, "OPEN", 2), (8, 9, "OPEN", 8), (9, 9, "TRIAGE", 10), (1, 7, "OPEN", 0), (10, 8, "RESOLVED", 4)],
+    ]
+    for i, rows in enumerate(batches):
+        _log_rows(spark, *rows).coalesce(1).write.parquet(f"{folder}/issue_timeline.parquet{i}")
+        found = jobs.stream_open_waits(spark, folder)
+        assert sorted(r["event_id"] for r in found.collect()) == ([1, 2, 3], [2, 3, 9])[i]
