@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from deskpulse.functions.status import WAIT_STATUSES, is_response, is_wait
 from deskpulse.plans.kpis import breach_rates_by_tier
+from deskpulse.plans.views import log_of_waits, wait_breaches
+from deskpulse.sources.tables import TicketTables
 from deskpulse.streaming.batches import read_batches, write_batch
-from deskpulse.streaming.refresh import current_view
+from deskpulse.streaming.refresh import current_view, start_view_refresh
 from deskpulse.streaming.source import read_log_stream, run_to_end, start_stateful
 
 
@@ -117,6 +119,12 @@ def read_open_waits(spark: SparkSession, table: str) -> DataFrame:
 
 # --- results derived from the refreshed view -------------------------------------------
 
+def start_wait_breaches(spark: SparkSession, log_path: str, dims: TicketTables, store: str, checkpoint: str, **options):
+    """Refresh a view of waits and their breaches only, which is all that
+    :func:`tier_breach_counts` reads."""
+    return start_view_refresh(spark, log_path, dims, store, checkpoint, view=wait_breaches, needed=log_of_waits, **options)
+
+
 def tier_breach_counts(spark: SparkSession, store: str) -> DataFrame:
     """Breach counts and rates per tier over the refreshed view."""
     return breach_rates_by_tier(current_view(spark, store))

@@ -9,6 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from deskpulse import jobs
+from deskpulse.functions.status import WAIT_STATUSES
 from deskpulse.plans.kpis import breach_rates_by_tier
 from deskpulse.plans.views import EVENT_VIEW_COLUMNS, ticket_view_by_event
 from deskpulse.sources.tables import SOURCE_TABLES, load_ticket_tables
@@ -152,3 +153,13 @@ def test_open_waits_need_the_log_only(spark, tmp_path, monkeypatch):
         _log_rows(spark, *rows).coalesce(1).write.parquet(f"{folder}/issue_timeline.parquet{i}")
         found = jobs.stream_open_waits(spark, folder)
         assert sorted(r["event_id"] for r in found.collect()) == ([1, 2, 3], [2, 3, 9])[i]
+
+
+def test_breach_counts_store_no_other_details(spark, data_root, tmp_path, monkeypatch):
+    folder, store = f"{data_root}/sf0.001", str(tmp_path / "store")
+    monkeypatch.setattr(jobs, "_stream_paths", lambda spark, name: (store, f"{store}/_checkpoint"))
+    found = jobs.stream_tier_breach_counts_at(spark, _slices(spark, folder, str(tmp_path / "log"))[0][:-1] + "*/*.parquet", folder, files_per_batch=1)
+    assert _rows(found) == _rows(breach_rates_by_tier(ticket_view_by_event(load_ticket_tables(spark, folder))))
+    stored = spark.read.parquet(f"{store}/changes")
+    assert "issue_title" not in stored.columns
+    assert {r[0] for r in stored.select("timeline_status").distinct().collect()} <= set(WAIT_STATUSES)
