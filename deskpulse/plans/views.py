@@ -11,7 +11,7 @@ the faithful view would weigh tied events several times.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskpulse.functions.status import breach_flag, is_response, is_wait, tier_label
@@ -19,7 +19,7 @@ from deskpulse.functions.timeutil import seconds_between
 from deskpulse.operators.asof import DEFAULT_BUCKET_SECONDS
 from deskpulse.operators.enrich import agent_directory, attach_role_agents, match_structs, sla_allowances, ticket_details
 from deskpulse.operators.broadcast import bounded_broadcast
-from deskpulse.operators.timeline import dedupe_log, event_timeline, events_with_next_response
+from deskpulse.operators.timeline import event_timeline, events_with_next_response
 from deskpulse.sources.tables import TicketTables
 
 VIEW_COLUMNS = (
@@ -36,8 +36,7 @@ VIEW_COLUMNS = (
 EVENT_VIEW_COLUMNS = ("event_id",) + VIEW_COLUMNS + ("sla_seconds",)
 
 
-def _timeline_with_details(tables: TicketTables, bucket_seconds: int) -> DataFrame:
-    tl = event_timeline(tables.issue_timeline, bucket_seconds)
+def _with_details(tl: DataFrame, tables: TicketTables) -> DataFrame:
     details = ticket_details(tables.issue_tracker, tables.service_level_agreement, tables.schools, tables.users)
     return tl.join(details, tl["issue_tracker"] == details["_ticket_id"], "left")
 
@@ -82,7 +81,7 @@ def ticket_view_by_event(
     ``stored_tier`` (the tier as logged, NULL kept) and
     ``next_in_progress_ts`` (when the event was next answered).
     """
-    base = _timeline_with_details(tables, bucket_seconds)
+    base = _with_details(event_timeline(tables.issue_timeline, bucket_seconds), tables)
     with_agents = attach_role_agents(base, agent_directory(tables.customer_support_agents, tables.users))
     use_rb = F.col("rb_agent_id").isNotNull()
 
@@ -129,26 +128,18 @@ def ticket_view(
     each supplying ``assigned_by``, ``assigned_to`` and ``resolved_by`` (one
     all-NULL row when ticket or timestamp is NULL), times a agents whose id
     equals that row's ``assigned_to`` or ``resolved_by`` (one NULL agent when
-    none does). Ties at one instant are few per ticket, so the product is
-    produced by an equi-join on (ticket, timestamp), never a cross join.
+    none does). The timeline is already dealt out by ticket, so tied events find
+    each other there, and rows with all their details are not shuffled again.
 
     ``with_created=True`` appends ``ticket_created_at`` and the raw order
     keys ``_order_ticket`` / ``_order_ts`` used by exports.
     """
-    base = _timeline_with_details(tables, bucket_seconds).drop("assigned_by", "assigned_to", "resolved_by")
-    assignments = (
-        dedupe_log(tables.issue_timeline)
-        .filter(F.col("issue_tracker").isNotNull() & F.col("event_timestamp").isNotNull())
-        .select(
-            F.col("issue_tracker").alias("_a_ticket"), F.col("event_timestamp").alias("_a_ts"),
-            "assigned_by", "assigned_to", "resolved_by",
-        )
-    )
-    rows = base.join(
-        assignments,
-        (base["issue_tracker"] == assignments["_a_ticket"]) & (base["event_timestamp"] == assignments["_a_ts"]),
-        "left",
-    )
+    assignment = ["assigned_by", "assigned_to", "resolved_by"]
+    placed = F.col("issue_tracker").isNotNull() & F.col("event_timestamp").isNotNull()
+    at_once = Window.partitionBy("issue_tracker", "event_timestamp")
+    tl = event_timeline(tables.issue_timeline, bucket_seconds).withColumn(
+        "_assignments", F.collect_list(F.when(placed, F.struct(*assignment))).over(at_once)).drop(*assignment)
+    rows = _with_details(tl, tables).withColumn("_assignment", F.explode_outer("_assignments")).select("*", "_assignment.*")
     with_agents = attach_role_agents(rows, agent_directory(tables.customer_support_agents, tables.users))
     same = F.col("to_agent_id") == F.col("rb_agent_id")
     matches = F.when(same, F.array(match_structs("to_", "both"))).otherwise(

@@ -1,5 +1,7 @@
 """Plan checks: the views run as native joins, windows and aggregates."""
 
+import re
+
 from deskpulse.plans.views import ticket_view, ticket_view_by_event
 from deskpulse.sources.tables import load_ticket_tables
 
@@ -33,3 +35,13 @@ def test_scans_read_only_needed_columns(spark, data_root):
     scans = _scanned_columns(jobs.work_durations(spark, f"{data_root}/sf0.001"))
     assert scans == [sorted(["id", "issue_tracker", "escalation_level", "status", "event_timestamp",
                              "resolution_timestamp"])]
+
+
+def test_ticket_view_does_not_shuffle_detailed_rows_again(spark, data_root):
+    """Tied events meet where the timeline lies; only a join by instant would deal out both columns."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = ticket_view(load_ticket_tables(spark, f"{data_root}/sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert not re.search(r"hashpartitioning\(\w+#\d+L?, event_timestamp#", plan) and "Window" in plan
