@@ -41,6 +41,8 @@ _PLAIN[[b for b in range(128) if not chr(b).isalnum()]] = 32
 _BEFORE = np.uint64(0xD6E8FEB86659FD93)
 #: Numbers in a row when the uses of words and pairs are added up.
 _PART = 1024
+#: Labelled pairs that the models are computed for at once.
+_PAIRS_AT_ONCE = 1 << 18
 _FEATURES = [f"{kind}_{part}" for kind in ("words", "pairs") for part in ("all", *MOST_TOXIC)]
 
 
@@ -126,7 +128,7 @@ def _uses(vocabulary, labelled):
 def _added(parts: pa.Table) -> pa.Table:
     """The sum of one part over all tasks."""
     total = sum(np.frombuffer(own.as_py(), np.uint32).astype(np.int64) for own in parts.column("uses"))
-    return pa.table({"part": parts.column("part")[:1], "uses": pa.array([total.tobytes()], pa.binary())})
+    return pa.table({"part": parts.column("part")[:1], "uses": pa.array([total.astype(np.float32).tobytes()], pa.binary())})
 
 
 def _other_pairs(vocabulary, labelled):
@@ -152,14 +154,28 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(np.full(len(own), kind, np.int32)), pa.array(own), pa.array(different)], ["kind", "number", "different"])
 
 
-def kneser_ney(n: np.ndarray, context: np.ndarray, general: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _parts(n: int) -> Iterator[slice]:
+    return (slice(i, i + _PAIRS_AT_ONCE) for i in range(0, n, _PAIRS_AT_ONCE))
+
+
+def _contexts(n: np.ndarray, context: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The share of each context that its discounts leave to the general model, and its uses."""
+    uses, different = np.zeros((2, int(context.max(initial=-1)) + 1))
+    for part in _parts(len(n)):
+        for total, weights in ((uses, n[part]), (different, n[part] > 0)):
+            total += np.bincount(context[part], weights=weights, minlength=len(total))
+    uses, different = uses.astype(np.float32), different.astype(np.float32)
+    return np.where(uses > 0, DISCOUNT * different / np.maximum(uses, 1), np.float32(1)), uses
+
+
+def kneser_ney(n: np.ndarray, context: np.ndarray, general: np.ndarray, contexts: tuple[np.ndarray, np.ndarray] | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Probabilities of words after their contexts: counts ``n`` less a
     discount, which is handed on in proportion to the ``general`` probabilities.
 
-    ``context`` numbers the context of each count. Also returns what each word
-    would get had it never been seen there."""
-    uses, different = (np.bincount(context, weights=w).astype(np.float32) for w in (n, n > 0))
-    left = np.where(uses > 0, DISCOUNT * different / np.maximum(uses, 1), np.float32(1))
+    ``context`` numbers the context of each count. If these are only a part of
+    all counts, ``contexts`` describes the contexts over all. Also returns what
+    each word would get had it never been seen there."""
+    left, uses = contexts or _contexts(n, context)
     unseen = left[context] * general
     found = np.maximum(n - np.float32(DISCOUNT), 0) / np.maximum(uses, 1)[context]
     found += unseen
@@ -219,9 +235,11 @@ def likelihood_ratios(toxic: np.ndarray, ordinary: np.ndarray, context: np.ndarr
     has, not on the text, and would otherwise speak for the smaller class."""
     out = np.zeros(len(general), np.float32)
     for sign, n in ((1, toxic), (-1, ordinary)):
-        found, unseen = kneser_ney(n, context, general)
-        found /= unseen
-        out += sign * np.log(found, out=found)
+        contexts = _contexts(n, context)
+        for part in _parts(len(n)):
+            found, unseen = kneser_ney(n[part], context[part], general[part], contexts)
+            found /= unseen
+            out[part] += sign * np.log(found, out=found)
     return out
 
 
@@ -235,13 +253,14 @@ def _model(docs: DataFrame, known: DataFrame) -> Ratios:
         F.sum(F.when(F.col("toxic") == k, F.col("n")).otherwise(0)).cast("int").alias(name) for k, name in enumerate(("ordinary", "toxic"))]).orderBy("pair").toArrow()
     labelled, toxic, ordinary = (np.asarray(counted.column(c)) for c in ("pair", "toxic", "ordinary"))
     del counted  # millions of rows, as are the arrays
+    pa.default_memory_pool().release_unused()
     wanted = context.broadcast(labelled)
     # Labelled pairs are the frequent ones. Each task adds up its own, so only the others are dealt out one by one.
     texts, size = docs.select("text"), len(words) + 1
     parts = texts.mapInArrow(_uses(vocabulary, wanted), "part int, uses binary").groupBy("part").applyInArrow(_added, "part int, uses binary").toArrow()
     uses = np.zeros((-(-(len(labelled) + size) // _PART), _PART), np.float32)
     for part, own in zip(parts.column("part").to_pylist(), parts.column("uses")):
-        uses[part] = np.frombuffer(own.as_py(), np.int64)
+        uses[part] = np.frombuffer(own.as_py(), np.float32)
     uses = uses.ravel()
     del parts
     others = texts.mapInArrow(_other_pairs(vocabulary, wanted), "pair long").distinct().mapInArrow(
@@ -259,12 +278,16 @@ def _model(docs: DataFrame, known: DataFrame) -> Ratios:
     # The shared part: a Kneser-Ney model of all documents, for the labelled pairs.
     single = neighbours(_WORD, word) + 1
     single /= single.sum()
-    shared = np.maximum(uses[:len(labelled)] - np.float32(DISCOUNT), 0)
-    shared += np.float32(DISCOUNT) * np.maximum(neighbours(_CONTEXT, before), 1)[before] * single[word]
-    shared /= np.maximum(uses[len(labelled):len(labelled) + size], 1)[before]
-    del others, uses
-
+    different = np.maximum(neighbours(_CONTEXT, before), 1)
+    shared, all_uses = uses[:len(labelled)], np.maximum(uses[len(labelled):len(labelled) + size], 1)
+    for part in _parts(len(labelled)):
+        own = np.maximum(shared[part] - np.float32(DISCOUNT), 0)
+        own += np.float32(DISCOUNT) * different[before[part]] * single[word[part]]
+        shared[part] = own / all_uses[before[part]]
     preceding = [np.bincount(word[n > 0], minlength=len(words)) for n in (toxic, ordinary)]
+    del others, word
+    pa.default_memory_pool().release_unused()
+
     alone = likelihood_ratios(*preceding, np.zeros(len(words), np.int64), single[:-1])
     return Ratios(words, alone, labelled, likelihood_ratios(toxic, ordinary, before, shared))
 

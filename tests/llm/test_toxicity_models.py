@@ -8,6 +8,7 @@ from types import SimpleNamespace
 import numpy as np
 import pyarrow as pa
 
+from deskpulse.llm import toxicity
 from deskpulse.llm.toxicity import DISCOUNT, _model, _other_pairs, _slice_pairs, _uses, kneser_ney, text_words
 
 
@@ -77,3 +78,12 @@ def test_labelled_pairs_are_added_up_within_a_task():
     assert len(part) == 1
     assert np.frombuffer(part.column(1)[0].as_py(), np.uint32)[:3].tolist() == [2, 2, 2]
     assert [len(b) for b in _other_pairs(*sent)(iter(batches))] == [0, 2, 0]
+
+
+def test_ratios_do_not_depend_on_the_pairs_taken_at_once(monkeypatch):
+    draw = np.random.default_rng(3)
+    toxic, ordinary, context = (draw.integers(0, k, 500).astype(np.int32) for k in (4, 3, 40))
+    general = draw.random(500).astype(np.float32) + np.float32(0.01)
+    whole = toxicity.likelihood_ratios(toxic, ordinary, context, general)
+    monkeypatch.setattr(toxicity, "_PAIRS_AT_ONCE", 7)
+    assert (toxicity.likelihood_ratios(toxic, ordinary, context, general) == whole).all()
