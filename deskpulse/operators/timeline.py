@@ -9,7 +9,7 @@ without waiting for it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskpulse.functions.status import (
@@ -21,6 +21,7 @@ from deskpulse.functions.status import (
 )
 from deskpulse.functions.timeutil import seconds_between
 from deskpulse.operators.asof import DEFAULT_BUCKET_SECONDS, bucket_of, scan_extreme
+from deskpulse.operators.broadcast import bounded_broadcast
 from deskpulse.session import materialize
 
 TICKET = "issue_tracker"
@@ -28,6 +29,10 @@ TIER = "escalation_level"
 STATUS = "status"
 TS = "event_timestamp"
 RES = "resolution_timestamp"
+#: Number of a big ticket's part; 0 for other tickets.
+PART = "_part"
+#: A ticket is big if it has more events than this and at least this share of the log.
+BIG_TICKET_ROWS, BIG_TICKET_SHARE = 10_000, 0.001
 
 
 def dedupe_log(log: DataFrame) -> DataFrame:
@@ -81,20 +86,60 @@ def ticket_milestones(log: DataFrame) -> DataFrame:
     )
 
 
-def event_timeline(log: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
-    """Every log event (one per id) with its next response, its durations and
-    its ticket's milestones.
+def big_tickets(log: DataFrame, rows: int = BIG_TICKET_ROWS) -> list:
+    """Tickets of more than ``rows`` events that hold at least a thousandth of
+    the log; None stands for the events without a ticket."""
+    frequent = log.filter(F.col(TICKET).isNotNull()).stat.freqItems([TICKET], BIG_TICKET_SHARE).first()[0]
+    counts = log.filter(F.col(TICKET).isin(frequent) | F.col(TICKET).isNull()).groupBy(TICKET).count()
+    return [r[0] for r in counts.filter(F.col("count") > rows).collect()]  # at most a thousand and one
 
-    Adds ``next_in_progress_ts``, ``next_resolution_ts``, ``frt_seconds`` and
-    ``time_in_tier_seconds`` (waits only), ``work_duration_seconds``
-    (IN_PROGRESS events with a resolution), ``open_time``, ``resolved_time``,
-    ``closed_time``, ``is_final_row`` and the ticket-level
-    ``ticket_resolution_seconds`` / ``ticket_closing_seconds``.
+
+def timeline_in_parts(log: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+                      big_rows: int = BIG_TICKET_ROWS) -> tuple[DataFrame, DataFrame | None]:
+    """:func:`event_timeline` for further joins by ticket, and the parts of big tickets.
+
+    The log is shuffled once, by ticket, and all that a ticket's events tell
+    about each other is found there. Only big tickets (:func:`big_tickets`) are
+    cut into parts of ``bucket_seconds``, which a column :data:`PART` numbers; a
+    small table of what lies in later parts completes them. Events without a
+    ticket are parts of their own. Join by ticket and part to keep events where
+    they are. Without big tickets there is no such column, and no table of parts.
     """
-    events = events_with_next_response(log, bucket_seconds)
-    joined = events.join(ticket_milestones(log), on=TICKET, how="left")
+    big = big_tickets(log, big_rows)
+    known = [t for t in big if t is not None]
+    keys = [TICKET, PART] if big else [TICKET]
+    part = F.when(F.col(TICKET).isNull(), F.col("id")).when(
+        F.col(TICKET).isin(known), F.coalesce(bucket_of(TS, bucket_seconds), F.lit(0))).otherwise(F.lit(0)).cast("bigint")
+    response = F.when(is_response(STATUS) & F.col(TS).isNotNull(), F.struct(F.col(TS).alias("at"), F.col(RES).alias("resolution")))
+    milestones = {
+        "open_time": (F.min, F.when(F.col(STATUS) == OPEN_STATUS, F.col(TS))),
+        "resolved_time": (F.max, F.when(F.col(STATUS) == RESOLVED_STATUS, F.col(TS))),
+        "closed_time": (F.max, F.when(F.col(STATUS) == CLOSED_STATUS, F.col(TS))),
+        "last_event_ts": (F.max, F.col(TS)),
+    }
+    log = log.withColumn(PART, part) if big else log
+    onwards = Window.partitionBy(*keys, TIER).orderBy(F.col(TS).desc()).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = Window.partitionBy(*keys)
+    events = log.repartition(*keys).dropDuplicates([*keys, "id"]).withColumn("_next", F.min(response).over(onwards)).withColumns(
+        {name: F.when(F.col(TICKET).isNotNull(), agg(value).over(whole)) for name, (agg, value) in milestones.items()})
+    parts = None
+    if big:
+        summary = materialize(log.filter(F.col(TICKET).isin(known)).groupBy(*keys, TIER).agg(
+            F.min(response).alias("_soonest"), *[agg(value).alias(name) for name, (agg, value) in milestones.items()]))
+        later = Window.partitionBy(TICKET, TIER).orderBy(F.col(PART).desc()).rowsBetween(Window.unboundedPreceding, -1)
+        beyond = bounded_broadcast(summary.select(*keys, TIER, F.min("_soonest").over(later).alias("_beyond")), bound_by=summary)
+        over_all = F.broadcast(summary.groupBy(TICKET).agg(*[agg(name).alias(f"_{name}") for name, (agg, _) in milestones.items()]))
+        events = events.join(beyond, [*keys, TIER], "left").join(over_all, TICKET, "left").withColumns(
+            {"_next": F.least("_next", "_beyond")} | {name: F.coalesce(f"_{name}", name) for name in milestones}).drop(
+            "_beyond", *[f"_{name}" for name in milestones])
+        parts = summary.select(*keys).distinct()
+    placed = F.col(TICKET).isNotNull() & F.col(TIER).isNotNull() & F.col(TS).isNotNull()
+    events = events.withColumns({
+        "next_in_progress_ts": F.when(placed, F.col("_next.at")),
+        "next_resolution_ts": F.when(placed, F.col("_next.resolution")),
+    }).drop("_next")
     wait = is_wait(STATUS)
-    return joined.withColumns({
+    return events.withColumns({
         "frt_seconds": F.when(wait, seconds_between(TS, "next_in_progress_ts")),
         "time_in_tier_seconds": F.when(wait, seconds_between(TS, "next_resolution_ts")),
         "work_duration_seconds": F.when(
@@ -105,7 +150,20 @@ def event_timeline(log: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS)
         ).otherwise(F.lit(0)).cast("int"),
         "ticket_resolution_seconds": seconds_between("open_time", "resolved_time"),
         "ticket_closing_seconds": seconds_between("resolved_time", "closed_time"),
-    })
+    }), parts
+
+
+def event_timeline(log: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS, big_rows: int = BIG_TICKET_ROWS) -> DataFrame:
+    """Every log event (one per id) with its next response, its durations and
+    its ticket's milestones.
+
+    Adds ``next_in_progress_ts``, ``next_resolution_ts``, ``frt_seconds`` and
+    ``time_in_tier_seconds`` (waits only), ``work_duration_seconds``
+    (IN_PROGRESS events with a resolution), ``open_time``, ``resolved_time``,
+    ``closed_time``, ``is_final_row`` and the ticket-level
+    ``ticket_resolution_seconds`` / ``ticket_closing_seconds``.
+    """
+    return timeline_in_parts(log, bucket_seconds, big_rows)[0].drop(PART)
 
 
 def next_response(log: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:

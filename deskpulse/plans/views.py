@@ -19,7 +19,7 @@ from deskpulse.functions.timeutil import seconds_between
 from deskpulse.operators.asof import DEFAULT_BUCKET_SECONDS
 from deskpulse.operators.enrich import agent_directory, attach_role_agents, match_structs, sla_allowances, ticket_details
 from deskpulse.operators.broadcast import bounded_broadcast
-from deskpulse.operators.timeline import event_timeline, events_with_next_response
+from deskpulse.operators.timeline import PART, events_with_next_response, timeline_in_parts
 from deskpulse.sources.tables import TicketTables
 
 VIEW_COLUMNS = (
@@ -36,9 +36,15 @@ VIEW_COLUMNS = (
 EVENT_VIEW_COLUMNS = ("event_id",) + VIEW_COLUMNS + ("sla_seconds",)
 
 
-def _with_details(tl: DataFrame, tables: TicketTables) -> DataFrame:
+def _with_details(tl: DataFrame, parts: DataFrame | None, tables: TicketTables) -> DataFrame:
+    """Add ticket details to the result of :func:`timeline_in_parts`, repeating
+    those of big tickets for each part."""
     details = ticket_details(tables.issue_tracker, tables.service_level_agreement, tables.schools, tables.users)
-    return tl.join(details, tl["issue_tracker"] == details["_ticket_id"], "left")
+    if parts is None:
+        return tl.join(details, tl["issue_tracker"] == details["_ticket_id"], "left")
+    own = bounded_broadcast(parts.select(F.col("issue_tracker").alias("_big"), F.col(PART).alias("_big_part")))
+    details = details.join(own, F.col("_ticket_id") == F.col("_big"), "left").withColumn("_ticket_part", F.coalesce("_big_part", F.lit(0))).drop("_big", "_big_part")
+    return tl.join(details, (tl["issue_tracker"] == details["_ticket_id"]) & (tl[PART] == details["_ticket_part"]), "left")
 
 
 def _view_columns(agent_name, agent_type, agent_availability) -> list:
@@ -81,7 +87,7 @@ def ticket_view_by_event(
     ``stored_tier`` (the tier as logged, NULL kept) and
     ``next_in_progress_ts`` (when the event was next answered).
     """
-    base = _with_details(event_timeline(tables.issue_timeline, bucket_seconds), tables)
+    base = _with_details(*timeline_in_parts(tables.issue_timeline, bucket_seconds), tables)
     with_agents = attach_role_agents(base, agent_directory(tables.customer_support_agents, tables.users))
     use_rb = F.col("rb_agent_id").isNotNull()
 
@@ -136,10 +142,11 @@ def ticket_view(
     """
     assignment = ["assigned_by", "assigned_to", "resolved_by"]
     placed = F.col("issue_tracker").isNotNull() & F.col("event_timestamp").isNotNull()
-    at_once = Window.partitionBy("issue_tracker", "event_timestamp")
-    tl = event_timeline(tables.issue_timeline, bucket_seconds).withColumn(
+    tl, parts = timeline_in_parts(tables.issue_timeline, bucket_seconds)
+    at_once = Window.partitionBy("issue_tracker", *([] if parts is None else [PART]), "event_timestamp")
+    tl = tl.withColumn(
         "_assignments", F.collect_list(F.when(placed, F.struct(*assignment))).over(at_once)).drop(*assignment)
-    rows = _with_details(tl, tables).withColumn("_assignment", F.explode_outer("_assignments")).select("*", "_assignment.*")
+    rows = _with_details(tl, parts, tables).withColumn("_assignment", F.explode_outer("_assignments")).select("*", "_assignment.*")
     with_agents = attach_role_agents(rows, agent_directory(tables.customer_support_agents, tables.users))
     same = F.col("to_agent_id") == F.col("rb_agent_id")
     matches = F.when(same, F.array(match_structs("to_", "both"))).otherwise(
