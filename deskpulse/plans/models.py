@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from deskpulse.functions.status import WAIT_STATUSES
 from deskpulse.operators.timeline import resolution_closing_times
+from deskpulse.session import store_rows
 
 TEST_MODULUS = 5
 
@@ -35,7 +36,7 @@ class ModelResult:
 
 
 def _categorical_stages(cols: list[str]):
-    idx = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in cols]
+    idx = [StringIndexer(inputCols=cols, outputCols=[f"{c}_idx" for c in cols], handleInvalid="keep")]  # one pass for all
     enc = OneHotEncoder(inputCols=[f"{c}_idx" for c in cols], outputCols=[f"{c}_vec" for c in cols],
                         handleInvalid="keep")
     return idx + [enc], [f"{c}_vec" for c in cols]
@@ -64,7 +65,7 @@ def breach_risk_model(view: DataFrame) -> ModelResult:
         F.col("sla_seconds").alias("sla_label"),
         F.col("tier_sla_breached").cast("double").alias("label"),
     )
-    w = _text(w, BREACH_CATEGORICAL)
+    w = store_rows(_text(w, BREACH_CATEGORICAL))  # read by each stage of the fit, by the test and by the predictions
     stages, vecs = _categorical_stages(BREACH_CATEGORICAL)
     assembler = VectorAssembler(inputCols=vecs, outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001)
