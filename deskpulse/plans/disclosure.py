@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskpulse.operators.broadcast import bounded_broadcast
-from deskpulse.session import materialize
+from deskpulse.session import materialize, store_rows
 
 #: In the order in which they are published; the last is the first to be withheld.
 SCHOOL_FACTS = ("region", "country", "regional_manager_name", "relationship_manager_name")
@@ -90,7 +90,7 @@ def check_release(release: DataFrame, k: int = SCHOOLS_TO_HIDE_AMONG) -> None:
 def publish(view: DataFrame, folder: str, k: int = SCHOOLS_TO_HIDE_AMONG) -> DataFrame:
     """Write the release to ``folder``, which must not exist yet, once it has
     passed :func:`check_release`, and return it."""
-    release = materialize(public_release(view, k))
+    release = store_rows(public_release(view, k))
     check_release(release, k)
     release.write.parquet(folder)
     return view.sparkSession.read.schema(release.schema).parquet(folder)
