@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,10 +30,25 @@ _KEY = "_row_key"
 SENT_KEYS = 2_000_000
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a key for each row: its place in the files it is read from,
+    which every later read finds again. Rows without a place of their own, as
+    those made in memory or repeated since they were read, are stored first."""
+    try:
+        placed = docs.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    except AnalysisException:
+        return _keyed(stored(docs, "rows"))
+    places = placed.select("_file", "_row")
+    if places.distinct().count() < places.count():
+        return _keyed(stored(docs, "rows"))
+    files = sorted(r[0] for r in places.select("_file").distinct().collect())
+    numbers = docs.sparkSession.createDataFrame(list(enumerate(files)), "_number long, _file string")
+    return placed.join(F.broadcast(numbers), "_file").withColumn(_KEY, F.shiftleft("_number", 33) + F.col("_row")).select(*docs.columns, _KEY)
+
+
 def _rejecting(docs: DataFrame, rejected: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """``docs`` without the rows that ``rejected`` names by ``doc_id``; it sees their keys as ids.
-    The keyed rows are stored, since a recomputed task could number them anew."""
-    rows = stored(docs.withColumn(_KEY, F.monotonically_increasing_id()), "keyed-rows")
+    """``docs`` without the rows that ``rejected`` names by ``doc_id``; it sees their keys as ids."""
+    rows = _keyed(docs)
     gone = rejected(rows.withColumn("doc_id", F.col(_KEY)).drop(_KEY)).select(F.col("doc_id").alias(_KEY))
     gone = bounded_broadcast(stored(gone.distinct(), "rejected"), SENT_KEYS)
     return rows.join(gone, _KEY, "left_anti").select(*docs.columns)

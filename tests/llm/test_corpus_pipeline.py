@@ -1,10 +1,13 @@
 """Pipeline stages on repeated rows, rows without an id and empty tables. All texts are made up for the tests."""
 
 import random
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
+from deskpulse.session import checkpoint_root
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -56,3 +59,18 @@ def test_few_rejected_rows_move_no_documents(spark, folder, capsys):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     plan = capsys.readouterr().out
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_documents_in_files_are_not_stored_again(spark, folder, tmp_path):
+    spark.createDataFrame([(i, _prose(i), "en", "a", 1) for i in range(5)] + [(5, "too short", "en", "a", 1)], SCHEMA).write.parquet(f"{tmp_path}/documents")
+    work = Path(checkpoint_root(spark).removeprefix("file:")) / "deskpulse"
+    before = set(work.glob("*"))
+    assert corpus_pipeline.keep_good(spark, spark.read.parquet(f"{tmp_path}/documents"), folder).count() == 5
+    stored = [path for path in work.glob("*") if path not in before]
+    assert stored and not any("text" in spark.read.parquet(str(path)).columns for path in stored)
+
+
+def test_rows_repeated_since_they_were_read_are_judged_singly(spark, folder, tmp_path):
+    spark.createDataFrame([(i, _prose(i), "en", "a", 1) for i in range(5)], SCHEMA).write.parquet(f"{tmp_path}/documents")
+    twice = spark.read.parquet(f"{tmp_path}/documents").withColumn("copy", F.explode(F.array(F.lit(1), F.lit(2))))
+    assert corpus_pipeline.keep_one_of_each(spark, twice, folder).count() == 5
